@@ -226,3 +226,34 @@ def cleaned_with_times(log: DataFrame, as_of=None, default: str = UNKNOWN_RESOUR
     return clean_event_log(log, as_of, default).withColumn(
         "timestamp", F.col("timestamp").cast("timestamp_ntz")
     )
+
+
+def clean_until_stable(log: DataFrame, as_of=None, default: str = UNKNOWN_RESOURCE,
+                       max_rounds: int = 20) -> DataFrame:
+    """Repeat :func:`clean_event_log` on its own output until a round changes nothing.
+
+    One pass is not idempotent: truncating times to the second can make two
+    kept rows equal in ``(case_id, activity, time)``, and the next pass drops
+    one.  A later round only ever removes rows (times, cases and resources are
+    already repaired), so "no change" is "no row removed".  Each round's
+    output is checkpointed to cut the lineage.  Adds ``rounds``, the number
+    of rounds run.
+    """
+    from logmend.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(log.sparkSession)
+    current = clean_event_log(log, as_of, default).checkpoint(eager=True)
+    size = current.count()
+    rounds = 1
+    while rounds < max_rounds:
+        again = clean_event_log(
+            current.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz")),
+            as_of, default,
+        ).checkpoint(eager=True)
+        rounds += 1
+        new_size = again.count()
+        current = again
+        if new_size == size:
+            break
+        size = new_size
+    return current.withColumn("rounds", F.lit(rounds).cast("int"))

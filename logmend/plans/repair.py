@@ -12,6 +12,7 @@ from logmend.operators import ordered, repair
 from logmend.operators.checks import run_quality_checks
 from logmend.plans.common import REPORT_AS_OF, REPORT_AS_OF_SQL
 from logmend.session import fresh_dir
+from logmend.sources.csv_files import read_event_log_csv, write_event_log_csv
 from logmend.sources.tables import order_events
 
 logger = logging.getLogger(__name__)
@@ -337,3 +338,23 @@ SELECT event_id, case_id, activity, "timestamp",
        row_number() OVER (PARTITION BY case_id ORDER BY "timestamp" ASC NULLS LAST, event_id) AS event_seq
 FROM order_events
 """
+
+
+def export_cleaned_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cleaned ``order_events`` as CSV in the export layout to a fresh
+    folder and return the files read back."""
+    out = fresh_dir(spark, "export_cleaned_csv")
+    cleaned = repair.clean_event_log(order_events(spark, tables_dir), REPORT_AS_OF)
+    write_event_log_csv(cleaned, out)
+    return read_event_log_csv(spark, out, parse_times=False)
+
+
+EXPORT_CLEANED_CSV_SQL = CLEANED_LOG_SQL + """
+SELECT case_id, activity, "timestamp", resource, channel, region FROM cleaned
+"""
+
+
+def clean_until_stable(spark: SparkSession, tables_dir: str, max_rounds: int = 20) -> DataFrame:
+    """Repeat the repair on its own output until a round changes nothing."""
+    return repair.clean_until_stable(order_events(spark, tables_dir), REPORT_AS_OF,
+                                     max_rounds=max_rounds)
