@@ -1,0 +1,46 @@
+"""Per-key running counts kept in the streaming state store.
+
+Spark's streaming aggregation reports a key's new total but not whether the
+key has just crossed a threshold (first seen, seen twice).  This operator
+keeps one count per key in the state store and emits, for every key touched
+by a micro-batch, the rows it got in that batch, its count before the batch
+and the batch's sums of 0/1 flag columns.  The flags are computed by Spark
+before the rows reach Python; the function only adds them up.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def key_batch_counts(stream: DataFrame, keys: list[str], flags: list[str]) -> DataFrame:
+    """``keys..., rows, prior_rows, <flag sums>`` per key and micro-batch."""
+    key_fields = [f for f in stream.schema.fields if f.name in keys]
+    out_schema = T.StructType(
+        [T.StructField(f.name, f.dataType) for f in key_fields]
+        + [T.StructField("rows", T.LongType()), T.StructField("prior_rows", T.LongType())]
+        + [T.StructField(f, T.LongType()) for f in flags]
+    )
+    state_schema = T.StructType([T.StructField("rows", T.LongType())])
+
+    def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
+        prior = state.get[0] if state.exists else 0
+        rows = 0
+        sums = dict.fromkeys(flags, 0)
+        for pdf in batches:
+            rows += len(pdf)
+            for f in flags:
+                sums[f] += int(pdf[f].sum())
+        state.update((prior + rows,))
+        record = {k: [v] for k, v in zip([f.name for f in key_fields], key)}
+        record.update({"rows": [rows], "prior_rows": [prior]})
+        record.update({f: [sums[f]] for f in flags})
+        yield pd.DataFrame(record)
+
+    return stream.select(*keys, *flags).groupBy(*keys).applyInPandasWithState(
+        count, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
