@@ -230,3 +230,14 @@ SELECT o.case_id, o.channel, len(o.observed)::BIGINT AS n_events,
                     lambda i: coalesce(o.observed[i] = e.expected[i], false))), false) AS conforms
 FROM obs o LEFT JOIN exp e ON o.channel = e.channel
 """
+
+
+def issue_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn fault labels from ``order_events`` and flag each of its rows with the
+    likely fault, labels hidden."""
+    from logmend.operators.detector import detect_issues
+
+    log = _log(spark, tables_dir).select("event_id", "case_id", "activity", "timestamp",
+                                         "resource", "channel", "issue_type")
+    flagged = detect_issues(log, log, REPORT_AS_OF)
+    return flagged.select("event_id", "case_id", "activity", "predicted_issue", "confidence")
