@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmend.functions.timefmt import epoch_micros
+from logmend.functions.timefmt import epoch_micros, format_ts_seconds
 from logmend.operators import ordered, repair
 from logmend.operators.checks import run_quality_checks
 from logmend.plans.common import REPORT_AS_OF, REPORT_AS_OF_SQL
@@ -65,11 +65,12 @@ def cleaned_log(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> Dat
     return repair.cleaned_with_times(order_events(spark, tables_dir), as_of)
 
 
-def repair_counters(dirty: DataFrame, kept_rows: DataFrame, cleaned: DataFrame) -> DataFrame:
+def repair_counters(dirty: DataFrame, cleaned: DataFrame) -> DataFrame:
     """The repair job's counters in one row.
 
-    The per-label counts report labels, not changes made; only
-    ``duplicates_removed`` is measured.
+    The per-label counts report labels, not changes made.  Deduplication is
+    the only step that removes rows, so the rows removed are the rows loaded
+    minus the rows of the cleaned log.
     """
     label = F.col("issue_type")
     loaded = dirty.agg(
@@ -80,11 +81,10 @@ def repair_counters(dirty: DataFrame, kept_rows: DataFrame, cleaned: DataFrame)
         F.count_if(label == "NULL_RESOURCE").alias("null_resources_fixed"),
         F.count_if(label == "WRONG_SEQUENCE").alias("sequence_fixed"),
     )
-    kept = kept_rows.select(F.count(F.lit(1))).scalar()
     saved = cleaned.select(F.count(F.lit(1))).scalar()
     return loaded.select(
         "*",
-        (F.col("rows_loaded") - kept).cast("bigint").alias("duplicates_removed"),
+        (F.col("rows_loaded") - saved).cast("bigint").alias("duplicates_removed"),
         saved.cast("bigint").alias("rows_saved"),
     )
 
@@ -98,16 +98,13 @@ def run_clean_job(spark: SparkSession, dirty: DataFrame, out_dir: str,
     Parquet below ``out_dir``.  Returns the paths written.
     """
     paths = {name: f"{out_dir}/{name}" for name in ("audit", "cleaned", "report")}
-    if "issue_type" in dirty.columns:
+    labelled = "issue_type" in dirty.columns
+    if labelled:
         repair.flagged_records(dirty).write.mode("overwrite").parquet(paths["audit"])
-    cleaned = repair.clean_event_log(dirty, as_of)
-    cleaned.write.mode("overwrite").parquet(paths["cleaned"])
-    written = spark.read.parquet(paths["cleaned"])
-    if "issue_type" in dirty.columns:
-        kept = repair.repaired_and_deduplicated(dirty.select("event_id", "case_id", "activity",
-                                                             "timestamp"), as_of)
-        report = repair_counters(dirty, kept, written)
-        report.write.mode("overwrite").parquet(paths["report"])
+    repair.clean_event_log(dirty, as_of).write.mode("overwrite").parquet(paths["cleaned"])
+    if labelled:
+        written = spark.read.parquet(paths["cleaned"])
+        repair_counters(dirty, written).write.mode("overwrite").parquet(paths["report"])
         logger.info("repair counters: %s", spark.read.parquet(paths["report"]).first().asDict())
     return paths
 
@@ -157,10 +154,9 @@ UNION ALL SELECT 'CHECK 5 - Overall Quality Score', NULL,
 def repair_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The repair counters of ``order_events``."""
     dirty = order_events(spark, tables_dir)
-    kept = repair.repaired_and_deduplicated(
-        dirty.select("event_id", "case_id", "activity", "timestamp"), REPORT_AS_OF)
-    cleaned = repair.clean_event_log(dirty, REPORT_AS_OF)
-    return repair_counters(dirty, kept, cleaned)
+    cleaned = repair.clean_event_log(dirty.select("event_id", "case_id", "activity",
+                                                  "timestamp", "resource"), REPORT_AS_OF)
+    return repair_counters(dirty, cleaned)
 
 
 REPAIR_REPORT_SQL = CLEANED_LOG_SQL + """
@@ -358,3 +354,14 @@ def clean_until_stable(spark: SparkSession, tables_dir: str, max_rounds: int = 2
     """Repeat the repair on its own output until a round changes nothing."""
     return repair.clean_until_stable(order_events(spark, tables_dir), REPORT_AS_OF,
                                      max_rounds=max_rounds)
+
+
+def format_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timestamps of ``order_events`` as text to the second, never rounded up."""
+    return order_events(spark, tables_dir).select(
+        "event_id", format_ts_seconds(F.col("timestamp")).alias("ts_text"))
+
+
+FORMAT_TIMESTAMPS_SQL = """
+SELECT event_id, strftime("timestamp", '%Y-%m-%d %H:%M:%S') AS ts_text FROM order_events
+"""

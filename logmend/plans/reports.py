@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logmend.operators import graph, metrics
 from logmend.plans.repair import CLEANED_LOG_SQL, cleaned_log
+from logmend.session import ensure_checkpoint_dir
 from logmend.sources.tables import order_events
 
 
@@ -14,6 +15,13 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_events(spark, tables_dir)
 
 
+def _cleaned_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned log written once to the checkpoint folder, for reports that
+    read it in several passes (size statistics, then the ordered pass)."""
+    ensure_checkpoint_dir(spark)
+    return cleaned_log(spark, tables_dir).checkpoint(eager=True)
+
+
 def log_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.log_totals(_raw(spark, tables_dir))
 
@@ -169,7 +177,7 @@ FROM cleaned_ts WHERE "timestamp" IS NOT NULL GROUP BY CAST("timestamp" AS DATE)
 
 
 def process_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.process_map(cleaned_log(spark, tables_dir))
+    return metrics.process_map(_cleaned_once(spark, tables_dir))
 
 
 _PAIRS_SQL = """
@@ -191,7 +199,7 @@ FROM pairs WHERE next_id IS NOT NULL GROUP BY source, target
 
 
 def process_map_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.process_map(cleaned_log(spark, tables_dir), by=["channel"])
+    return metrics.process_map(_cleaned_once(spark, tables_dir), by=["channel"])
 
 
 PROCESS_MAP_BY_CHANNEL_SQL = CLEANED_LOG_SQL + _PAIRS_SQL.format(by="channel, ",
@@ -204,7 +212,7 @@ FROM pairs WHERE next_id IS NOT NULL GROUP BY channel, source, target
 
 def activity_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shortest hop counts between activities over the cleaned log's process map."""
-    edges = metrics.process_map(cleaned_log(spark, tables_dir)).where(
+    edges = metrics.process_map(_cleaned_once(spark, tables_dir)).where(
         F.col("source").isNotNull() & F.col("target").isNotNull()
     ).select("source", "target")
     return graph.reachability(edges)
