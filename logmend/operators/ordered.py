@@ -12,8 +12,9 @@ chunk's first row, the last non-NULL value of earlier chunks.  The summary has
 one row per ordinary case and at most ``MAX_CHUNKS + 1`` rows per large one.
 
 The set of large cases is bounded by ``total_rows / max_rows``, so it is
-written once and broadcast; ordinary cases take chunk 0 and cost one extra
-aggregate.  Split points only need to respect the order, not to be exact, so
+written once and broadcast; ordinary cases take chunk 0.  When no case is
+large, the per-case windows run as they are and the only extra cost is the
+size aggregate.  Split points only need to respect the order, not to be exact, so
 approximate percentiles are enough.  Rows whose order key is NULL sort last
 and share the last chunk.
 """
@@ -52,11 +53,17 @@ def assign_chunks(df: DataFrame, case_col: str, split_key: Column,
     ``split_key`` is a ``long`` that orders rows within a case (for example a
     time in microseconds); equal keys land in one chunk.
     """
+    return _chunked(df, case_col, split_key, max_rows)[0]
+
+
+def _chunked(df: DataFrame, case_col: str, split_key: Column,
+             max_rows: int) -> tuple[DataFrame, bool]:
+    """:func:`assign_chunks` and whether any case was split."""
     keyed = _with_case_keys(df, case_col).withColumn("_split_key", split_key)
     counts = keyed.groupBy(CASE_NULL, CASE_KEY).agg(F.count(F.lit(1)).alias("_n"))
     hot, n_hot = materialize_small(counts.where(F.col("_n") > F.lit(max_rows)))
     if n_hot == 0:
-        return keyed.withColumn(CHUNK, F.lit(0)).drop("_split_key")
+        return keyed.withColumn(CHUNK, F.lit(0).cast("int")).drop("_split_key"), False
     largest = hot.agg(F.max("_n")).first()[0]
     n_chunks = max(2, min(MAX_CHUNKS, math.ceil(largest / max_rows)))
     fractions = [i / n_chunks for i in range(1, n_chunks)]
@@ -75,7 +82,7 @@ def assign_chunks(df: DataFrame, case_col: str, split_key: Column,
         .when(F.col("_split_key").isNull(), F.lit(n_chunks))
         .otherwise(below)
     )
-    return joined.withColumn(CHUNK, chunk.cast("int")).drop("_splits", "_split_key")
+    return joined.withColumn(CHUNK, chunk.cast("int")).drop("_splits", "_split_key"), True
 
 
 def _chunk_window(order_cols: list[Column]) -> Window:
@@ -97,8 +104,10 @@ def _drop_keys(df: DataFrame) -> DataFrame:
 def sequence_number(df: DataFrame, case_col: str, order_cols: list[Column], split_key: Column,
                     out: str = "event_seq", max_rows: int = DEFAULT_MAX_CASE_ROWS) -> DataFrame:
     """1-based rank of each row within its case (NULL case a group of its own)."""
-    chunked = assign_chunks(df, case_col, split_key, max_rows)
+    chunked, split = _chunked(df, case_col, split_key, max_rows)
     local = chunked.withColumn("_rn", F.row_number().over(_chunk_window(order_cols)))
+    if not split:
+        return _drop_keys(local.withColumn(out, F.col("_rn").cast("bigint")).drop("_rn"))
     sizes = chunked.groupBy(CASE_NULL, CASE_KEY, CHUNK).agg(F.count(F.lit(1)).alias("_size"))
     before = _summary_window().rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
@@ -120,11 +129,13 @@ def with_next(df: DataFrame, case_col: str, order_cols: list[Column], split_key:
     ``order_cols`` are plain ascending, NULL-free columns forming a total
     order (end them with a unique id).
     """
-    chunked = assign_chunks(df, case_col, split_key, max_rows)
+    chunked, split = _chunked(df, case_col, split_key, max_rows)
     w = _chunk_window(order_cols)
     local = chunked
     for c in cols:
         local = local.withColumn(prefix + c, F.lead(F.col(c)).over(w))
+    if not split:
+        return _drop_keys(local)
     local = local.withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
     # First row of every chunk, as a struct ordered like the rows.
     order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)])
@@ -156,13 +167,18 @@ def fill_forward_backward(df: DataFrame, case_col: str, order_cols: list[Column]
     frame, which stays linear.
     """
     out = out or value
-    chunked = assign_chunks(df, case_col, split_key, max_rows)
+    chunked, split = _chunked(df, case_col, split_key, max_rows)
     fwd = _chunk_window(order_cols).rowsBetween(Window.unboundedPreceding, 0)
     rev = Window.partitionBy(CASE_NULL, CASE_KEY, CHUNK).orderBy(
         *[_reverse(o) for o in order_cols]
     ).rowsBetween(Window.unboundedPreceding, 0)
     local = chunked.withColumn("_prev", F.last(F.col(value), ignorenulls=True).over(fwd)) \
         .withColumn("_nextv", F.last(F.col(value), ignorenulls=True).over(rev))
+    if not split:
+        filled = F.when(F.col(case_col).isNotNull(),
+                        F.coalesce(F.col(value), F.col("_prev"), F.col("_nextv"))) \
+            .otherwise(F.col(value))
+        return _drop_keys(local.withColumn(out, filled).drop("_prev", "_nextv"))
     order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)])
     present = F.when(F.col(value).isNotNull(), order_struct)
     ends = chunked.groupBy(CASE_NULL, CASE_KEY, CHUNK).agg(

@@ -105,28 +105,31 @@ def plan_events(cases: DataFrame, template: DataFrame, key_col: str = "case_key"
     if channel_steps is None:
         raise ValueError("too many channels in the process template")
     joined = cases.join(channel_steps, F.col("channel") == F.col("_t_channel"), "inner")
-    exploded = joined.select("*", F.posexplode("_steps").alias("_i", "_s"))
-    event_id = F.col(key_col) * F.lit(100) + F.col("_s.step_no")
-    pos = position(event_id) if callable(position) else F.lit(float(0.5 if position is None
-                                                                     else position))
     dly = delay if isinstance(delay, Column) else F.lit(float(1.0 if delay is None else delay))
-    with_gap = exploded.withColumn("event_id", event_id).withColumn(
-        "_gap", gap_micros(F.col("_s.min_gap"), F.col("_s.max_gap"), pos, dly))
-    # Gaps of the case's earlier steps: the steps travel with the case, so the
-    # running sum is recomputed from the array instead of a window.
-    earlier = F.aggregate(
-        F.slice(F.col("_steps"), F.lit(1), F.col("_i")),
-        F.lit(0).cast("bigint"),
-        lambda acc, s: acc + gap_micros(
-            s["min_gap"], s["max_gap"],
-            position(F.col(key_col) * F.lit(100) + s["step_no"]) if callable(position) else pos,
-            dly),
+
+    def pos_of(step_no: Column) -> Column:
+        if callable(position):
+            return position(F.col(key_col) * F.lit(100) + step_no)
+        return F.lit(float(0.5 if position is None else position))
+
+    # Each step's gap once, then for every step the sum of the gaps before it:
+    # the steps travel with the case, so no window or shuffle is needed.
+    gaps = F.transform("_steps", lambda s: gap_micros(s["min_gap"], s["max_gap"],
+                                                      pos_of(s["step_no"]), dly))
+    with_gaps = joined.withColumn("_gaps", gaps)
+    offsets = F.transform(
+        "_gaps",
+        lambda g, i: F.aggregate(F.slice(F.col("_gaps"), F.lit(1), i), F.lit(0).cast("bigint"),
+                                 lambda acc, x: acc + x),
     )
-    return with_gap.select(
-        "event_id", "case_id", F.col("_s.step_no").alias("step_no"),
-        F.col("_s.activity").alias("activity"),
-        add_micros(F.col(start_col), earlier).alias("timestamp"),
-        F.col("_s.resource").alias("resource"), "channel", "region",
+    exploded = with_gaps.select(
+        "*", F.explode(F.arrays_zip(F.col("_steps").alias("s"), offsets.alias("o"))).alias("_z"))
+    return exploded.select(
+        (F.col(key_col) * F.lit(100) + F.col("_z.s.step_no")).alias("event_id"),
+        "case_id", F.col("_z.s.step_no").alias("step_no"),
+        F.col("_z.s.activity").alias("activity"),
+        add_micros(F.col(start_col), F.col("_z.o")).alias("timestamp"),
+        F.col("_z.s.resource").alias("resource"), "channel", "region",
     )
 
 

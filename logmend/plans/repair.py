@@ -154,8 +154,7 @@ UNION ALL SELECT 'CHECK 5 - Overall Quality Score', NULL,
 def repair_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The repair counters of ``order_events``."""
     dirty = order_events(spark, tables_dir)
-    cleaned = repair.clean_event_log(dirty.select("event_id", "case_id", "activity",
-                                                  "timestamp", "resource"), REPORT_AS_OF)
+    cleaned = repair.clean_event_log(dirty.drop("issue_type", "loaded_at", "note"), REPORT_AS_OF)
     return repair_counters(dirty, cleaned)
 
 

@@ -3,7 +3,6 @@ ingest and low-latency repair."""
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -224,7 +223,3 @@ def read_ingested(spark: SparkSession, out: str, table: str = "log") -> DataFram
 def run_to_end(query) -> None:
     """Wait for an available-now query and re-raise its failure, if any."""
     _run(query)
-
-
-def as_of_default() -> dt.datetime:
-    return dt.datetime.now().replace(microsecond=0)
