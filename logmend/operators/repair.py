@@ -17,16 +17,16 @@ The repair rules, applied in this order by :func:`clean_event_log`:
 Scale notes.  The per-case latest time is a partial (map-side) aggregate, so
 a case holding a large share of all rows costs no more than any other.  Only
 the rows that need a new time - a small fraction - are joined to it; valid
-rows pass straight through.  Deduplication is a row_number filter that Spark
-plans as a partial ``WindowGroupLimit`` before the shuffle, so even a key
-repeated across a third of the log leaves each map task as one row.
+rows pass straight through.  Deduplication is a per-key minimum of
+``(order, row)``, combined on the map side, so even a key repeated across a
+third of the log leaves each map task as one row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmend.functions.timefmt import format_ts_seconds
@@ -35,6 +35,9 @@ from logmend.schema import UNKNOWN_RESOURCE
 
 DEDUPE_KEY = ["case_id", "activity", "timestamp"]
 
+# Columns the cleaned log is made of.
+_CLEAN_INPUT = ["event_id", "case_id", "activity", "timestamp", "resource", "channel", "region"]
+
 # Columns the resource modes depend on; the mode pass reads only these.
 _MODE_INPUT = ["event_id", "case_id", "activity", "timestamp", "resource"]
 
@@ -53,6 +56,11 @@ def valid_time(ts: Column, as_of: Column) -> Column:
     return F.when(ts <= as_of, ts)
 
 
+def is_valid_time(ts: Column, as_of: Column) -> Column:
+    """Not NULL and not after the cutoff, written so the Parquet reader can use it."""
+    return ts.isNotNull() & (ts <= as_of)
+
+
 def flagged_records(log: DataFrame) -> DataFrame:
     """Audit table: every labelled row with its values as read.
 
@@ -68,26 +76,28 @@ def null_future_timestamps(log: DataFrame, as_of=None) -> DataFrame:
 
 
 def _fill_from_case_max(log: DataFrame, keep: Column, candidate: Column,
-                        target: str) -> DataFrame:
+                        target: str, keep_present: Column | None = None) -> DataFrame:
     """Set ``target`` to ``keep`` where it is not NULL, else to the maximum
     ``candidate`` of the row's case.
 
     Only rows with a NULL ``keep`` and a case meet the per-case aggregate; the
-    rest never leave their partition for this step.
+    rest never leave their partition for this step.  ``keep_present`` is
+    ``keep IS NOT NULL`` in a form the Parquet reader can push down.
     """
+    present = keep_present if keep_present is not None else keep.isNotNull()
     with_keep = log.withColumn("_keep", keep)
     case_max = (
-        with_keep.where(F.col("case_id").isNotNull())
+        log.where(F.col("case_id").isNotNull() & present)
         .select("case_id", candidate.alias("_candidate"))
-        .where(F.col("_candidate").isNotNull())
         .groupBy("case_id")
         .agg(F.max("_candidate").alias("_case_max"))
     )
     direct = (
-        with_keep.where(F.col("_keep").isNotNull() | F.col("case_id").isNull())
+        log.where(present | F.col("case_id").isNull())
+        .withColumn("_keep", keep)
         .withColumn(target, F.col("_keep"))
     )
-    needs = with_keep.where(F.col("_keep").isNull() & F.col("case_id").isNotNull())
+    needs = log.where(~present & F.col("case_id").isNotNull()).withColumn("_keep", keep)
     filled = (
         needs.join(case_max, on="case_id", how="left")
         .withColumn(target, F.col("_case_max"))
@@ -119,25 +129,29 @@ def repair_timestamps(log: DataFrame, as_of=None, target: str = "timestamp") ->
     ``target`` other than ``timestamp`` the original column is kept.
     """
     cutoff = as_of_literal(as_of)
-    valid = valid_time(F.col("timestamp"), cutoff)
-    return _fill_from_case_max(log, valid, valid, target)
+    ts = F.col("timestamp")
+    valid = valid_time(ts, cutoff)
+    return _fill_from_case_max(log, valid, valid, target, is_valid_time(ts, cutoff))
 
 
 def dedupe_events(log: DataFrame, key=None, order_by: list[Column] | None = None) -> DataFrame:
     """Keep one row per key; NULLs in the key equal each other.
 
-    ``order_by`` picks the row that stays (default: smallest ``event_id``).
-    Spark plans the row_number filter as a partial ``WindowGroupLimit`` before
-    the shuffle, so repeated keys are reduced on the map side.
+    ``order_by`` lists plain columns whose smallest combination picks the row
+    that stays (default: smallest ``event_id``).  Every column of ``log``
+    travels through the shuffle, so project it to what is needed first.  It is one aggregate, the
+    minimum of ``(order, row)`` per key, which Spark combines on the map side:
+    a key repeated across many rows leaves each map task as one row.
     """
     key = list(key or DEDUPE_KEY)
-    order = order_by or [F.col("event_id").asc()]
-    w = Window.partitionBy(*key).orderBy(*order)
-    return (
-        log.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    order = order_by or [F.col("event_id")]
+    rest = [c for c in log.columns if c not in key]
+    best = F.min(F.struct(
+        F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)]).alias("o"),
+        F.struct(*[F.col(c) for c in rest]).alias("v"),
+    )).alias("_best")
+    kept = log.groupBy(*key).agg(best)
+    return kept.select(*key, *[F.col("_best.v")[c].alias(c) for c in rest]).select(*log.columns)
 
 
 def activity_resource_mode(log: DataFrame, default: str = UNKNOWN_RESOURCE) -> DataFrame:
@@ -200,8 +214,9 @@ def repaired_and_deduplicated(log: DataFrame, as_of=None) -> DataFrame:
     dropped.
     """
     repaired = repair_timestamps(log, as_of, target="_new_ts")
-    w_order = [F.col("timestamp").asc_nulls_last(), F.col("event_id").asc()]
-    kept = dedupe_events(repaired, key=["case_id", "activity", "_new_ts"], order_by=w_order)
+    # Earliest original time first, NULLs last, then the smallest id.
+    order = [F.col("timestamp").isNull(), F.col("timestamp"), F.col("event_id")]
+    kept = dedupe_events(repaired, key=["case_id", "activity", "_new_ts"], order_by=order)
     return kept.drop("timestamp").withColumnRenamed("_new_ts", "timestamp")
 
 
@@ -211,6 +226,9 @@ def clean_event_log(log: DataFrame, as_of=None, default: str = UNKNOWN_RESOURCE)
     Returns ``event_id, case_id, activity, timestamp (text), resource,
     channel, region``.  Works on logs with or without ``issue_type``.
     """
+    # Project first: the kept row travels through the shuffle as one struct,
+    # whose unused fields Catalyst would not prune.
+    log = log.select(*_CLEAN_INPUT)
     kept = repaired_and_deduplicated(log, as_of)
     modes = activity_resource_mode(
         repaired_and_deduplicated(log.select(*_MODE_INPUT), as_of), default

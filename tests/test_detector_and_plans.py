@@ -37,7 +37,7 @@ def test_repair_plan_has_no_python_and_prunes_columns(spark):
     log = order_events(spark, data_dir("sf0.01"))
     plan = _plan(repair.clean_event_log(log, AS_OF))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "WindowGroupLimit" in plan
+    assert "Window" not in plan
     assert "BroadcastHashJoin" in plan
     # The label, load time and note are never read by the repair.
     assert "note" not in plan.split("ReadSchema")[1][:400]
