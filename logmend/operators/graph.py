@@ -5,37 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmend.session import ensure_checkpoint_dir
+from logmend.session import materialize
 
 
 def reachability(edges: DataFrame, src: str = "source", dst: str = "target",
-                 max_rounds: int | None = None) -> DataFrame:
+                 max_rounds: int = 64) -> DataFrame:
     """All ordered pairs ``(source, target)`` joined by a path, with the fewest hops.
 
-    Breadth-first search from every node at once (semi-naive evaluation):
-    round ``k`` extends the pairs first found in round ``k - 1`` by one edge
-    and keeps only pairs not seen before.  It stops when a round adds nothing,
-    after at most (longest shortest path) rounds.  Each round's result is
-    checkpointed, so the lineage stays one round deep.
+    Path doubling in the (min, +) sense: each round joins the known pairs with
+    themselves, ``(a, b, h1) + (b, c, h2) -> (a, c, h1 + h2)``, and keeps the
+    smallest hop count per pair.  After round ``k`` every shortest path of up
+    to ``2^k`` hops is known, so it stops after about log2(longest shortest
+    path) rounds, once a round changes neither the pairs nor their hops.  Each
+    round's pairs are written to the shared work folder, so the lineage stays
+    one round deep.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(src).alias("_s"), F.col(dst).alias("_t")).distinct()
-    e = e.checkpoint(eager=True)
-    reach = e.select(F.col("_s").alias("source"), F.col("_t").alias("target"),
-                     F.lit(1).alias("hops")).checkpoint(eager=True)
-    frontier = reach
-    hops = 1
-    while frontier.limit(1).count() > 0:
-        if max_rounds is not None and hops >= max_rounds:
+    reach = materialize(
+        edges.select(F.col(src).alias("source"), F.col(dst).alias("target"))
+        .distinct().withColumn("hops", F.lit(1)),
+        "reach")
+    state = reach.agg(F.count(F.lit(1)), F.sum("hops")).first()
+    for _ in range(max_rounds):
+        a, b = reach.alias("a"), reach.alias("b")
+        longer = a.join(b, F.col("a.target") == F.col("b.source")).select(
+            F.col("a.source").alias("source"), F.col("b.target").alias("target"),
+            (F.col("a.hops") + F.col("b.hops")).alias("hops"))
+        merged = materialize(
+            reach.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops")),
+            "reach")
+        new_state = merged.agg(F.count(F.lit(1)), F.sum("hops")).first()
+        reach = merged
+        if tuple(new_state) == tuple(state):
             break
-        hops += 1
-        step = (
-            frontier.join(e, frontier["target"] == e["_s"])
-            .select(frontier["source"], F.col("_t").alias("target"))
-            .distinct()
-        )
-        new = step.join(reach, ["source", "target"], "left_anti").withColumn(
-            "hops", F.lit(hops)).checkpoint(eager=True)
-        reach = reach.unionByName(new).checkpoint(eager=True)
-        frontier = new
+        state = new_state
     return reach.select("source", "target", F.col("hops").cast("int"))

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmend.session import ensure_checkpoint_dir
+from logmend.session import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -25,8 +25,7 @@ def materialize_small(df: DataFrame) -> tuple[DataFrame, int]:
     recomputing the aggregate behind them, and a lost executor does not send
     the job back to the full scan.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    written = df.checkpoint(eager=True)
+    written = materialize(df, "lookup")
     return written, written.count()
 
 

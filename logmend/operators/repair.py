@@ -254,20 +254,19 @@ def clean_until_stable(log: DataFrame, as_of=None, default: str = UNKNOWN_RESOUR
     kept rows equal in ``(case_id, activity, time)``, and the next pass drops
     one.  A later round only ever removes rows (times, cases and resources are
     already repaired), so "no change" is "no row removed".  Each round's
-    output is checkpointed to cut the lineage.  Adds ``rounds``, the number
+    output is written to the shared work folder to cut the lineage.  Adds ``rounds``, the number
     of rounds run.
     """
-    from logmend.session import ensure_checkpoint_dir
+    from logmend.session import materialize
 
-    ensure_checkpoint_dir(log.sparkSession)
-    current = clean_event_log(log, as_of, default).checkpoint(eager=True)
+    current = materialize(clean_event_log(log, as_of, default), "stable")
     size = current.count()
     rounds = 1
     while rounds < max_rounds:
-        again = clean_event_log(
+        again = materialize(clean_event_log(
             current.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz")),
             as_of, default,
-        ).checkpoint(eager=True)
+        ), "stable")
         rounds += 1
         new_size = again.count()
         current = again

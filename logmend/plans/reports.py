@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logmend.operators import graph, metrics
 from logmend.plans.repair import CLEANED_LOG_SQL, cleaned_log
-from logmend.session import ensure_checkpoint_dir
+from logmend.session import materialize
 from logmend.sources.tables import order_events
 
 
@@ -18,8 +18,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _cleaned_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned log written once to the checkpoint folder, for reports that
     read it in several passes (size statistics, then the ordered pass)."""
-    ensure_checkpoint_dir(spark)
-    return cleaned_log(spark, tables_dir).checkpoint(eager=True)
+    return materialize(cleaned_log(spark, tables_dir), "cleaned")
 
 
 def log_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

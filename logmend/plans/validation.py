@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from logmend.functions.timefmt import epoch_micros
 from logmend.operators import checks, ordered
-from logmend.operators.detector import detect_issues
+from logmend.operators.detector import features, predict, train
 from logmend.operators.lookup import bounded_broadcast
 from logmend.plans.common import REPORT_AS_OF, REPORT_AS_OF_SQL
+from logmend.session import materialize
 from logmend.sources.tables import check_rules, order_events, process_steps
 
 # Largest process template accepted for broadcasting.
@@ -238,5 +239,7 @@ def issue_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
     likely fault, labels hidden."""
     log = _log(spark, tables_dir).select("event_id", "case_id", "activity", "timestamp",
                                          "resource", "channel", "issue_type")
-    flagged = detect_issues(log, log, REPORT_AS_OF)
+    featured = materialize(features(log, REPORT_AS_OF), "features")
+    model = train(featured)
+    flagged = predict(featured.drop("issue_type"), model)
     return flagged.select("event_id", "case_id", "activity", "predicted_issue", "confidence")

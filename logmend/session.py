@@ -89,3 +89,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def materialize(df, name: str = "table"):
+    """Write ``df`` once as Parquet below the shared work folder and read it back.
+
+    The written table cuts the lineage (a lost executor does not send the job
+    back to the sources) and, unlike ``DataFrame.checkpoint``, computes the
+    plan a single time.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

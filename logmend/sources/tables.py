@@ -11,18 +11,54 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str,
+               spread: bool = True) -> DataFrame:
     """Scan one table of ``tables_dir`` with its declared schema.
 
     Declaring the schema skips inference, pins the column types the operators
     expect (zone-less timestamps, 64-bit ids), and still lets Catalyst prune
     columns and push filters into the Parquet reader.
+
+    A file cannot be split inside a Parquet row group, so a large table stored
+    as a few big row groups scans as a few tasks, and every step before the
+    first shuffle would run on that few cores.  With ``spread`` such a table
+    is redistributed round-robin over the cluster's cores (at least
+    ``SPREAD_BYTES`` per task); a table stored as many files is left as it is.
     """
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    if spread:
+        df = _spread(spark, df)
+    return df
+
+
+# Fewest input bytes per task worth a redistribution.
+SPREAD_BYTES = 2 * 1024 * 1024
+
+
+def _spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    cores = spark.sparkContext.defaultParallelism
+    parts = df.rdd.getNumPartitions()
+    if parts >= cores:
+        return df
+    size = sum(_file_sizes(spark, df.inputFiles()))
+    wanted = min(cores, size // SPREAD_BYTES)
+    if wanted <= parts:
+        return df
+    return df.repartition(int(wanted))
+
+
+def _file_sizes(spark: SparkSession, files: list[str]) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sizes = []
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        sizes.append(path.getFileSystem(conf).getFileStatus(path).getLen())
+    return sizes
 
 
 def order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
