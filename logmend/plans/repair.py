@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from logmend.functions.timefmt import epoch_micros, format_ts_seconds
 from logmend.operators import ordered, repair
-from logmend.operators.checks import run_quality_checks
+from logmend.operators.checks import quality_verdict, run_quality_checks
 from logmend.plans.common import REPORT_AS_OF, REPORT_AS_OF_SQL
-from logmend.session import fresh_dir
+from logmend.session import fresh_dir, materialize
 from logmend.sources.csv_files import read_event_log_csv, write_event_log_csv
 from logmend.sources.tables import order_events
 
@@ -119,13 +119,19 @@ def clean_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repair_and_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair ``order_events`` (writing its outputs), then run the five checks on the
-    cleaned log as written.  The verdict is logged; see ``logmend.cli`` for a run
-    that fails on FAIL."""
+    cleaned log as written.  The overall verdict is logged, at error level when it
+    is FAIL; ``python -m logmend.cli repair-and-validate`` exits with status 1
+    then."""
     out = fresh_dir(spark, "repair_and_validate")
     paths = run_clean_job(spark, order_events(spark, tables_dir), out, REPORT_AS_OF)
     cleaned = spark.read.parquet(paths["cleaned"]).withColumn(
         "timestamp", F.col("timestamp").cast("timestamp_ntz"))
-    return run_quality_checks(cleaned, REPORT_AS_OF)
+    results = materialize(run_quality_checks(cleaned, REPORT_AS_OF), "checks")
+    verdict = quality_verdict(results).first()
+    level = logging.INFO if verdict["verdict"] == "PASS" else logging.ERROR
+    logger.log(level, "quality verdict %s: %d of %d checks failed", verdict["verdict"],
+               verdict["checks_failed"], verdict["checks_voting"])
+    return results
 
 
 REPAIR_AND_VALIDATE_SQL = CLEANED_LOG_SQL + f"""
