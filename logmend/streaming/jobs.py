@@ -13,14 +13,9 @@ from logmend.operators.repair import as_of_literal
 from logmend.schema import LANDING_LINES_SCHEMA, ORDER_EVENTS_SCHEMA
 from logmend.session import path_exists
 from logmend.sources import landing
-from logmend.streaming.state import key_batch_counts
 
 logger = logging.getLogger(__name__)
 
-TOTAL_COLUMNS = ["rows", "missing_timestamps", "future_timestamps", "duplicate_keys",
-                 "null_resources"]
-
-
 def read_event_feed(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """The event feed: Parquet files of ``order_events`` rows, oldest file first."""
     return (spark.readStream.schema(ORDER_EVENTS_SCHEMA)
@@ -54,97 +49,126 @@ def _run(query) -> None:
         raise query.exception()
 
 
+# ---------------------------------------------------------------- running totals
+
+def _fold_totals(batch: DataFrame, batch_id: int, folder: str, by: list[str],
+                 sums: list[str]) -> None:
+    """Add this batch's sums to the newest earlier totals and write them under
+    the batch id, so a replayed batch overwrites its own result."""
+    spark = batch.sparkSession
+    delta = batch.groupBy(*by).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums]) \
+        if by else batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums])
+    prev = _latest_batch(spark, folder, batch_id)
+    if prev is not None:
+        union = delta.unionByName(prev.select(*by, *sums))
+        grouped = union.groupBy(*by) if by else union
+        delta = grouped.agg(*[F.sum(c).alias(c) for c in sums])
+    delta.select(*by, *[F.col(c).cast("bigint").alias(c) for c in sums]) \
+        .write.mode("overwrite").parquet(_batch_path(folder, batch_id))
+
+
+def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, mode: str = "append"):
+    return (df.writeStream.outputMode(mode).foreachBatch(fn)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=available_now)
+            .start())
+
+
 # ---------------------------------------------------------------- quality checks
 
-def stream_quality_checks(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str,
-                          as_of=None, available_now: bool = True):
-    """Running five-check results over the feed.
+COUNTER_COLUMNS = ["rows", "missing_timestamps", "future_timestamps", "null_resources"]
+DUPLICATE_KEY = ["case_id", "activity", "timestamp"]
+
 
-    Per duplicate key the state store counts rows; a key adds one duplicate
-    when its count first reaches two, whichever batches its rows come in.
-    Each batch folds its deltas into the running totals of the previous batch
-    and writes the totals and the five check rows for that batch id.
+def stream_quality_checks(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str,
+                          as_of=None, available_now: bool = True) -> list:
+    """Running five-check results over the feed, as two streaming queries.
+
+    * counters: row, missing-time, future-time and NULL-resource counts of each
+      batch, folded into running totals (no state);
+    * duplicate keys: a streaming aggregation counts rows per
+      ``(case_id, activity, timestamp)`` in the state store; in update mode a
+      batch sees the keys it touched with their new totals, and those at two
+      or more that are not yet in ``out/dup_keys`` are added there.  A key
+      therefore counts once, whichever batches its rows arrive in, and the
+      table of counted keys holds duplicated keys only.
+
+    Returns the started queries; :func:`read_quality_checks` combines them.
     """
     cutoff = as_of_literal(as_of)
     ts = F.col("timestamp")
-    flagged = feed.select(
-        "case_id", "activity", "timestamp",
-        ts.isNull().cast("long").alias("missing"),
-        F.coalesce(ts > cutoff, F.lit(False)).cast("long").alias("future"),
-        F.col("resource").isNull().cast("long").alias("null_resource"),
+    counters = feed.select(
+        F.lit(1).alias("rows"),
+        ts.isNull().cast("long").alias("missing_timestamps"),
+        F.coalesce(ts > cutoff, F.lit(False)).cast("long").alias("future_timestamps"),
+        F.col("resource").isNull().cast("long").alias("null_resources"),
     )
-    per_key = key_batch_counts(flagged, ["case_id", "activity", "timestamp"],
-                               ["missing", "future", "null_resource"])
-    totals_dir = f"{out}/totals"
+    q1 = _start(counters,
+                lambda b, i: _fold_totals(b, i, f"{out}/counters", [], COUNTER_COLUMNS),
+                f"{checkpoint}/counters", available_now)
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
+    per_key = feed.groupBy(*DUPLICATE_KEY).agg(F.count(F.lit(1)).alias("n"))
+    dup_dir = f"{out}/dup_keys"
+
+    def add_duplicates(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        delta = batch.agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
-            F.coalesce(F.sum("missing"), F.lit(0)).alias("missing_timestamps"),
-            F.coalesce(F.sum("future"), F.lit(0)).alias("future_timestamps"),
-            F.count_if((F.col("prior_rows") < 2) & (F.col("prior_rows") + F.col("rows") >= 2))
-            .alias("duplicate_keys"),
-            F.coalesce(F.sum("null_resource"), F.lit(0)).alias("null_resources"),
-        )
-        prev = _latest_batch(spark_, totals_dir, batch_id)
-        if prev is not None:
-            delta = delta.unionByName(prev.select(*TOTAL_COLUMNS)).agg(
-                *[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
-        totals = delta.select(*[F.col(c).cast("bigint").alias(c) for c in TOTAL_COLUMNS])
-        totals.write.mode("overwrite").parquet(_batch_path(totals_dir, batch_id))
-
-    query = (per_key.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=available_now).start())
-    return query
+        found = batch.where(F.col("n") >= 2).select(*DUPLICATE_KEY)
+        if path_exists(spark_, dup_dir):
+            known = spark_.read.parquet(dup_dir).where(F.col("batch_id") < batch_id)
+            cond = [found[k].eqNullSafe(known[k]) for k in DUPLICATE_KEY]
+            found = found.join(known, cond, "left_anti")
+        found.write.mode("overwrite").parquet(_batch_path(dup_dir, batch_id))
+
+    q2 = _start(per_key, add_duplicates, f"{checkpoint}/dup_keys", available_now, "update")
+    return [q1, q2]
 
 
 def read_quality_checks(spark: SparkSession, out: str) -> DataFrame:
-    """The five check rows of the newest batch."""
-    totals = _latest_batch(spark, f"{out}/totals", 1 << 62)
+    """The five check rows from the newest totals and the counted duplicate keys."""
+    totals = _latest_batch(spark, f"{out}/counters", 1 << 62)
     if totals is None:
         raise FileNotFoundError(f"no batch written below {out}")
-    return checks_from_totals(totals)
+    dup_dir = f"{out}/dup_keys"
+    dups = F.lit(0).cast("bigint")
+    if path_exists(spark, dup_dir):
+        dups = spark.read.parquet(dup_dir).select(F.count(F.lit(1))).scalar()
+    return checks_from_totals(totals.withColumn("duplicate_keys", dups.cast("bigint")))
 
 
 # ---------------------------------------------------------------- channel summary
 
 def stream_channel_summary(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str,
-                           available_now: bool = True):
+                           available_now: bool = True) -> list:
     """Running orders, events and events per order for each channel.
 
-    The state store holds one count per (channel, case); a case counts as an
-    order of the channel in the batch where it is first seen there.
+    Events are folded per batch without state; orders come from streaming
+    deduplication of ``(channel, case_id)``, whose state store emits each
+    pair once, in the batch where it is first seen.
     """
-    keyed = feed.select("channel", "case_id")
-    per_key = key_batch_counts(keyed, ["channel", "case_id"], [])
-    totals_dir = f"{out}/totals"
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        delta = batch.groupBy("channel").agg(
-            F.count_if((F.col("prior_rows") == 0) & F.col("case_id").isNotNull())
-            .alias("total_orders"),
-            F.sum("rows").alias("total_events"),
-        )
-        prev = _latest_batch(spark_, totals_dir, batch_id)
-        if prev is not None:
-            delta = delta.unionByName(prev).groupBy("channel").agg(
-                F.sum("total_orders").alias("total_orders"),
-                F.sum("total_events").alias("total_events"))
-        delta.select("channel", F.col("total_orders").cast("bigint"),
-                     F.col("total_events").cast("bigint")) \
-            .write.mode("overwrite").parquet(_batch_path(totals_dir, batch_id))
-
-    return (per_key.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=available_now).start())
+    events = feed.select("channel", F.lit(1).alias("total_events"))
+    q1 = _start(events,
+                lambda b, i: _fold_totals(b, i, f"{out}/events", ["channel"], ["total_events"]),
+                f"{checkpoint}/events", available_now)
+    firsts = feed.where(F.col("case_id").isNotNull()).select("channel", "case_id") \
+        .dropDuplicates(["channel", "case_id"]).select("channel",
+                                                       F.lit(1).alias("total_orders"))
+    q2 = _start(firsts,
+                lambda b, i: _fold_totals(b, i, f"{out}/orders", ["channel"], ["total_orders"]),
+                f"{checkpoint}/orders", available_now)
+    return [q1, q2]
 
 
 def read_channel_summary(spark: SparkSession, out: str) -> DataFrame:
-    totals = _latest_batch(spark, f"{out}/totals", 1 << 62)
-    if totals is None:
+    events = _latest_batch(spark, f"{out}/events", 1 << 62)
+    if events is None:
         raise FileNotFoundError(f"no batch written below {out}")
-    return totals.withColumn(
+    orders = _latest_batch(spark, f"{out}/orders", 1 << 62)
+    if orders is None:
+        orders = events.select("channel", F.lit(0).cast("bigint").alias("total_orders")).limit(0)
+    joined = events.join(orders, events["channel"].eqNullSafe(orders["channel"]), "left") \
+        .select(events["channel"],
+                F.coalesce(orders["total_orders"], F.lit(0)).cast("bigint").alias("total_orders"),
+                events["total_events"])
+    return joined.withColumn(
         "avg_events_per_order",
         F.round(F.try_divide(F.col("total_events").cast("double"),
                              F.col("total_orders").cast("double")), 1),
@@ -220,6 +244,7 @@ def read_ingested(spark: SparkSession, out: str, table: str = "log") -> DataFram
     return spark.read.parquet(f"{out}/{table}").drop("batch_id")
 
 
-def run_to_end(query) -> None:
-    """Wait for an available-now query and re-raise its failure, if any."""
-    _run(query)
+def run_to_end(queries) -> None:
+    """Wait for available-now queries (one or a list) and re-raise a failure."""
+    for q in queries if isinstance(queries, list) else [queries]:
+        _run(q)
