@@ -1,7 +1,9 @@
 """Labelled, repeatable fault injection for testing repair jobs.
 
 Each injector picks rows with ``draw(seed, key) < frac``, so the choice
-depends only on the row's own id and repeats on any partitioning.  A picked
+depends only on the row's own id and repeats on any partitioning.  With
+``exact=True`` it picks exactly ``round(frac * n)`` rows instead: those first
+by ``(draw, id)``, located with the sampler's histograms (one extra pass).  A picked
 row gets the injector's label, replacing any earlier one.  Injectors are
 narrow projections (the duplicate one adds a union), so a whole injection run
 is a single pass over the log.
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmend.functions.hashing import draw
+from logmend.operators.sampling import pick_cases, pick_rows_exact
 from logmend.schema import (
     DUPLICATE_EVENT, FUTURE_TIMESTAMP, MISSING_TIMESTAMP, NULL_RESOURCE, WRONG_SEQUENCE,
 )
@@ -32,17 +35,26 @@ def _label(picked, label: str):
     return F.when(picked, F.lit(label)).otherwise(F.col("issue_type"))
 
 
-def inject_missing_timestamps(log: DataFrame, frac: float = 0.02, seed: int = 1) -> DataFrame:
+def _picked(log: DataFrame, frac: float, seed: int, exact: bool, where=None):
+    if exact:
+        return pick_rows_exact(log, frac, seed, "event_id", where)
+    hit = draw(seed, "event_id") < F.lit(frac)
+    return hit if where is None else F.coalesce(where & hit, F.lit(False))
+
+
+def inject_missing_timestamps(log: DataFrame, frac: float = 0.02, seed: int = 1,
+                              exact: bool = False) -> DataFrame:
     """Blank the timestamp of picked rows; label ``MISSING_TIMESTAMP``."""
     log = _with_label(log)
-    picked = draw(seed, "event_id") < F.lit(frac)
+    picked = _picked(log, frac, seed, exact)
     return log.withColumns({
         "timestamp": F.when(~picked, F.col("timestamp")),
         "issue_type": _label(picked, MISSING_TIMESTAMP),
     })
 
 
-def inject_duplicate_cases(log: DataFrame, frac: float = 0.01, seed: int = 2) -> DataFrame:
+def inject_duplicate_cases(log: DataFrame, frac: float = 0.01, seed: int = 2,
+                           exact: bool = False) -> DataFrame:
     """Append a labelled copy of every event of the picked cases.
 
     Ids become ``2 * event_id`` for originals and ``2 * event_id + 1`` for
@@ -50,7 +62,8 @@ def inject_duplicate_cases(log: DataFrame, frac: float = 0.01, seed: int = 2) ->
     """
     log = _with_label(log)
     originals = log.withColumn("event_id", F.col("event_id") * F.lit(2))
-    picked = F.col("case_id").isNotNull() & (draw(seed, "case_id") < F.lit(frac))
+    picked = pick_cases(log, frac, seed) if exact else \
+        F.col("case_id").isNotNull() & (draw(seed, "case_id") < F.lit(frac))
     copies = log.where(picked).withColumns({
         "event_id": F.col("event_id") * F.lit(2) + F.lit(1),
         "issue_type": F.lit(DUPLICATE_EVENT),
@@ -59,22 +72,22 @@ def inject_duplicate_cases(log: DataFrame, frac: float = 0.01, seed: int = 2) ->
 
 
 def inject_wrong_activity(log: DataFrame, src: str = "Picking", dst: str = "Dispatch",
-                          frac: float = 0.005, seed: int = 3) -> DataFrame:
+                          frac: float = 0.005, seed: int = 3, exact: bool = False) -> DataFrame:
     """Rename picked ``src`` rows to ``dst``; time and resource stay.  Label
-    ``WRONG_SEQUENCE``."""
+    ``WRONG_SEQUENCE``.  With ``exact`` the fraction is of the ``src`` rows."""
     log = _with_label(log)
-    picked = (F.col("activity") == F.lit(src)) & (draw(seed, "event_id") < F.lit(frac))
-    picked = F.coalesce(picked, F.lit(False))
+    picked = _picked(log, frac, seed, exact, F.col("activity") == F.lit(src))
     return log.withColumns({
         "activity": F.when(picked, F.lit(dst)).otherwise(F.col("activity")),
         "issue_type": _label(picked, WRONG_SEQUENCE),
     })
 
 
-def inject_null_resources(log: DataFrame, frac: float = 0.015, seed: int = 4) -> DataFrame:
+def inject_null_resources(log: DataFrame, frac: float = 0.015, seed: int = 4,
+                          exact: bool = False) -> DataFrame:
     """Blank the resource of picked rows; label ``NULL_RESOURCE``."""
     log = _with_label(log)
-    picked = draw(seed, "event_id") < F.lit(frac)
+    picked = _picked(log, frac, seed, exact)
     return log.withColumns({
         "resource": F.when(~picked, F.col("resource")),
         "issue_type": _label(picked, NULL_RESOURCE),
@@ -82,11 +95,12 @@ def inject_null_resources(log: DataFrame, frac: float = 0.015, seed: int = 4) ->
 
 
 def inject_future_timestamps(log: DataFrame, value: dt.datetime = DEFAULT_FUTURE,
-                             frac: float = 0.003, seed: int = 5) -> DataFrame:
+                             frac: float = 0.003, seed: int = 5,
+                             exact: bool = False) -> DataFrame:
     """Set picked timestamps, blank ones included, to ``value``; label
     ``FUTURE_TIMESTAMP``."""
     log = _with_label(log)
-    picked = draw(seed, "event_id") < F.lit(frac)
+    picked = _picked(log, frac, seed, exact)
     return log.withColumns({
         "timestamp": F.when(picked, F.lit(value).cast("timestamp_ntz")).otherwise(F.col("timestamp")),
         "issue_type": _label(picked, FUTURE_TIMESTAMP),
@@ -100,7 +114,7 @@ DEFAULT_SEEDS = {"missing": 1, "duplicate": 2, "wrong": 3, "null_resource": 4, "
 
 def inject_issues(log: DataFrame, rates: dict | None = None, seeds: dict | None = None,
                   wrong: tuple[str, str] = ("Picking", "Dispatch"),
-                  future: dt.datetime = DEFAULT_FUTURE) -> DataFrame:
+                  future: dt.datetime = DEFAULT_FUTURE, exact: bool = False) -> DataFrame:
     """Turn a clean log into a labelled dirty one: resets the label, then blanks
     times, duplicates cases, renames activities, blanks resources and sets
     future times, in that order.  The later steps see the copies' new ids."""
@@ -108,9 +122,9 @@ def inject_issues(log: DataFrame, rates: dict | None = None, seeds: dict | None
     s = {**DEFAULT_SEEDS, **(seeds or {})}
     base = log.withColumn("issue_type", F.lit(None).cast("string"))
     return (
-        base.transform(inject_missing_timestamps, r["missing"], s["missing"])
-        .transform(inject_duplicate_cases, r["duplicate"], s["duplicate"])
-        .transform(inject_wrong_activity, wrong[0], wrong[1], r["wrong"], s["wrong"])
-        .transform(inject_null_resources, r["null_resource"], s["null_resource"])
-        .transform(inject_future_timestamps, future, r["future"], s["future"])
+        base.transform(inject_missing_timestamps, r["missing"], s["missing"], exact)
+        .transform(inject_duplicate_cases, r["duplicate"], s["duplicate"], exact)
+        .transform(inject_wrong_activity, wrong[0], wrong[1], r["wrong"], s["wrong"], exact)
+        .transform(inject_null_resources, r["null_resource"], s["null_resource"], exact)
+        .transform(inject_future_timestamps, future, r["future"], s["future"], exact)
     )

@@ -100,12 +100,16 @@ def _some_copies(copies: DataFrame, need: int) -> DataFrame:
     )
 
 
-def sample_rows_exact(log: DataFrame, frac: float, seed: int, key: str = "event_id") -> DataFrame:
+def sample_rows_exact(log: DataFrame, frac: float, seed: int, key: str = "event_id",
+                      where: Column | None = None) -> DataFrame:
     """Exactly ``round(frac * n)`` rows: those first by ``(draw(seed, key), key)``.
 
-    Rows with equal ``key`` must be copies of each other; the result is the
-    same on any partitioning.
+    With ``where`` the sample is drawn from the matching rows only, and ``n``
+    counts those.  Rows with equal ``key`` must be copies of each other; the
+    result is the same on any partitioning.
     """
+    if where is not None:
+        log = log.where(where)
     n = log.count()
     k = sample_size(frac, n)
     if k <= 0:
@@ -116,6 +120,27 @@ def sample_rows_exact(log: DataFrame, frac: float, seed: int, key: str = "event_
     return _first_k(keyed, key, k).drop(_V)
 
 
+def pick_rows_exact(log: DataFrame, frac: float, seed: int, key: str = "event_id",
+                    where: Column | None = None) -> Column:
+    """Predicate picking the ``round(frac * n)`` rows (of those matching ``where``)
+    first by ``(draw(seed, key), key)``.
+
+    Rows sharing a key are copies and are picked together, so when the boundary
+    falls inside a group of copies the whole group is taken.
+    """
+    pool = log if where is None else log.where(where)
+    n = pool.count()
+    k = sample_size(frac, n)
+    cond = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    if k <= 0:
+        return F.lit(False)
+    if k >= n:
+        return cond
+    v_star, key_star, _, _ = _boundary(pool.withColumn(_V, draw_bits(seed, key)), key, k)
+    v = draw_bits(seed, key)
+    return cond & ((v < F.lit(v_star)) | ((v == F.lit(v_star)) & (F.col(key) <= F.lit(key_star))))
+
+
 def sample_rows_bernoulli(log: DataFrame, frac: float, seed: int | None = None) -> DataFrame:
     """Each row kept independently with probability ``frac`` (size approximate)."""
     return log.sample(withReplacement=False, fraction=frac, seed=seed)

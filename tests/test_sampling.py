@@ -87,3 +87,24 @@ def test_injectors_label_and_keep_rows(spark):
     assert {"MISSING_TIMESTAMP", "WRONG_SEQUENCE", "NULL_RESOURCE"} <= labels
     wrong = dirty.where(F.col("issue_type") == "WRONG_SEQUENCE")
     assert wrong.where(F.col("activity") != "Dispatch").count() == 0
+
+
+def test_exact_injectors_pick_exact_counts(spark):
+    log = spark.range(10100).select(
+        F.col("id").alias("event_id"),
+        F.concat(F.lit("C"), (F.col("id") % 500).cast("string")).alias("case_id"),
+        F.when(F.col("id") % 2 == 0, F.lit("Picking")).otherwise(F.lit("Pack")).alias("activity"),
+        F.lit("2025-01-01 00:00:00").cast("timestamp_ntz").alias("timestamp"),
+        F.lit("r").alias("resource"))
+    wrong = faults.inject_wrong_activity(log, frac=0.01, seed=3, exact=True)
+    assert wrong.where(F.col("issue_type") == "WRONG_SEQUENCE").count() == \
+        sampling.sample_size(0.01, 5050)
+    missing = faults.inject_missing_timestamps(log, frac=0.02, seed=1, exact=True)
+    assert missing.where(F.col("timestamp").isNull()).count() == sampling.sample_size(0.02, 10100)
+    dup = faults.inject_duplicate_cases(log, frac=0.01, seed=2, exact=True)
+    assert dup.where(F.col("issue_type") == "DUPLICATE_EVENT").select("case_id").distinct() \
+        .count() == sampling.sample_size(0.01, 500)
+    where = sampling.sample_rows_exact(log, 0.01, 3, where=F.col("activity") == "Picking")
+    assert sorted(r[0] for r in where.select("event_id").collect()) == sorted(
+        r[0] for r in wrong.where(F.col("issue_type") == "WRONG_SEQUENCE")
+        .select("event_id").collect())
