@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmend.operators.lookup import lookup_join, materialize_small
+from logmend.operators.lookup import collect_bounded, lookup_join
 from logmend.operators.repair import activity_resource_mode, as_of_literal
 
 FEATURES = ["ts_missing", "ts_future", "res_missing", "key_repeated", "later_twin",
@@ -83,8 +83,9 @@ def train(featured: DataFrame, label: str = "issue_type") -> DataFrame:
 
 def predict(featured: DataFrame, model: DataFrame) -> DataFrame:
     """Attach ``predicted_issue`` and ``confidence``; unseen signatures get NULL."""
-    written, _ = materialize_small(model)
-    return featured.join(F.broadcast(written.drop("support")), FEATURES, "left")
+    # One row per signature of the boolean features: at most 2^len(FEATURES).
+    local = collect_bounded(model.drop("support"), 2 ** len(FEATURES))
+    return featured.join(F.broadcast(local), FEATURES, "left")
 
 
 def detect_issues(train_log: DataFrame, log: DataFrame, as_of=None) -> DataFrame:

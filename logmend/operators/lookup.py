@@ -29,18 +29,34 @@ def materialize_small(df: DataFrame) -> tuple[DataFrame, int]:
     return written, written.count()
 
 
+def collect_bounded(small: DataFrame, max_rows: int) -> DataFrame | None:
+    """``small`` computed once and held as a local table, if it has at most
+    ``max_rows`` rows; None (after one bounded read) if it is larger.
+
+    Broadcasting ships a table through the driver anyway; reading at most
+    ``max_rows + 1`` rows there first both checks the bound and keeps the
+    aggregate behind ``small`` from running twice.
+    """
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return small.sparkSession.createDataFrame(rows, small.schema)
+
+
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join ``big`` to the small table ``small``.
 
-    ``small`` is materialised and counted first.  Up to ``max_rows`` rows it
-    is broadcast, so ``big`` is not shuffled at all; above that the join is a
-    regular shuffle join, which adaptive execution splits if a key is skewed.
+    Up to ``max_rows`` rows, ``small`` is computed once and broadcast, so
+    ``big`` is not shuffled at all; above that it is written once to the
+    shared work folder and the join is a regular shuffle join, which
+    adaptive execution splits if a key is skewed.
     """
-    written, n = materialize_small(small)
-    if n <= max_rows:
-        return big.join(F.broadcast(written), on, how)
-    logger.warning("lookup table has %d rows (> %d); using a shuffle join", n, max_rows)
+    local = collect_bounded(small, max_rows)
+    if local is not None:
+        return big.join(F.broadcast(local), on, how)
+    logger.warning("lookup table has more than %d rows; using a shuffle join", max_rows)
+    written, _ = materialize_small(small)
     return big.join(written, on, how)
 
 

@@ -61,10 +61,13 @@ def _chunked(df: DataFrame, case_col: str, split_key: Column,
     """:func:`assign_chunks` and whether any case was split."""
     keyed = _with_case_keys(df, case_col).withColumn("_split_key", split_key)
     counts = keyed.groupBy(CASE_NULL, CASE_KEY).agg(F.count(F.lit(1)).alias("_n"))
-    hot, n_hot = materialize_small(counts.where(F.col("_n") > F.lit(max_rows)))
+    # At most total_rows / max_rows cases can be large: a bounded table.
+    hot_rows = counts.where(F.col("_n") > F.lit(max_rows)).collect()
+    n_hot = len(hot_rows)
     if n_hot == 0:
         return keyed.withColumn(CHUNK, F.lit(0).cast("int")).drop("_split_key"), False
-    largest = hot.agg(F.max("_n")).first()[0]
+    hot = df.sparkSession.createDataFrame(hot_rows, counts.schema)
+    largest = max(r["_n"] for r in hot_rows)
     n_chunks = max(2, min(MAX_CHUNKS, math.ceil(largest / max_rows)))
     fractions = [i / n_chunks for i in range(1, n_chunks)]
     accuracy = max(10_000, 4 * n_chunks)

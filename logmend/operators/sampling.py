@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmend.functions.hashing import draw, draw_bits
-from logmend.operators.lookup import materialize_small
+from logmend.session import materialize
 
 _V = "_v"
 
@@ -151,7 +151,9 @@ def pick_cases(log: DataFrame, frac: float, seed: int, case_col: str = "case_id"
     by ``(draw(seed, case_id), case_id)``; NULL cases are never picked."""
     cases = log.where(F.col(case_col).isNotNull()).select(case_col).distinct() \
         .withColumn(_V, draw_bits(seed, case_col))
-    cases, c = materialize_small(cases)
+    # One row per case: written once, then read by the histogram passes.
+    cases = materialize(cases, "cases")
+    c = cases.count()
     k = sample_size(frac, c)
     if k <= 0:
         return F.lit(False)

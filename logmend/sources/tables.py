@@ -12,7 +12,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,
-               spread: bool = True) -> DataFrame:
+               spread: bool = False) -> DataFrame:
     """Scan one table of ``tables_dir`` with its declared schema.
 
     Declaring the schema skips inference, pins the column types the operators
@@ -24,6 +24,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     first shuffle would run on that few cores.  With ``spread`` such a table
     is redistributed round-robin over the cluster's cores (at least
     ``SPREAD_BYTES`` per task); a table stored as many files is left as it is.
+    The extra shuffle pays off only for heavy per-row work, so it is opt-in.
     """
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read
