@@ -236,3 +236,48 @@ def process_map(log: DataFrame, by: list[str] | None = None,
         F.count_distinct("case_id").alias("cases"),
         F.avg("gap_seconds").alias("avg_seconds"),
     )
+
+
+# Load-delay buckets in hours, lower bounds; a row falls in the last bucket
+# whose bound is at most its delay.
+DELAY_BUCKETS = [0, 1, 24, 24 * 7, 24 * 30]
+DELAY_LABELS = ["under 1 hour", "1 to 24 hours", "1 to 7 days", "7 to 30 days", "30 days or more"]
+
+
+def late_arrival_report(log: DataFrame) -> DataFrame:
+    """Rows per channel and load-delay bucket (``loaded_at`` minus ``timestamp``).
+
+    Rows without a time, or loaded before their time, form their own buckets.
+    ``max_delay_hours`` is the longest delay in the bucket; it sizes how far
+    back an incremental repair has to reach.
+    """
+    hours = micros_between("timestamp", "loaded_at") / F.lit(3.6e9)
+    bucket = F.when(F.col("timestamp").isNull(), F.lit("no timestamp")) \
+        .when(hours < 0, F.lit("loaded before its time"))
+    for bound, label in reversed(list(zip(DELAY_BUCKETS, DELAY_LABELS))):
+        bucket = bucket.when(hours >= F.lit(float(bound)), F.lit(label))
+    return log.select("channel", bucket.alias("delay_bucket"), hours.alias("_h")).groupBy(
+        "channel", "delay_bucket").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(F.when(F.col("_h") >= 0, F.col("_h"))).alias("max_delay_hours"),
+    )
+
+
+def resource_spellings(log: DataFrame) -> DataFrame:
+    """Resource spellings that differ only in case or surrounding spaces.
+
+    Names are normalised by trimming spaces (non-breaking ones included) and
+    folding case.  One row per spelling of a normalised name that has more
+    than one spelling: its rows and the commonest spelling of the name (ties
+    to the smallest), the proposed replacement.
+    """
+    norm = F.lower(F.regexp_replace(F.col("resource"), r"^[\s ]+|[\s ]+$", ""))
+    spellings = log.where(F.col("resource").isNotNull()).groupBy(
+        norm.alias("normalized"), F.col("resource").alias("spelling")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    per_name = spellings.groupBy("normalized").agg(
+        F.count(F.lit(1)).alias("_variants"),
+        F.min(F.struct((-F.col("rows")).alias("n"), F.col("spelling").alias("s"))).alias("_best"),
+    ).where(F.col("_variants") > 1).select("normalized", F.col("_best.s").alias("canonical"))
+    return spellings.join(per_name, "normalized").select(
+        "normalized", "spelling", "rows", "canonical")

@@ -228,3 +228,47 @@ paths AS (
 )
 SELECT source, target, min(hops)::INTEGER AS hops FROM paths GROUP BY source, target
 """
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per channel and delay between event time and load time."""
+    return metrics.late_arrival_report(_raw(spark, tables_dir))
+
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH d AS (
+  SELECT channel, (epoch_us(loaded_at) - epoch_us("timestamp")) / 3.6e9 AS h, "timestamp" FROM order_events
+)
+SELECT channel,
+       CASE WHEN "timestamp" IS NULL THEN 'no timestamp'
+            WHEN h < 0 THEN 'loaded before its time'
+            WHEN h >= 720 THEN '30 days or more'
+            WHEN h >= 168 THEN '7 to 30 days'
+            WHEN h >= 24 THEN '1 to 7 days'
+            WHEN h >= 1 THEN '1 to 24 hours'
+            ELSE 'under 1 hour' END AS delay_bucket,
+       count(*)::BIGINT AS "rows",
+       max(CASE WHEN h >= 0 THEN h END) AS max_delay_hours
+FROM d GROUP BY ALL
+"""
+
+
+def resource_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resource spellings differing only in case or spaces, with the proposed one."""
+    return metrics.resource_spellings(_raw(spark, tables_dir))
+
+
+RESOURCE_SPELLINGS_SQL = r"""
+WITH s AS (
+  SELECT lower(regexp_replace(resource, '^[\s\x{00a0}]+|[\s\x{00a0}]+$', '', 'g')) AS normalized,
+         resource AS spelling, count(*)::BIGINT AS "rows"
+  FROM order_events WHERE resource IS NOT NULL GROUP BY ALL
+),
+b AS (
+  SELECT normalized, spelling AS canonical FROM (
+    SELECT *, row_number() OVER (PARTITION BY normalized ORDER BY "rows" DESC, spelling) AS r,
+           count(*) OVER (PARTITION BY normalized) AS variants FROM s)
+  WHERE r = 1 AND variants > 1
+)
+SELECT s.normalized, s.spelling, s."rows", b.canonical FROM s JOIN b USING (normalized)
+"""
