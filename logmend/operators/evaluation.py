@@ -1,4 +1,4 @@
-"""Judge a repair against ground truth."""
+"""Measure a repair against ground truth."""
 
 from __future__ import annotations
 

@@ -61,10 +61,7 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame | None:
-    """``small`` marked for broadcast if it has at most ``max_rows`` rows, else None.
-
-    For tables that are small by construction (a process template), counting
-    is a cheap scan; the caller falls back to a shuffle join on None.
-    """
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else None
+    """``small`` computed once and marked for broadcast if it has at most
+    ``max_rows`` rows, else None (the caller then uses a shuffle join)."""
+    local = collect_bounded(small, max_rows)
+    return F.broadcast(local) if local is not None else None

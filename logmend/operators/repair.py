@@ -109,15 +109,23 @@ def _fill_from_case_max(log: DataFrame, keep: Column, candidate: Column,
     return direct.select(*out_cols).unionByName(filled.select(*out_cols))
 
 
-def fill_missing_timestamps(log: DataFrame) -> DataFrame:
+def fill_missing_timestamps(log: DataFrame, order_by: str | None = None) -> DataFrame:
     """Fill a NULL timestamp with the latest timestamp of its case.
 
     This is what sorting a case by time (NULLs last) and filling forward then
     backward computes: every gap lands on the case's latest time.  Future
     values count as recorded times here.  A row without a ``case_id`` and a
     case with no timestamp at all keep their NULLs.
+
+    With ``order_by`` (a column such as ``event_id``) a gap instead takes the
+    previous recorded time of its case in that order, else the next one.
     """
     ts = F.col("timestamp")
+    if order_by is not None:
+        from logmend.operators.ordered import fill_forward_backward
+
+        return fill_forward_backward(log, "case_id", [F.col(order_by)], F.col(order_by),
+                                     "timestamp")
     return _fill_from_case_max(log, ts, ts, "timestamp")
 
 

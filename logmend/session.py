@@ -59,14 +59,6 @@ def work_root(spark: SparkSession) -> str:
     return local
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write below the shared work folder."""
-    root = work_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the work root for one run of a job."""
     root = work_root(spark)
