@@ -10,13 +10,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: zone-less timestamps are rendered in UTC,
 # adaptive execution re-plans joins from runtime sizes and splits skewed
-# shuffle partitions.
+# shuffle partitions.  The web UI stays off; jobs report through logs.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.ui.enabled": "false",
 }
 
 
