@@ -1,23 +1,36 @@
 """Keep a cleaned log current as rows land, one load day at a time.
 
-The job is merge-on-read.  Below its folder:
-
-* ``audit/load_date=D`` holds the labelled rows landed on day ``D``;
-* ``kept/batch=D`` holds, for every case with a row landed on ``D``, that
-  case's rows after time repair and deduplication, recomputed from all of its
-  rows landed up to ``D``.  The folder's ``_SUCCESS`` file is the commit mark.
-
-Repair needs a whole case, so a batch re-reads the landed rows of the cases it
-touches (the source is stored in load order, so the load-date filter prunes
-row groups) and writes them as a new version; nothing already written is
-rewritten.  The current kept rows of a case are those of the latest batch that
-touched it, picked with an aggregate and a semi join (both balanced when one
-case is huge).  Resource modes depend on every kept row, so they are applied
-when the cleaned table is read, against a small broadcast table of modes.
-
-Both writes of a batch overwrite their own folders, so a batch interrupted
-before its commit mark is simply run again on restart: nothing is lost and
-nothing counted twice.  A run with no new load days changes nothing.
+The store is log-structured.  Each load day ``D`` writes, below the job's
+folder:
+
+* ``audit/load_date=D``: the day's labelled rows, as landed;
+* ``parts/batch=D``: the day's partial repair, in one write:
+  - ``fixed`` rows: rows whose repaired time is already known (a valid time
+    of their own, or no case), reduced to one winner per
+    ``(case_id, activity, time)`` within the day;
+  - ``pending`` rows: rows of a case whose own time is missing or in the
+    future; their time is the case's latest valid time, which later days can
+    still move;
+  - ``latest`` rows: each case's latest valid time among the day's rows.
+
+The folder's ``_SUCCESS`` file is the day's commit mark.  A day costs work in
+proportion to its own rows: nothing already written is read or rewritten, so
+a case that is touched every day (a long-running order) costs no more than
+its new rows.
+
+Reading folds the parts: the latest valid time per case is a maximum over
+the days' ``latest`` rows, pending rows take it, and one winner per key is the
+minimum of (original time, NULLs last; ``event_id``) over fixed winners and
+pending rows.  A valid row always beats a pending one of the same key, and a
+minimum of per-day minima is the overall minimum, so the result is exactly
+the batch repair of every row landed so far.  All three steps are map-side
+combined aggregates.  Resource modes depend on every kept row and are applied
+when reading.
+
+A day interrupted before its commit mark is simply run again on restart (its
+writes overwrite their own folders), so nothing is lost or counted twice; a
+run with no new load days changes nothing; readers see the committed prefix of
+days.
 """
 
 from __future__ import annotations
@@ -37,19 +50,22 @@ from logmend.sources.tables import order_events
 
 logger = logging.getLogger(__name__)
 
+ROW_COLUMNS = ["event_id", "case_id", "activity", "timestamp", "resource", "channel", "region"]
+KEY = ["case_id", "activity", "new_ts"]
+
 
 def _list_committed(spark: SparkSession, root: str) -> set[dt.date]:
-    """Load days whose kept folder carries its commit mark."""
-    kept = f"{root}/kept"
+    """Load days whose parts folder carries its commit mark."""
+    parts = f"{root}/parts"
     names: list[str] = []
-    if is_local_path(kept):
-        base = local_path(kept)
+    if is_local_path(parts):
+        base = local_path(parts)
         if os.path.isdir(base):
             names = [n for n in os.listdir(base)
                      if os.path.exists(os.path.join(base, n, "_SUCCESS"))]
     else:
         jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(kept)
+        path = jvm.org.apache.hadoop.fs.Path(parts)
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if fs.exists(path):
             for status in fs.listStatus(path):
@@ -59,47 +75,75 @@ def _list_committed(spark: SparkSession, root: str) -> set[dt.date]:
     return {dt.date.fromisoformat(n.split("=", 1)[1]) for n in names if n.startswith("batch=")}
 
 
+def _order() -> F.Column:
+    """Which of two rows with one key stays: earliest original time, NULLs last,
+    then the smallest id."""
+    ts = F.col("timestamp")
+    return F.struct(ts.isNull().alias("o0"), ts.alias("o1"), F.col("event_id").alias("o2"))
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    """One row per key: the minimum of (order, row)."""
+    best = F.min(F.struct(_order().alias("o"), F.struct(*ROW_COLUMNS).alias("v"))).alias("_b")
+    return rows.groupBy(*KEY).agg(best).select(
+        "new_ts", *[F.col("_b.v")[c].alias(c) for c in ROW_COLUMNS])
+
+
+def day_parts(batch: DataFrame, as_of=REPORT_AS_OF) -> DataFrame:
+    """The partial repair of one day's rows, as ``kind`` plus row columns."""
+    cutoff = repair.as_of_literal(as_of)
+    ts = F.col("timestamp")
+    rows = batch.select(*ROW_COLUMNS).withColumn("_valid", repair.is_valid_time(ts, cutoff))
+    fixed_rows = rows.where(F.col("_valid") | F.col("case_id").isNull()).withColumn(
+        "new_ts", F.when(F.col("_valid"), ts))
+    fixed = _winners(fixed_rows).withColumn("kind", F.lit("fixed"))
+    pending = rows.where(~F.col("_valid") & F.col("case_id").isNotNull()) \
+        .withColumn("new_ts", F.lit(None).cast("timestamp_ntz")) \
+        .withColumn("kind", F.lit("pending"))
+    latest = rows.where(F.col("_valid") & F.col("case_id").isNotNull()).groupBy("case_id") \
+        .agg(F.max("timestamp").alias("new_ts")).withColumn("kind", F.lit("latest"))
+    cols = ["kind", *ROW_COLUMNS, "new_ts"]
+    return fixed.select(*cols).unionByName(pending.select(*cols)) \
+        .unionByName(latest, allowMissingColumns=True).select(*cols)
+
+
 def apply_batch(source: DataFrame, root: str, load_date: dt.date, as_of=REPORT_AS_OF) -> None:
-    """Land one load day: append its audit rows and a new kept version of its cases."""
+    """Land one load day: its audit rows, then its parts (the commit mark)."""
     start = F.lit(dt.datetime.combine(load_date, dt.time())).cast("timestamp_ntz")
     end = F.lit(dt.datetime.combine(load_date + dt.timedelta(days=1), dt.time())) \
         .cast("timestamp_ntz")
-    landed = source.where(F.col("loaded_at") < end)
-    batch = landed.where(F.col("loaded_at") >= start)
+    batch = source.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
     repair.flagged_records(batch).write.mode("overwrite").parquet(
         f"{root}/audit/load_date={load_date.isoformat()}")
-    # Cases touched by the batch; rows without a case form one group, so the
-    # null-safe semi join also brings them in when the batch has one.
-    touched = batch.select(F.col("case_id").alias("_touched")).distinct()
-    with_cases = landed.join(touched, landed["case_id"].eqNullSafe(touched["_touched"]),
-                             "left_semi")
-    kept = repair.repaired_and_deduplicated(
-        with_cases.select("event_id", "case_id", "activity", "timestamp", "resource",
-                          "channel", "region"), as_of)
-    kept.write.mode("overwrite").parquet(f"{root}/kept/batch={load_date.isoformat()}")
+    day_parts(batch, as_of).write.mode("overwrite").parquet(
+        f"{root}/parts/batch={load_date.isoformat()}")
 
 
 def read_kept(spark: SparkSession, root: str, days: list[dt.date] | None = None) -> DataFrame:
-    """Current kept rows: for each case, the version of the latest batch touching it."""
+    """Rows kept by the repair of every committed day, with repaired times."""
     committed = sorted(_list_committed(spark, root) if days is None else days)
     if not committed:
         raise FileNotFoundError(f"no committed batch below {root}")
-    versions = spark.read.option("basePath", f"{root}/kept").parquet(
-        *[f"{root}/kept/batch={d.isoformat()}" for d in committed])
-    versions = versions.withColumn("_null_case", F.col("case_id").isNull())
-    latest = versions.groupBy("_null_case", "case_id").agg(F.max("batch").alias("batch"))
-    cond = [versions["_null_case"] == latest["_null_case"],
-            versions["case_id"].eqNullSafe(latest["case_id"]),
-            versions["batch"] == latest["batch"]]
-    return versions.join(latest, cond, "left_semi").drop("_null_case", "batch")
+    parts = spark.read.option("basePath", f"{root}/parts").parquet(
+        *[f"{root}/parts/batch={d.isoformat()}" for d in committed]).drop("batch")
+    latest = parts.where(F.col("kind") == "latest").groupBy("case_id") \
+        .agg(F.max("new_ts").alias("_latest"))
+    pending = parts.where(F.col("kind") == "pending").drop("new_ts") \
+        .join(latest, "case_id", "left").withColumnRenamed("_latest", "new_ts")
+    fixed = parts.where(F.col("kind") == "fixed")
+    candidates = fixed.select(*ROW_COLUMNS, "new_ts").unionByName(
+        pending.select(*ROW_COLUMNS, "new_ts"))
+    kept = _winners(candidates)
+    return kept.drop("timestamp").withColumnRenamed("new_ts", "timestamp").select(*ROW_COLUMNS)
 
 
 def read_cleaned(spark: SparkSession, root: str, default: str = "Unknown",
                  days: list[dt.date] | None = None) -> DataFrame:
     """The cleaned table: current kept rows with resources imputed from current modes."""
-    imputed = repair.impute_resources(read_kept(spark, root, days), default=default)
-    return repair.finalize_event_log(imputed).select(
-        "event_id", "case_id", "activity", "timestamp", "resource", "channel", "region")
+    kept = read_kept(spark, root, days)
+    modes = repair.activity_resource_mode(kept.select("activity", "resource"), default)
+    imputed = repair.impute_resources(kept, modes=modes, default=default)
+    return repair.finalize_event_log(imputed).select(*ROW_COLUMNS)
 
 
 def committed_prefix(spark: SparkSession, root: str, days: list[dt.date]) -> list[dt.date]:
@@ -118,9 +162,9 @@ def run_incremental(spark: SparkSession, source: DataFrame, root: str,
     """Run every load day of ``source`` not yet committed under ``root``, oldest
     first, and return the cleaned table.
 
-    A batch's kept version depends only on the rows landed up to its day, so
-    up to ``parallel_batches`` consecutive days are computed at once (as
-    concurrent Spark jobs); readers only see the committed prefix of days.
+    A day's parts depend only on its own rows, so up to ``parallel_batches``
+    consecutive days are written at once (as concurrent Spark jobs); readers
+    only see the committed prefix of days.
     """
     # The distinct load days: one short row per day, the batch schedule.
     days = sorted(r[0] for r in source.select(F.to_date("loaded_at")).distinct().collect())

@@ -51,6 +51,17 @@ def test_incremental_equals_batch_and_rerun_changes_nothing(spark):
         log.where(F.col("issue_type").isNotNull()).count()
 
 
+def test_incremental_resumes_after_a_stop(spark):
+    log = _log(spark)
+    root = fresh_dir(spark, "test-incremental")
+    first = log.where(F.col("loaded_at") < F.lit(D(2025, 1, 3)))
+    partial = incremental.run_incremental(spark, first, root, AS_OF, parallel_batches=1)
+    assert sorted(partial.collect()) == sorted(repair.clean_event_log(first, AS_OF).collect())
+    # A later run sees the committed days and processes only the new ones.
+    got = incremental.run_incremental(spark, log, root, AS_OF, parallel_batches=1)
+    assert sorted(got.collect()) == sorted(repair.clean_event_log(log, AS_OF).collect())
+
+
 def _stage(spark, log, folder):
     days = sorted(r[0] for r in log.select(F.to_date("loaded_at")).distinct().collect())
     for i, d in enumerate(days):
