@@ -202,18 +202,16 @@ def run_custom_checks(spark: SparkSession, log: DataFrame, rules: list[tuple[str
             logger.warning("check %r cannot run: %s", name, err)
             parts.append(_literal_check(spark, name, "ERROR"))
             continue
-        if "result" in cols and "issue_count" in cols:
-            parts.append(stmt.select(
-                F.lit(name).alias("check_name"),
-                F.col("issue_count").cast("bigint").alias("issue_count"),
-                F.col("result").cast("string").alias("result"),
-            ))
-        elif "result" in cols:
-            parts.append(stmt.select(
-                F.lit(name).alias("check_name"),
-                F.lit(None).cast("bigint").alias("issue_count"),
-                F.col("result").cast("string").alias("result"),
-            ))
+        if "result" in cols:
+            # One row per check: a statement's row that does not say PASS wins,
+            # so a multi-row check fails if any of its rows does.
+            count = F.col("issue_count").cast("bigint") if "issue_count" in cols else \
+                F.lit(None).cast("bigint")
+            passed = F.col("result") == F.lit("PASS")
+            parts.append(stmt.agg(
+                F.min_by(count, passed).alias("issue_count"),
+                F.min_by(F.col("result").cast("string"), passed).alias("result"),
+            ).select(F.lit(name).alias("check_name"), "issue_count", "result"))
         else:
             parts.append(_literal_check(spark, name, None))
     if not parts:
