@@ -11,7 +11,7 @@ from logmend.functions.timefmt import epoch_micros, format_ts_seconds
 from logmend.operators import ordered, repair
 from logmend.operators.checks import quality_verdict, run_quality_checks
 from logmend.plans.common import REPORT_AS_OF, REPORT_AS_OF_SQL
-from logmend.session import fresh_dir, materialize
+from logmend.session import fresh_dir, materialize, path_exists
 from logmend.sources.csv_files import read_event_log_csv, write_event_log_csv
 from logmend.sources.tables import order_events
 
@@ -60,9 +60,39 @@ cleaned_ts AS (
 CLEAN_EVENT_LOG_SQL = CLEANED_LOG_SQL + "SELECT * FROM cleaned"
 
 
+# Cleaned logs already written in this session, by input version and cutoff.
+_WRITTEN_CLEANED: dict[tuple, str] = {}
+
+
+def _input_version(spark: SparkSession, df: DataFrame) -> tuple:
+    """Paths, sizes and modification times of the files behind ``df``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    version = []
+    for f in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        version.append((f, status.getLen(), status.getModificationTime()))
+    return tuple(version)
+
+
 def cleaned_log(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
-    """The cleaned ``order_events`` with its time text read back as a timestamp."""
-    return repair.cleaned_with_times(order_events(spark, tables_dir), as_of)
+    """The cleaned ``order_events`` with its time text read back as a timestamp.
+
+    Reports read the cleaned log many times, so it is written once per
+    session, input version (file paths, sizes and modification times) and
+    cutoff to the shared work folder; later calls read the written table.  A
+    changed input file gives a new version and a new write.
+    """
+    source = order_events(spark, tables_dir)
+    key = (spark.sparkContext.applicationId, _input_version(spark, source), str(as_of))
+    path = _WRITTEN_CLEANED.get(key)
+    if path is None or not path_exists(spark, path):
+        path = fresh_dir(spark, "cleaned")
+        repair.clean_event_log(source, as_of).write.parquet(path)
+        _WRITTEN_CLEANED[key] = path
+    return spark.read.parquet(path).withColumn(
+        "timestamp", F.col("timestamp").cast("timestamp_ntz"))
 
 
 def repair_counters(dirty: DataFrame, cleaned: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from logmend.operators import graph, metrics
 from logmend.plans.repair import CLEANED_LOG_SQL, cleaned_log
-from logmend.session import materialize
 from logmend.sources.tables import order_events
 
 
@@ -16,9 +15,8 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cleaned_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned log written once to the checkpoint folder, for reports that
-    read it in several passes (size statistics, then the ordered pass)."""
-    return materialize(cleaned_log(spark, tables_dir), "cleaned")
+    """The cleaned log, read from its written table (see ``cleaned_log``)."""
+    return cleaned_log(spark, tables_dir)
 
 
 def log_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
