@@ -5,10 +5,10 @@ minutes from a step to the next.  A case expands to one event per step of its
 channel; an event's time is the case start plus the gaps of all earlier
 steps (a step's gap comes after it, so the last gap reaches no event).
 
-The template is tiny, so it is broadcast after a size check and each
-channel's steps travel as one array.  The per-case running sum is then an
-array expression on the case's own row: expanding a case needs no shuffle,
-and a case never meets more rows than its channel has steps.
+The template is tiny, so it is broadcast after a size check and expanding a
+case needs no shuffle.  The running sum of earlier gaps is a window per case
+over at most as many rows as the channel has steps; it reuses the hash
+partitioning of the deduplicated cases, so it adds a sort but no shuffle.
 """
 
 from __future__ import annotations
@@ -86,13 +86,6 @@ def template_cycle_bounds(template: DataFrame) -> DataFrame:
     )
 
 
-def _channel_steps(template: DataFrame) -> DataFrame:
-    """One row per channel: its steps as an array ordered by ``step_no``."""
-    step = F.struct("step_no", "activity", "resource", "min_gap", "max_gap")
-    return template.groupBy(F.col("channel").alias("_t_channel")).agg(
-        F.array_sort(F.collect_list(step)).alias("_steps"))
-
-
 def plan_events(cases: DataFrame, template: DataFrame, key_col: str = "case_key",
                 start_col: str = "placed_at", position=None, delay=None) -> DataFrame:
     """Planned events of ``cases`` (``case_id, channel, region``, a key and a start).
@@ -100,36 +93,28 @@ def plan_events(cases: DataFrame, template: DataFrame, key_col: str = "case_key"
     ``position(event_id)`` and ``delay`` are column functions or numbers:
     ``position`` places each gap between its bounds (0 best, 1 worst) and
     ``delay`` multiplies it.  ``event_id = key * 100 + step_no``.
+
+    ``cases`` should hold one row per key.  The template is broadcast (after
+    a size check), so expanding a case needs no shuffle; the running sum of
+    earlier gaps is a window per case, which reuses the case partitioning
+    when ``cases`` was deduplicated on its key, and a case never has more
+    rows than its channel has steps.
     """
-    channel_steps = bounded_broadcast(_channel_steps(template), MAX_TEMPLATE_ROWS)
-    if channel_steps is None:
-        raise ValueError("too many channels in the process template")
-    joined = cases.join(channel_steps, F.col("channel") == F.col("_t_channel"), "inner")
+    steps = _broadcast_template(template).withColumnRenamed("channel", "_t_channel")
+    joined = cases.join(steps, F.col("channel") == F.col("_t_channel"), "inner")
+    event_id = F.col(key_col) * F.lit(100) + F.col("step_no")
+    pos = position(event_id) if callable(position) else \
+        F.lit(float(0.5 if position is None else position))
     dly = delay if isinstance(delay, Column) else F.lit(float(1.0 if delay is None else delay))
-
-    def pos_of(step_no: Column) -> Column:
-        if callable(position):
-            return position(F.col(key_col) * F.lit(100) + step_no)
-        return F.lit(float(0.5 if position is None else position))
-
-    # Each step's gap once, then for every step the sum of the gaps before it:
-    # the steps travel with the case, so no window or shuffle is needed.
-    gaps = F.transform("_steps", lambda s: gap_micros(s["min_gap"], s["max_gap"],
-                                                      pos_of(s["step_no"]), dly))
-    with_gaps = joined.withColumn("_gaps", gaps)
-    offsets = F.transform(
-        "_gaps",
-        lambda g, i: F.aggregate(F.slice(F.col("_gaps"), F.lit(1), i), F.lit(0).cast("bigint"),
-                                 lambda acc, x: acc + x),
-    )
-    exploded = with_gaps.select(
-        "*", F.explode(F.arrays_zip(F.col("_steps").alias("s"), offsets.alias("o"))).alias("_z"))
-    return exploded.select(
-        (F.col(key_col) * F.lit(100) + F.col("_z.s.step_no")).alias("event_id"),
-        "case_id", F.col("_z.s.step_no").alias("step_no"),
-        F.col("_z.s.activity").alias("activity"),
-        add_micros(F.col(start_col), F.col("_z.o")).alias("timestamp"),
-        F.col("_z.s.resource").alias("resource"), "channel", "region",
+    with_gap = joined.withColumn("event_id", event_id).withColumn(
+        "_gap", gap_micros(F.col("min_gap"), F.col("max_gap"), pos, dly))
+    earlier = Window.partitionBy(key_col).orderBy("step_no").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_gap").over(earlier), F.lit(0)).cast("bigint")
+    return with_gap.select(
+        "event_id", "case_id", "step_no", "activity",
+        add_micros(F.col(start_col), offset).alias("timestamp"),
+        "resource", "channel", "region",
     )
 
 
