@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logmend.schema import TS_TEXT_FORMAT
 
 # Accepted timestamp text: date, a space, time to the second, and an optional
 # fraction of one to six digits.
@@ -20,9 +19,24 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal, built from text so that neither the Python
+    process's zone nor the session's zone shifts it."""
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        value = dt.datetime.combine(value, dt.time()).isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def format_ts_seconds(ts) -> Column:
-    """Render as ``yyyy-MM-dd HH:mm:ss``; the fraction is dropped, never rounded up."""
-    return F.date_format(_col(ts), TS_TEXT_FORMAT)
+    """Render as ``yyyy-MM-dd HH:mm:ss``; the fraction is dropped, never rounded up.
+
+    A zone-less timestamp cast to text keeps its wall-clock value in any
+    session zone (formatting through ``date_format`` would pass through the
+    session zone and move times that fall in a daylight-saving gap).
+    """
+    return F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def parse_ts_lenient(text) -> Column:
@@ -43,8 +57,21 @@ def parse_ts_strict(text) -> Column:
 
 
 def micros_between(start, end) -> Column:
-    """Microseconds from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Microseconds from ``start`` to ``end`` of two zone-less timestamps.
+
+    Subtracting gives a day-time interval whose fields are read back; unlike
+    ``timestamp_diff`` this does not pass through the session zone, so a time
+    inside a daylight-saving gap keeps its wall-clock value.
+    """
+    span = _col(end) - _col(start)
+
+    def part(field: str) -> Column:
+        return F.extract(F.lit(field), span)
+
+    return (part("DAY").cast("bigint") * F.lit(86_400_000_000)
+            + part("HOUR").cast("bigint") * F.lit(3_600_000_000)
+            + part("MINUTE").cast("bigint") * F.lit(60_000_000)
+            + (part("SECOND") * F.lit(1_000_000)).cast("bigint"))
 
 
 def hours_between(start, end) -> Column:
@@ -59,4 +86,4 @@ def add_micros(ts, micros) -> Column:
 
 def epoch_micros(ts) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp."""
-    return micros_between(F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    return micros_between(ntz_literal(_EPOCH), ts)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmend.functions.hashing import draw
+from logmend.functions.timefmt import ntz_literal
 from logmend.operators.sampling import pick_cases, pick_rows_exact
 from logmend.schema import (
     DUPLICATE_EVENT, FUTURE_TIMESTAMP, MISSING_TIMESTAMP, NULL_RESOURCE, WRONG_SEQUENCE,
@@ -102,7 +103,7 @@ def inject_future_timestamps(log: DataFrame, value: dt.datetime = DEFAULT_FUTURE
     log = _with_label(log)
     picked = _picked(log, frac, seed, exact)
     return log.withColumns({
-        "timestamp": F.when(picked, F.lit(value).cast("timestamp_ntz")).otherwise(F.col("timestamp")),
+        "timestamp": F.when(picked, ntz_literal(value)).otherwise(F.col("timestamp")),
         "issue_type": _label(picked, FUTURE_TIMESTAMP),
     })
 

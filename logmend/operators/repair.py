@@ -29,7 +29,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmend.functions.timefmt import format_ts_seconds
+from logmend.functions.timefmt import format_ts_seconds, ntz_literal
 from logmend.operators.lookup import lookup_join
 from logmend.schema import UNKNOWN_RESOURCE
 
@@ -48,7 +48,7 @@ def as_of_literal(as_of: dt.datetime | str | None) -> Column:
         as_of = dt.datetime.now().replace(microsecond=0)
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
-    return F.lit(as_of).cast("timestamp_ntz")
+    return ntz_literal(as_of)
 
 
 def valid_time(ts: Column, as_of: Column) -> Column:

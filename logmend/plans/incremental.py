@@ -43,6 +43,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmend.functions.timefmt import ntz_literal
 from logmend.operators import repair
 from logmend.plans.common import REPORT_AS_OF
 from logmend.session import fresh_dir, is_local_path, local_path
@@ -109,9 +110,8 @@ def day_parts(batch: DataFrame, as_of=REPORT_AS_OF) -> DataFrame:
 
 def apply_batch(source: DataFrame, root: str, load_date: dt.date, as_of=REPORT_AS_OF) -> None:
     """Land one load day: its audit rows, then its parts (the commit mark)."""
-    start = F.lit(dt.datetime.combine(load_date, dt.time())).cast("timestamp_ntz")
-    end = F.lit(dt.datetime.combine(load_date + dt.timedelta(days=1), dt.time())) \
-        .cast("timestamp_ntz")
+    start = ntz_literal(load_date)
+    end = ntz_literal(load_date + dt.timedelta(days=1))
     batch = source.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
     repair.flagged_records(batch).write.mode("overwrite").parquet(
         f"{root}/audit/load_date={load_date.isoformat()}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmend.functions.timefmt import epoch_micros
+from logmend.functions.timefmt import epoch_micros, ntz_literal
 from logmend.operators import checks, ordered
 from logmend.operators.detector import features, predict, train
 from logmend.operators.lookup import bounded_broadcast
@@ -134,7 +134,7 @@ def check_results_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_quality_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counters and score of the rows loaded on each calendar day."""
     log = _log(spark, tables_dir)
-    cutoff = F.lit(REPORT_AS_OF).cast("timestamp_ntz")
+    cutoff = ntz_literal(REPORT_AS_OF)
     ts = F.col("timestamp")
     agg = log.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
         F.count(F.lit(1)).alias("rows"),

@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmend.functions.timefmt import add_micros, epoch_micros, ntz_literal
 from logmend.operators.checks import checks_from_totals
 from logmend.operators.repair import as_of_literal
 from logmend.schema import LANDING_LINES_SCHEMA, ORDER_EVENTS_SCHEMA
@@ -187,17 +188,18 @@ def stream_hourly_load_counts(spark: SparkSession, feed: DataFrame, out: str, ch
     batch to its own folder; the newest version of a window is its final
     value.
     """
-    # Watermarks need a zoned timestamp; the session zone is UTC, so the cast
-    # keeps every instant and hour boundary.
+    # Watermarks need a zoned timestamp.  The load time's wall clock is read
+    # as a UTC instant (through its epoch microseconds), so hour windows and
+    # their starts do not depend on the session zone.
     counts = (
-        feed.withColumn("_loaded", F.col("loaded_at").cast("timestamp"))
+        feed.withColumn("_loaded", F.timestamp_micros(epoch_micros(F.col("loaded_at"))))
         .withWatermark("_loaded", lateness)
         .groupBy(F.window("_loaded", "1 hour").alias("w"), "channel")
         .agg(F.count(F.lit(1)).alias("rows"),
              F.count("issue_type").alias("labelled"),
              F.count_if(F.col("timestamp").isNull()).alias("missing_timestamps"))
-        .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "channel",
-                "rows", "labelled", "missing_timestamps")
+        .select(add_micros(ntz_literal("1970-01-01 00:00:00"), F.unix_micros("w.start"))
+                .alias("window_start"), "channel", "rows", "labelled", "missing_timestamps")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
