@@ -30,7 +30,8 @@ when reading.
 A day interrupted before its commit mark is simply run again on restart (its
 writes overwrite their own folders), so nothing is lost or counted twice; a
 run with no new load days changes nothing; readers see the committed prefix of
-days.
+days.  :func:`compact` folds the committed days into one snapshot, after
+which reads use the snapshot plus the newer days.
 """
 
 from __future__ import annotations
@@ -119,13 +120,70 @@ def apply_batch(source: DataFrame, root: str, load_date: dt.date, as_of=REPORT_A
         f"{root}/parts/batch={load_date.isoformat()}")
 
 
+def _list_snapshots(spark: SparkSession, root: str) -> list[dt.date]:
+    folder = f"{root}/snapshots"
+    names: list[str] = []
+    if is_local_path(folder):
+        base = local_path(folder)
+        if os.path.isdir(base):
+            names = [n for n in os.listdir(base)
+                     if os.path.exists(os.path.join(base, n, "_SUCCESS"))]
+    else:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            for status in fs.listStatus(path):
+                p = status.getPath()
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+                    names.append(p.getName())
+    return sorted(dt.date.fromisoformat(n.split("=", 1)[1]) for n in names
+                  if n.startswith("upto="))
+
+
+def _read_parts(spark: SparkSession, root: str, days: list[dt.date]) -> DataFrame:
+    """The parts of ``days``: the newest snapshot within them plus later days."""
+    snaps = [d for d in _list_snapshots(spark, root) if d in set(days)]
+    paths = []
+    after = days
+    if snaps:
+        paths.append(f"{root}/snapshots/upto={snaps[-1].isoformat()}")
+        after = [d for d in days if d > snaps[-1]]
+    paths += [f"{root}/parts/batch={d.isoformat()}" for d in after]
+    return spark.read.parquet(*paths).select("kind", *ROW_COLUMNS, "new_ts")
+
+
+def _fold(parts: DataFrame) -> DataFrame:
+    """Parts folded into the fewest rows that still give the same repair."""
+    fixed = _winners(parts.where(F.col("kind") == "fixed").drop("kind")) \
+        .withColumn("kind", F.lit("fixed"))
+    pending = parts.where(F.col("kind") == "pending")
+    latest = parts.where(F.col("kind") == "latest").groupBy("case_id") \
+        .agg(F.max("new_ts").alias("new_ts")).withColumn("kind", F.lit("latest"))
+    cols = ["kind", *ROW_COLUMNS, "new_ts"]
+    return fixed.select(*cols).unionByName(pending.select(*cols)) \
+        .unionByName(latest, allowMissingColumns=True).select(*cols)
+
+
+def compact(spark: SparkSession, root: str) -> dt.date | None:
+    """Fold every committed day into one snapshot, so reads stop growing with the
+    number of days.  Day folders stay where they are; later reads use the
+    snapshot plus the days after it.  Returns the last day folded in."""
+    committed = sorted(_list_committed(spark, root))
+    if not committed:
+        return None
+    last = committed[-1]
+    _fold(_read_parts(spark, root, committed)).write.mode("overwrite").parquet(
+        f"{root}/snapshots/upto={last.isoformat()}")
+    return last
+
+
 def read_kept(spark: SparkSession, root: str, days: list[dt.date] | None = None) -> DataFrame:
     """Rows kept by the repair of every committed day, with repaired times."""
     committed = sorted(_list_committed(spark, root) if days is None else days)
     if not committed:
         raise FileNotFoundError(f"no committed batch below {root}")
-    parts = spark.read.option("basePath", f"{root}/parts").parquet(
-        *[f"{root}/parts/batch={d.isoformat()}" for d in committed]).drop("batch")
+    parts = _read_parts(spark, root, committed)
     latest = parts.where(F.col("kind") == "latest").groupBy("case_id") \
         .agg(F.max("new_ts").alias("_latest"))
     pending = parts.where(F.col("kind") == "pending").drop("new_ts") \

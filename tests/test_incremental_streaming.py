@@ -62,6 +62,19 @@ def test_incremental_resumes_after_a_stop(spark):
     assert sorted(got.collect()) == sorted(repair.clean_event_log(log, AS_OF).collect())
 
 
+def test_incremental_after_compaction(spark):
+    log = _log(spark)
+    root = fresh_dir(spark, "test-incremental")
+    first = log.where(F.col("loaded_at") < F.lit(D(2025, 1, 3)))
+    incremental.run_incremental(spark, first, root, AS_OF, parallel_batches=1)
+    assert incremental.compact(spark, root) == dt.date(2025, 1, 2)
+    got = incremental.run_incremental(spark, log, root, AS_OF, parallel_batches=2)
+    assert sorted(got.collect()) == sorted(repair.clean_event_log(log, AS_OF).collect())
+    incremental.compact(spark, root)
+    again = incremental.read_cleaned(spark, root)
+    assert sorted(again.collect()) == sorted(repair.clean_event_log(log, AS_OF).collect())
+
+
 def _stage(spark, log, folder):
     days = sorted(r[0] for r in log.select(F.to_date("loaded_at")).distinct().collect())
     for i, d in enumerate(days):
