@@ -215,7 +215,7 @@ def run_custom_checks(spark: SparkSession, log: DataFrame, rules: list[tuple[str
         else:
             parts.append(_literal_check(spark, name, None))
     if not parts:
-        return _literal_check(spark, "", None).limit(0)
+        return _literal_check(spark, "", None).where(F.lit(False))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -164,7 +164,7 @@ def read_channel_summary(spark: SparkSession, out: str) -> DataFrame:
         raise FileNotFoundError(f"no batch written below {out}")
     orders = _latest_batch(spark, f"{out}/orders", 1 << 62)
     if orders is None:
-        orders = events.select("channel", F.lit(0).cast("bigint").alias("total_orders")).limit(0)
+        orders = spark.createDataFrame([], "channel string, total_orders bigint")
     joined = events.join(orders, events["channel"].eqNullSafe(orders["channel"]), "left") \
         .select(events["channel"],
                 F.coalesce(orders["total_orders"], F.lit(0)).cast("bigint").alias("total_orders"),
