@@ -11,12 +11,13 @@ case, carries what crosses a chunk border: row-number offsets, the next
 chunk's first row, the last non-NULL value of earlier chunks.  The summary has
 one row per ordinary case and at most ``MAX_CHUNKS + 1`` rows per large one.
 
-The set of large cases is bounded by ``total_rows / max_rows``, so it is
-written once and broadcast; ordinary cases take chunk 0.  When no case is
-large, the per-case windows run as they are and the only extra cost is the
-size aggregate.  Split points only need to respect the order, not to be exact, so
-approximate percentiles are enough.  Rows whose order key is NULL sort last
-and share the last chunk.
+The set of large cases is bounded by ``total_rows / max_rows``, so it is read
+once on the driver and broadcast; their split points are written once and
+broadcast.  Ordinary cases take chunk 0.  When no case is large, the per-case
+windows run as they are and the only extra cost is the size aggregate.  Split
+points only need to respect the order, not to be exact, so approximate
+percentiles are enough.  Rows whose order key is NULL sort last and share the
+last chunk.
 """
 
 from __future__ import annotations
