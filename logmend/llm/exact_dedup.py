@@ -93,9 +93,10 @@ def find_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES,
         width *= 2
         identities = identities.unionByName(level.where(F.col("n") <= width))
 
-    rows = heads.join(identities.select("row", "n", "name"), "row")
-    groups = rows.groupBy("n", "name").agg(
-        F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
+    rows = materialize(heads.join(identities.select("row", "n", "name"), "row"), "identities")
+    # Written, so that the join below reads both sides afresh and can split a hot group.
+    groups = materialize(rows.groupBy("n", "name").agg(
+        F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size")), "groups")
     return rows.join(groups, ["n", "name"]).select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("keep.row") == F.col("row")).alias("kept"), "text_sha256")

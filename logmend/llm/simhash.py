@@ -147,8 +147,10 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     parts = connected_components(near_links(words.select("word"), max_distance))
     words = words.join(parts, words["word"] == parts["node"], "left").select(
         "word", "first_id", F.coalesce("component", "word").alias("component"))
-    named = words.join(words.groupBy("component").agg(F.min("first_id").alias("component_id")),
-                       "component").select("word", "component_id")
+    # Written, so that the join below reads both sides afresh and can split a hot fingerprint.
+    named = materialize(
+        words.join(words.groupBy("component").agg(F.min("first_id").alias("component_id")),
+                   "component").select("word", "component_id"), "components")
     return marked.join(named, "word").select(
         "doc_id", F.lower(F.lpad(F.hex("word"), BITS // 4, "0")).alias("fingerprint"),
         "component_id")
