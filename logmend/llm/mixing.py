@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from logmend.llm.running import running_total
 from logmend.session import materialize
@@ -64,7 +65,7 @@ def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
     return out.astype(np.int64)
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def _permuted(index: pd.Series, size: pd.Series, key: pd.Series) -> pd.Series:
     return pd.Series(permute(index.to_numpy(), size.to_numpy(), key.to_numpy()))
 
