@@ -141,7 +141,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
         .alias("block"))
     low = F.greatest("begin", F.col("block") * block_words)
     high = F.least("end", (F.col("block") + 1) * block_words)
-    pieces = draws.join(ranges, ["number", "block"]).select(
+    # Both sides grow with the input; the planner takes the draws for small without the hint.
+    pieces = draws.hint("merge").join(ranges, ["number", "block"]).select(
         "row", "doc_id", "output_shard", "draw", "pass",
         (low - F.col("begin")).alias("first_word"), (high - low).alias("words"))
     return placed.select("row", "doc_id", "size", "source_size", "target"), pieces
