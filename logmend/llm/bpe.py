@@ -22,11 +22,11 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 # How byte-level BPE splits text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 CACHED_PAIRS = 1_000_000
 BATCH_CHARS = 1 << 20
 TOKEN_BITS = 32
@@ -67,7 +67,7 @@ class ByteBpe:
         names = sorted(self.added, key=len, reverse=True)
         self.added_pattern = regex.compile(f"({'|'.join(map(regex.escape, names))})") if names else None
         self.words = regex.compile(WORD_PATTERN)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # word -> its token ids as 32-bit integers
         self.pairs: dict[int, bool] = {}
 
     def merge(self, word: bytes) -> list[int]:
@@ -146,7 +146,7 @@ class ByteBpe:
         good = np.logical_and.reduceat(right[places], ends - lengths)
         for i in np.flatnonzero(~good):
             proposed[i] = self.merge(spelled[i])
-        self.known.update(zip(words, proposed))
+        self.known.update((w, np.array(p, np.int32).tobytes()) for w, p in zip(words, proposed))
 
     def _pieces(self, text: str) -> list[str]:
         return self.words.findall(text)
@@ -166,8 +166,8 @@ class ByteBpe:
         if new := new.difference(self.known):
             self.learn(list(new))
         look = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(
-            chain.from_iterable(map(look, p)) if isinstance(p, list) else (self.added[p],)
+        return [np.frombuffer(b"".join(
+            b"".join(map(look, p)) if isinstance(p, list) else np.int32(self.added[p]).tobytes()
             for p in parts), np.int32) for parts in split]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -203,7 +203,8 @@ def encode(text: Column, source: str) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = _model(source)
         for texts in batches:
-            yield pd.Series([x for run in _runs(texts) for x in model.encode(run)], dtype=object)
+            for run in _runs(texts):
+                yield pd.Series(model.encode(run), dtype=object)
 
     return ids(text)
 
@@ -220,6 +221,22 @@ def decode(ids: Column, source: str) -> Column:
     return text(ids)
 
 
+def round_trip(text: Column, source: str) -> Column:
+    """Struct of ``ids`` and the text ``decoded`` from them, in one pass over the texts."""
+
+    @F.pandas_udf(StructType([StructField("ids", ArrayType(IntegerType())),
+                              StructField("decoded", StringType())]))
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = _model(source)
+        for texts in batches:
+            for run in _runs(texts):
+                ids = model.encode(run)
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                    "decoded": [model.decode(x) for x in ids]})
+
+    return both(text)
+
+
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``docs`` with ``token_ids`` and ``decoded``, the text read back from them.
 
@@ -228,8 +245,8 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     with open(tokenizer, encoding="utf-8") as file:
         source = file.read()
-    return docs.withColumn("token_ids", encode(F.col("text"), source)).withColumn(
-        "decoded", decode(F.col("token_ids"), source))
+    return docs.withColumn("_tokens", round_trip(F.col("text"), source)).withColumns(
+        {"token_ids": F.col("_tokens.ids"), "decoded": F.col("_tokens.decoded")}).drop("_tokens")
 
 
 def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
