@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Accepted timestamp text: date, a space, time to the second, and an optional
 # fraction of one to six digits.
-TS_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TS_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 _EPOCH = dt.datetime(1970, 1, 1)
 

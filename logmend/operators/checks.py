@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import PySparkException
 
 from logmend.operators.repair import as_of_literal
 from logmend.schema import (
@@ -174,20 +174,36 @@ def query_event_log(spark: SparkSession, log: DataFrame, sql: str, args=None,
     return spark.sql(sql, args=args)
 
 
-def _literal_check(spark: SparkSession, name: str, result: str | None) -> DataFrame:
+def _literal_check(spark: SparkSession, name: str, result: str | None,
+                   issue_count: int | None = None) -> DataFrame:
     return spark.range(1).select(
         F.lit(name).alias("check_name"),
-        F.lit(None).cast("bigint").alias("issue_count"),
+        F.lit(issue_count).cast("bigint").alias("issue_count"),
         F.lit(result).cast("string").alias("result"),
     )
 
 
+def _run_check(spark: SparkSession, name: str, sql_text: str) -> DataFrame:
+    """Run one user's statement now, so that its failure stays its own."""
+    stmt = spark.sql(sql_text)
+    if "result" not in stmt.columns:
+        return _literal_check(spark, name, None)
+    # One row per check: a statement's row that does not say PASS wins, so a multi-row
+    # check fails if any of its rows does; rows without a result come last.
+    count = F.col("issue_count") if "issue_count" in stmt.columns else F.lit(None)
+    result = F.col("result").cast("string")
+    order = F.coalesce((result == "PASS").cast("int"), F.lit(2))
+    row = stmt.agg(F.min_by(F.struct(count.cast("bigint").alias("n"), result.alias("r")),
+                            order).alias("row")).first()["row"]
+    return _literal_check(spark, name, row and row["r"], row and row["n"])
+
+
 def run_custom_checks(spark: SparkSession, log: DataFrame, rules: list[tuple[str, str]],
                       view_name: str = "event_log") -> DataFrame:
     """Run users' own SQL checks against ``log`` exposed as ``view_name``.
 
-    Each rule is ``(check_name, sql_text)``.  A statement that cannot be
-    analysed yields ``result = 'ERROR'`` and its error is logged; the other
+    Each rule is ``(check_name, sql_text)`` and runs by itself.  A statement that
+    cannot be analysed, or fails while running, yields ``result = 'ERROR'`` and its error is logged; the other
     checks still run.  A statement whose result has ``issue_count`` and
     ``result`` columns contributes its row; one without a ``result`` column
     yields NULLs and does not vote.
@@ -196,24 +212,10 @@ def run_custom_checks(spark: SparkSession, log: DataFrame, rules: list[tuple[str
     parts: list[DataFrame] = []
     for name, sql_text in rules:
         try:
-            stmt = spark.sql(sql_text)
-            cols = set(stmt.columns)
-        except (AnalysisException, ParseException) as err:
+            parts.append(_run_check(spark, name, sql_text))
+        except PySparkException as err:
             logger.warning("check %r cannot run: %s", name, err)
             parts.append(_literal_check(spark, name, "ERROR"))
-            continue
-        if "result" in cols:
-            # One row per check: a statement's row that does not say PASS wins,
-            # so a multi-row check fails if any of its rows does.
-            count = F.col("issue_count").cast("bigint") if "issue_count" in cols else \
-                F.lit(None).cast("bigint")
-            passed = F.col("result") == F.lit("PASS")
-            parts.append(stmt.agg(
-                F.min_by(count, passed).alias("issue_count"),
-                F.min_by(F.col("result").cast("string"), passed).alias("result"),
-            ).select(F.lit(name).alias("check_name"), "issue_count", "result"))
-        else:
-            parts.append(_literal_check(spark, name, None))
     if not parts:
         return _literal_check(spark, "", None).where(F.lit(False))
     out = parts[0]

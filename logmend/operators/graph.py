@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from logmend.session import materialize
 
 
-def reachability(edges: DataFrame, src: str = "source", dst: str = "target",
-                 max_rounds: int = 64) -> DataFrame:
+def reachability(edges: DataFrame, src: str = "source", dst: str = "target") -> DataFrame:
     """All ordered pairs ``(source, target)`` joined by a path, with the fewest hops.
 
     Path doubling in the (min, +) sense: each round joins the known pairs with
@@ -26,7 +25,7 @@ def reachability(edges: DataFrame, src: str = "source", dst: str = "target",
         .distinct().withColumn("hops", F.lit(1)),
         "reach")
     state = reach.agg(F.count(F.lit(1)), F.sum("hops")).first()
-    for _ in range(max_rounds):
+    while True:
         a, b = reach.alias("a"), reach.alias("b")
         longer = a.join(b, F.col("a.target") == F.col("b.source")).select(
             F.col("a.source").alias("source"), F.col("b.target").alias("target"),

@@ -254,8 +254,7 @@ def cleaned_with_times(log: DataFrame, as_of=None, default: str = UNKNOWN_RESOUR
     )
 
 
-def clean_until_stable(log: DataFrame, as_of=None, default: str = UNKNOWN_RESOURCE,
-                       max_rounds: int = 20) -> DataFrame:
+def clean_until_stable(log: DataFrame, as_of=None, default: str = UNKNOWN_RESOURCE) -> DataFrame:
     """Repeat :func:`clean_event_log` on its own output until a round changes nothing.
 
     One pass is not idempotent: truncating times to the second can make two
@@ -270,7 +269,7 @@ def clean_until_stable(log: DataFrame, as_of=None, default: str = UNKNOWN_RESOUR
     current = materialize(clean_event_log(log, as_of, default), "stable")
     size = current.count()
     rounds = 1
-    while rounds < max_rounds:
+    while True:  # every round but the last removes rows
         again = materialize(clean_event_log(
             current.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz")),
             as_of, default,

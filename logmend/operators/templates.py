@@ -30,10 +30,9 @@ MICROS_PER_MINUTE = 60_000_000
 
 
 def _broadcast_template(template: DataFrame) -> DataFrame:
+    """The template, broadcast within the bound and joined by a shuffle beyond it."""
     small = bounded_broadcast(template, MAX_TEMPLATE_ROWS)
-    if small is None:
-        raise ValueError(f"process template has more than {MAX_TEMPLATE_ROWS} rows")
-    return small
+    return template if small is None else small
 
 
 def gap_micros(min_gap: Column, max_gap: Column, position: Column, delay: Column) -> Column:

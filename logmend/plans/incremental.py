@@ -4,7 +4,7 @@ The store is log-structured.  Each load day ``D`` writes, below the job's
 folder:
 
 * ``audit/load_date=D``: the day's labelled rows, as landed;
-* ``parts/batch=D``: the day's partial repair, in one write:
+* ``parts/batch=D_N``, where N is the day's row count: its partial repair, in one write:
   - ``fixed`` rows: rows whose repaired time is already known (a valid time
     of their own, or no case), reduced to one winner per
     ``(case_id, activity, time)`` within the day;
@@ -29,9 +29,10 @@ when reading.
 
 A day interrupted before its commit mark is simply run again on restart (its
 writes overwrite their own folders), so nothing is lost or counted twice; a
-run with no new load days changes nothing; readers see the committed prefix of
-days.  :func:`compact` folds the committed days into one snapshot, after
-which reads use the snapshot plus the newer days.
+run with no new rows changes nothing.  A day that has more rows than when it was
+committed is run again into a new folder.  :func:`compact` folds the committed
+days into one snapshot, after which reads use the snapshot plus the days that are
+new or have grown since.
 """
 
 from __future__ import annotations
@@ -56,25 +57,36 @@ ROW_COLUMNS = ["event_id", "case_id", "activity", "timestamp", "resource", "chan
 KEY = ["case_id", "activity", "new_ts"]
 
 
-def _list_committed(spark: SparkSession, root: str) -> set[dt.date]:
-    """Load days whose parts folder carries its commit mark."""
-    parts = f"{root}/parts"
-    names: list[str] = []
-    if is_local_path(parts):
-        base = local_path(parts)
-        if os.path.isdir(base):
-            names = [n for n in os.listdir(base)
-                     if os.path.exists(os.path.join(base, n, "_SUCCESS"))]
-    else:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(parts)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(path):
-            for status in fs.listStatus(path):
-                p = status.getPath()
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-                    names.append(p.getName())
-    return {dt.date.fromisoformat(n.split("=", 1)[1]) for n in names if n.startswith("batch=")}
+def _finished(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders below ``folder`` that carry their commit mark."""
+    if is_local_path(folder):
+        base = local_path(folder)
+        return [n for n in (os.listdir(base) if os.path.isdir(base) else [])
+                if os.path.exists(os.path.join(base, n, "_SUCCESS"))]
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(path)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+
+
+def _day_folder(root: str, day: dt.date, rows: int) -> str:
+    return f"{root}/parts/batch={day.isoformat()}_{rows}"
+
+
+def committed_days(spark: SparkSession, root: str) -> dict[dt.date, int]:
+    """Committed load days with the number of rows each had when it was processed.
+
+    Rows only ever land, so of several runs of a day the one with most rows is newest.
+    """
+    days: dict[dt.date, int] = {}
+    for name in _finished(spark, f"{root}/parts"):
+        day, _, rows = name.removeprefix("batch=").partition("_")
+        day = dt.date.fromisoformat(day)
+        days[day] = max(int(rows), days.get(day, 0))
+    return days
 
 
 def _order() -> F.Column:
@@ -109,48 +121,31 @@ def day_parts(batch: DataFrame, as_of=REPORT_AS_OF) -> DataFrame:
         .unionByName(latest, allowMissingColumns=True).select(*cols)
 
 
-def apply_batch(source: DataFrame, root: str, load_date: dt.date, as_of=REPORT_AS_OF) -> None:
-    """Land one load day: its audit rows, then its parts (the commit mark)."""
+def apply_batch(source: DataFrame, root: str, load_date: dt.date, rows: int,
+                as_of=REPORT_AS_OF) -> None:
+    """Land one load day of ``rows`` rows: its audit rows, then its parts (the commit mark)."""
     start = ntz_literal(load_date)
     end = ntz_literal(load_date + dt.timedelta(days=1))
     batch = source.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
     repair.flagged_records(batch).write.mode("overwrite").parquet(
         f"{root}/audit/load_date={load_date.isoformat()}")
-    day_parts(batch, as_of).write.mode("overwrite").parquet(
-        f"{root}/parts/batch={load_date.isoformat()}")
+    day_parts(batch, as_of).write.mode("overwrite").parquet(_day_folder(root, load_date, rows))
 
 
-def _list_snapshots(spark: SparkSession, root: str) -> list[dt.date]:
-    folder = f"{root}/snapshots"
-    names: list[str] = []
-    if is_local_path(folder):
-        base = local_path(folder)
-        if os.path.isdir(base):
-            names = [n for n in os.listdir(base)
-                     if os.path.exists(os.path.join(base, n, "_SUCCESS"))]
-    else:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(path):
-            for status in fs.listStatus(path):
-                p = status.getPath()
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-                    names.append(p.getName())
-    return sorted(dt.date.fromisoformat(n.split("=", 1)[1]) for n in names
-                  if n.startswith("upto="))
-
-
-def _read_parts(spark: SparkSession, root: str, days: list[dt.date]) -> DataFrame:
-    """The parts of ``days``: the newest snapshot within them plus later days."""
-    snaps = [d for d in _list_snapshots(spark, root) if d in set(days)]
-    paths = []
-    after = days
-    if snaps:
-        paths.append(f"{root}/snapshots/upto={snaps[-1].isoformat()}")
-        after = [d for d in days if d > snaps[-1]]
-    paths += [f"{root}/parts/batch={d.isoformat()}" for d in after]
-    return spark.read.parquet(*paths).select("kind", *ROW_COLUMNS, "new_ts")
+def _read_parts(spark: SparkSession, root: str, days: dict[dt.date, int]) -> DataFrame:
+    """The parts of ``days``: the newest snapshot, and every day it does not hold as it is now.
+
+    A snapshot lists its days and their row counts in rows of kind ``day``.  A day that
+    grew since is read again; reading rows twice is harmless, one winner per key stays.
+    """
+    paths, held = [], {}
+    snapshots = sorted(_finished(spark, f"{root}/snapshots"))
+    if snapshots:
+        paths.append(f"{root}/snapshots/{snapshots[-1]}")
+        listed = spark.read.parquet(paths[0]).where("kind = 'day'")
+        held = {r.new_ts.date(): r.event_id for r in listed.select("new_ts", "event_id").collect()}
+    paths += [_day_folder(root, d, n) for d, n in sorted(days.items()) if held.get(d) != n]
+    return spark.read.parquet(*paths).where("kind != 'day'").select("kind", *ROW_COLUMNS, "new_ts")
 
 
 def _fold(parts: DataFrame) -> DataFrame:
@@ -168,19 +163,23 @@ def _fold(parts: DataFrame) -> DataFrame:
 def compact(spark: SparkSession, root: str) -> dt.date | None:
     """Fold every committed day into one snapshot, so reads stop growing with the
     number of days.  Day folders stay where they are; later reads use the
-    snapshot plus the days after it.  Returns the last day folded in."""
-    committed = sorted(_list_committed(spark, root))
+    snapshot plus the days that are new or have grown since.  Returns the last day
+    folded in."""
+    committed = committed_days(spark, root)
     if not committed:
         return None
-    last = committed[-1]
-    _fold(_read_parts(spark, root, committed)).write.mode("overwrite").parquet(
-        f"{root}/snapshots/upto={last.isoformat()}")
-    return last
+    days = spark.createDataFrame(
+        [("day", n, dt.datetime.combine(d, dt.time())) for d, n in committed.items()],
+        "kind string, event_id long, new_ts timestamp_ntz")
+    number = len(_finished(spark, f"{root}/snapshots"))
+    _fold(_read_parts(spark, root, committed)).unionByName(days, allowMissingColumns=True) \
+        .write.mode("overwrite").parquet(f"{root}/snapshots/number={number:08d}")
+    return max(committed)
 
 
-def read_kept(spark: SparkSession, root: str, days: list[dt.date] | None = None) -> DataFrame:
+def read_kept(spark: SparkSession, root: str) -> DataFrame:
     """Rows kept by the repair of every committed day, with repaired times."""
-    committed = sorted(_list_committed(spark, root) if days is None else days)
+    committed = committed_days(spark, root)
     if not committed:
         raise FileNotFoundError(f"no committed batch below {root}")
     parts = _read_parts(spark, root, committed)
@@ -195,49 +194,34 @@ def read_kept(spark: SparkSession, root: str, days: list[dt.date] | None = None)
     return kept.drop("timestamp").withColumnRenamed("new_ts", "timestamp").select(*ROW_COLUMNS)
 
 
-def read_cleaned(spark: SparkSession, root: str, default: str = "Unknown",
-                 days: list[dt.date] | None = None) -> DataFrame:
+def read_cleaned(spark: SparkSession, root: str, default: str = "Unknown") -> DataFrame:
     """The cleaned table: current kept rows with resources imputed from current modes."""
-    kept = read_kept(spark, root, days)
+    kept = read_kept(spark, root)
     modes = repair.activity_resource_mode(kept.select("activity", "resource"), default)
     imputed = repair.impute_resources(kept, modes=modes, default=default)
     return repair.finalize_event_log(imputed).select(*ROW_COLUMNS)
 
 
-def committed_prefix(spark: SparkSession, root: str, days: list[dt.date]) -> list[dt.date]:
-    """The scheduled days up to the first one not yet committed."""
-    done = _list_committed(spark, root)
-    prefix = []
-    for d in days:
-        if d not in done:
-            break
-        prefix.append(d)
-    return prefix
-
-
 def run_incremental(spark: SparkSession, source: DataFrame, root: str,
                     as_of=REPORT_AS_OF, parallel_batches: int = 8) -> DataFrame:
-    """Run every load day of ``source`` not yet committed under ``root``, oldest
-    first, and return the cleaned table.
+    """Run every load day of ``source`` that is new or has grown since it was committed
+    under ``root``, oldest first, and return the cleaned table.
 
     A day's parts depend only on its own rows, so up to ``parallel_batches``
-    consecutive days are written at once (as concurrent Spark jobs); readers
-    only see the committed prefix of days.
+    consecutive days are written at once (as concurrent Spark jobs).  A crash in
+    between leaves a gap, which the next run fills.
     """
-    # The distinct load days: one short row per day, the batch schedule.
-    days = sorted(r[0] for r in source.select(F.to_date("loaded_at")).distinct().collect())
-    done = _list_committed(spark, root)
-    todo = [d for d in days if d not in done]
+    # The load days with their row counts: one short row per day, the batch schedule.
+    days = {r[0]: r[1] for r in source.groupBy(F.to_date("loaded_at")).count().collect()}
+    done = committed_days(spark, root)
+    todo = sorted(d for d, n in days.items() if n > done.get(d, 0))
     workers = max(1, parallel_batches)
-    for i in range(0, len(todo), workers):
-        window = todo[i:i + workers]
-        if workers == 1:
-            apply_batch(source, root, window[0], as_of)
-        else:
-            with ThreadPoolExecutor(max_workers=workers) as pool:
-                list(pool.map(lambda d: apply_batch(source, root, d, as_of), window))
-        logger.info("committed load dates %s to %s", window[0], window[-1])
-    return read_cleaned(spark, root, days=committed_prefix(spark, root, days))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for i in range(0, len(todo), workers):
+            window = todo[i:i + workers]
+            list(pool.map(lambda d: apply_batch(source, root, d, days[d], as_of), window))
+            logger.info("committed load dates %s to %s", window[0], window[-1])
+    return read_cleaned(spark, root)
 
 
 def incremental_clean_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -385,10 +385,9 @@ SELECT case_id, activity, "timestamp", resource, channel, region FROM cleaned
 """
 
 
-def clean_until_stable(spark: SparkSession, tables_dir: str, max_rounds: int = 20) -> DataFrame:
+def clean_until_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeat the repair on its own output until a round changes nothing."""
-    return repair.clean_until_stable(order_events(spark, tables_dir), REPORT_AS_OF,
-                                     max_rounds=max_rounds)
+    return repair.clean_until_stable(order_events(spark, tables_dir), REPORT_AS_OF)
 
 
 def format_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmend.functions.timefmt import epoch_micros, ntz_literal
@@ -180,7 +180,7 @@ def sequence_conformance(log: DataFrame, template: DataFrame,
     Rows with one ``event_id`` count once.  The observed sequence is the
     case's activities by time (NULLs last), then ``event_id``.  Instead of
     gathering each case's sequence, every event is numbered within its case
-    (balanced for huge cases) and compared with the template step of that
+    (balanced for huge cases) and compared with the template steps of that
     number; a case conforms when it has as many events as the template and
     every one matches.
     """
@@ -190,24 +190,26 @@ def sequence_conformance(log: DataFrame, template: DataFrame,
         events, "case_id", [F.col("timestamp").asc_nulls_last(), F.col("event_id").asc()],
         epoch_micros(F.col("timestamp")), out="_seq",
     )
+    # Steps are numbered by their order, so gaps in ``step_no`` do not matter.
     steps = template.select(
-        F.col("channel").alias("_t_channel"), F.col("step_no").cast("bigint").alias("_t_step"),
-        F.col("activity").alias("_expected"),
-    )
+        F.col("channel").alias("_t_channel"), F.col("activity").alias("_expected"),
+        F.row_number().over(Window.partitionBy("channel").orderBy("step_no"))
+        .cast("bigint").alias("_t_step"))
     lengths = template.groupBy("channel").agg(F.count(F.lit(1)).alias("_template_len"))
     steps_b = bounded_broadcast(steps, max_template_rows)
     lengths_b = bounded_broadcast(lengths, max_template_rows)
-    case_channel = events.groupBy("case_id").agg(F.min("channel").alias("channel"))
-    with_channel = numbered.drop("channel").join(case_channel, "case_id")
-    matched = with_channel.join(
+    # Matches are counted against every channel's template, so the events need not learn
+    # their case's channel: only one row per case and channel meets the case table.
+    matches = numbered.join(
         steps_b if steps_b is not None else steps,
-        (F.col("channel") == F.col("_t_channel")) & (F.col("_seq") == F.col("_t_step")),
-        "left",
-    )
-    per_case = matched.groupBy("case_id", "channel").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_if(F.col("activity") == F.col("_expected")).alias("_matches"),
-    )
+        (F.col("_seq") == F.col("_t_step")) & (F.col("activity") == F.col("_expected")),
+    ).groupBy(F.col("case_id").alias("_m_case"), "_t_channel").agg(
+        F.count(F.lit(1)).alias("_matches"))
+    cases = events.groupBy("case_id").agg(
+        F.min("channel").alias("channel"), F.count(F.lit(1)).alias("n_events"))
+    per_case = cases.join(
+        matches, (F.col("case_id") == F.col("_m_case")) & (F.col("channel") == F.col("_t_channel")),
+        "left").withColumn("_matches", F.coalesce("_matches", F.lit(0)))
     out = per_case.join(lengths_b if lengths_b is not None else lengths, "channel", "left")
     conforms = (F.coalesce(F.col("_template_len"), F.lit(0)) == F.col("n_events")) & (
         F.col("_matches") == F.col("n_events"))

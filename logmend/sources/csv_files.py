@@ -24,9 +24,12 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "multiLine": "false",
+    "multiLine": "true",
 }
 
+# A quoted value may hold line breaks, so a file is read as a whole: keep files small.
+ROWS_PER_FILE = 1_000_000
+
 
 def write_event_log_csv(log: DataFrame, path: str, columns=EXPORT_COLUMNS,
                         sort: bool = True) -> None:
@@ -39,7 +42,8 @@ def write_event_log_csv(log: DataFrame, path: str, columns=EXPORT_COLUMNS,
     out = log.select(*columns)
     if sort:
         out = out.orderBy(F.col("case_id").asc_nulls_last(), F.col("timestamp").asc_nulls_last())
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**_CSV_OPTIONS) \
+        .option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_event_log_csv(spark: SparkSession, path: str, labelled: bool = False,
