@@ -41,9 +41,9 @@ def name_values(rows: DataFrame, values: list[str],
         order = Window.partitionBy("digest").orderBy(*values)
         ranks = (distinct.join(shared, "digest", "left_semi")
                  .withColumn("rank", F.row_number().over(order)))
-        same = [rows[c].eqNullSafe(ranks[c]) for c in values]
-        rows = rows.join(ranks, [rows["digest"] == ranks["digest"], *same], "left").select(
-            *[rows[c] for c in rows.columns], "rank")
+        ranks = ranks.select("rank", *[F.col(c).alias(f"_{c}") for c in ("digest", *values)])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("digest", *values)]
+        rows = rows.join(ranks, same, "left").select(*rows.columns, "rank")
         rank = F.coalesce("rank", F.lit(0))
     name = F.struct("digest", rank.alias("rank"))
     return rows.withColumn("name", name).drop("digest", "rank", *values)

@@ -99,7 +99,9 @@ def local_links(words: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
         first, left = left[0], left[1:]
         edge = np.array([first])
         while len(edge) and len(left):
-            far = np.bitwise_count(words[left][:, None] ^ words[edge][None, :])
+            # Unsigned, because bits are counted in the absolute value.
+            apart = (words[left][:, None] ^ words[edge][None, :]).view(np.uint64)
+            far = np.bitwise_count(apart)
             near = (far <= max_distance).any(axis=1)
             edge, left = left[near], left[~near]
             links += [(int(words[i]), int(words[first])) for i in edge]
