@@ -86,10 +86,3 @@ def predict(featured: DataFrame, model: DataFrame) -> DataFrame:
     # One row per signature of the boolean features: at most 2^len(FEATURES).
     local = collect_bounded(model.drop("support"), 2 ** len(FEATURES))
     return featured.join(F.broadcast(local), FEATURES, "left")
-
-
-def detect_issues(train_log: DataFrame, log: DataFrame, as_of=None) -> DataFrame:
-    """Train on the labelled ``train_log`` and flag the rows of ``log``."""
-    model = train(features(train_log, as_of))
-    unlabelled = log.drop("issue_type") if "issue_type" in log.columns else log
-    return predict(features(unlabelled, as_of), model)

@@ -170,12 +170,6 @@ def sample_cases(log: DataFrame, frac: float, seed: int, case_col: str = "case_i
     return log.where(pick_cases(log, frac, seed, case_col))
 
 
-def sample_cases_bernoulli(log: DataFrame, frac: float, seed: int,
-                           case_col: str = "case_id") -> DataFrame:
-    """Every event of the cases with ``draw(seed, case_id) < frac`` (size approximate)."""
-    return log.where(F.col(case_col).isNotNull() & (draw(seed, case_col) < F.lit(frac)))
-
-
 def filter_cases(log: DataFrame, cases: DataFrame, case_col: str = "case_id") -> DataFrame:
     """Events whose case appears in ``cases`` (semi join; each event at most once)."""
     keys = cases.select(case_col).where(F.col(case_col).isNotNull())

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from logmend.functions.categories import weighted_category
 from logmend.functions.ids import format_case_id
-from logmend.operators import templates
+from logmend.operators import metrics, templates
+from logmend.plans.common import write_output
 from logmend.plans.sampling import _draw_sql
 from logmend.schema import CHANNEL_WEIGHTS
+from logmend.session import fresh_dir
 from logmend.sources.tables import order_cases, process_steps, read_table
 
 
@@ -78,9 +80,17 @@ FROM s GROUP BY channel
 
 
 def build_planned_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Planned event log of the order cases, with repeatable gaps and delays."""
-    return templates.build_planned_log(order_cases(spark, tables_dir),
-                                       process_steps(spark, tables_dir))
+    """Planned event log of the order cases, with repeatable gaps and delays.
+
+    Writes the log as ``log``, its events and distinct cases as ``totals`` and its events
+    per channel as ``channels``; returns the log as written.
+    """
+    out = fresh_dir(spark, "build_planned_log")
+    log = write_output(templates.build_planned_log(order_cases(spark, tables_dir),
+                                                   process_steps(spark, tables_dir)), out, "log")
+    write_output(metrics.log_totals(log), out, "totals")
+    write_output(metrics.channel_event_counts(log), out, "channels")
+    return log
 
 
 BUILD_PLANNED_LOG_SQL = f"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logmend.functions.timefmt import epoch_micros, format_ts_seconds
 from logmend.operators import ordered, repair
 from logmend.operators.checks import quality_verdict, run_quality_checks
-from logmend.plans.common import REPORT_AS_OF, REPORT_AS_OF_SQL
+from logmend.plans.common import REPORT_AS_OF, REPORT_AS_OF_SQL, write_output
 from logmend.session import fresh_dir, materialize, path_exists
 from logmend.sources.csv_files import read_event_log_csv, write_event_log_csv
 from logmend.sources.tables import order_events
@@ -208,8 +208,9 @@ FROM order_events
 
 
 def audit_flagged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every labelled row of ``order_events`` as read."""
-    return repair.flagged_records(order_events(spark, tables_dir))
+    """Every labelled row of ``order_events`` as read, written as the audit table."""
+    return write_output(repair.flagged_records(order_events(spark, tables_dir)),
+                        fresh_dir(spark, "audit_flagged_records"), "audit")
 
 
 AUDIT_FLAGGED_RECORDS_SQL = "SELECT * FROM order_events WHERE issue_type IS NOT NULL"

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logmend.operators import faults, sampling
+from logmend.operators import faults, metrics, sampling
+from logmend.plans.common import write_output
+from logmend.session import fresh_dir
 from logmend.sources.tables import order_cases, order_events
 
 _SAMPLE_COLUMNS = ["event_id", "case_id", "activity", "timestamp", "resource", "issue_type"]
@@ -132,3 +134,15 @@ FILTER_CASES_SQL = """
 SELECT event_id, case_id, activity, "timestamp", resource, channel FROM order_events
 WHERE case_id IN (SELECT case_id FROM order_cases WHERE case_id IS NOT NULL)
 """
+
+
+def write_dirty_log(clean: DataFrame, **options) -> DataFrame:
+    """Inject labelled faults into a clean log and return the dirty log as written.
+
+    Writes it as ``log`` and its rows per fault label as ``labels``; ``options`` go to
+    the injection.
+    """
+    out = fresh_dir(clean.sparkSession, "inject_issues")
+    dirty = write_output(faults.inject_issues(clean, **options), out, "log")
+    write_output(metrics.issue_type_counts(dirty), out, "labels")
+    return dirty

@@ -86,9 +86,6 @@ EXPORT_COLUMNS = ["case_id", "activity", "timestamp", "resource", "channel", "re
 # The seven columns of an exported dirty log, in file order.
 LABELLED_EXPORT_COLUMNS = EXPORT_COLUMNS + ["issue_type"]
 
-# Columns of a cleaned log: the export layout plus the event identity.
-CLEANED_COLUMNS = ["event_id"] + EXPORT_COLUMNS
-
 # Fault labels, one per kind of injected corruption.
 MISSING_TIMESTAMP = "MISSING_TIMESTAMP"
 DUPLICATE_EVENT = "DUPLICATE_EVENT"
@@ -111,6 +108,3 @@ REGIONS = ["North", "South", "East", "West", "Online"]
 
 # Sales channels and their default shares of orders.
 CHANNEL_WEIGHTS = [("Online", 0.60), ("ClickCollect", 0.25), ("Marketplace", 0.15)]
-
-# Text layout of timestamps in exported files and the cleaned log.
-TS_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
