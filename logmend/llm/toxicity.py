@@ -1,18 +1,20 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are made from labelled text: one trained on ordinary text, and
-the same one continued with windows that recur in toxic text.  A text is read in windows
-of a few words, and each window is compressed with both.  Where the toxic dictionary saves
-bytes, the window resembles toxic text.  How many windows save how many bytes is turned
-into a probability by weights calibrated on the labelled sample.
+the same one continued with words that toxic text holds more often than chance explains.
+Each word of a text is compressed with both.  Where the toxic dictionary saves bytes, and
+leaves few to write, the word resembles toxic text.  How many words do so is turned into a
+probability by weights calibrated on the labelled sample.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import lru_cache
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -23,14 +25,18 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 SAMPLE_DOCUMENTS = 8000
 HELD_OUT_FOLDS = 5
-WINDOW_WORDS = 4
 TRAINING_WORDS = 16
 TRAINING_WINDOWS = 100_000
 DICTIONARY_BYTES = 16_384
 LEVEL = 12
-SAVINGS = (3, 4, 5, 6, 8)  # bytes saved by the toxic dictionary, counted at each threshold
-LEAST_SUPPORT = 0.02  # share of toxic documents a toxic word must be in
-LEAST_LIFT = 10  # times as frequent in toxic as in ordinary documents
+# Words counted: least bytes the toxic dictionary saves, most bytes it writes beyond a word it holds.
+SAVINGS = ((1, 0), (2, 0), (3, 0), (2, 2), (3, 9))
+LEAST_EVIDENCE = 8  # log likelihood ratio of a toxic word; grows with its documents in any language
+CALIBRATION_PARTS = 3
+# Zstandard stores tiny inputs as they are and looks for no match in the last 8 bytes.  So a
+# word stands between a start that both dictionaries hold and an end; neither occurs in words.
+START, END = b"!#%&@~^{}|<>=*+$", b"^~|@&%#!?"
+CACHED_WORDS, CACHED_BYTES = 1 << 17, 64
 PUNCTUATION = re.compile(rb"[!-/:-@\[-`{-~]+")
 
 
@@ -40,6 +46,7 @@ class ToxicityModel:
 
     ordinary: bytes
     toxic: bytes
+    held: int = 0  # compressed size of a word that the toxic dictionary holds
     weights: tuple[float, ...] = ()
 
 
@@ -68,38 +75,64 @@ def train_dictionaries(rows: list[tuple[str, int]]) -> ToxicityModel:
         base = zstandard.train_dictionary(DICTIONARY_BYTES, ordinary).as_bytes()
     except zstandard.ZstdError:  # too little text to train on: take it as it is
         base = b"".join(ordinary)[-DICTIONARY_BYTES:]
-    support = max(3, LEAST_SUPPORT * documents[1])
-    rate = LEAST_LIFT * documents[1] / max(1, documents[0])
+    share = documents[1] / max(1, sum(documents))
     telling = sorted((n, w) for w, n in seen[1].items()
-                     if n >= support and n >= rate * (seen[0][w] + 1))
+                     if _evidence(n, seen[0][w], share) >= LEAST_EVIDENCE)
     toxic = b" " + b" ".join(w for _, w in telling) + b" "
-    return ToxicityModel(b" " * len(toxic) + base, toxic + base)
+    model = ToxicityModel(b" " * len(toxic) + base + START, toxic + base + START)
+    size = _compressor(model.toxic)
+    return replace(model, held=int(np.median([size(w) for _, w in telling] or [0])))
 
 
-def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+def _evidence(toxic: int, ordinary: int, share: float) -> float:
+    """How much better a word's own share of toxic documents explains its counts than ``share``."""
+    own = toxic / (toxic + ordinary)
+    if own <= share:
+        return 0.0
+    return toxic * log(own / share) + (ordinary and ordinary * log((1 - own) / (1 - share)))
+
+
+def _compressor(dictionary: bytes) -> Callable[[bytes], int]:
+    """Function from a word to its compressed size."""
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(level=LEVEL)
-    return zstandard.ZstdCompressor(level=LEVEL, dict_data=content, write_content_size=False)
+    compress = zstandard.ZstdCompressor(level=LEVEL, dict_data=content,
+                                        write_content_size=False).compress
+    return lambda word: len(compress(START + word + b" " + END))
 
 
-def features(text: Column, model: ToxicityModel) -> Column:
-    """Counts and shares of windows that the toxic dictionary compresses better."""
+def measure(model: ToxicityModel) -> Callable[[str | None], np.ndarray]:
+    """Function from a text to counts and shares of words the toxic dictionary compresses better."""
+    ordinary, toxic = _compressor(model.ordinary), _compressor(model.toxic)
 
-    @F.pandas_udf(ArrayType(DoubleType()))
-    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        plain, toxic = _compressor(model.ordinary).compress, _compressor(model.toxic).compress
+    def sizes(word: bytes) -> tuple[int, int]:
+        size = toxic(word)
+        return ordinary(word) - size, size - model.held
 
-        def one(text: str | None) -> np.ndarray:
-            windows = split_windows(split_words(text), WINDOW_WORDS)
-            saved = np.array([len(plain(w)) - len(toxic(w)) for w in windows] or [0])
-            return np.array([1.0, *(np.log1p((saved >= s).sum()) for s in SAVINGS),
-                             10 * (saved >= 4).mean(), 10 * (saved >= 5).mean(),
-                             saved.max() / 5, np.log1p(len(saved))])
+    cached = lru_cache(CACHED_WORDS)(sizes)
+
+    def one(text: str | None) -> np.ndarray:
+        words = split_words(text)
+        saved, left = np.array([(cached if len(w) <= CACHED_BYTES else sizes)(w) for w in words]
+                               or [(0, 0)]).T
+        hits = [int(((saved >= s) & (left <= most)).sum()) for s, most in SAVINGS]
+        return np.array([1.0, *np.log1p(hits), 100 * hits[1] / (len(saved) + 20),
+                         100 * hits[3] / (len(saved) + 20), float(hits[1] > 0),
+                         np.log1p(len(saved))])
 
-        for texts in batches:
-            yield pd.Series([one(t) for t in texts], dtype=object)
+    return one
+
+
+def features(text: Column, models: list[ToxicityModel], choice: Column) -> Column:
+    """``measure`` of a text column, by the model whose position ``choice`` gives."""
+
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def measured(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        by = [measure(model) for model in models]
+        for texts, chosen in batches:
+            yield pd.Series([by[c](t) for t, c in zip(texts, chosen)], dtype=object)
 
-    return measure(text)
+    return measured(text, choice)
 
 
 def calibrate(rows: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
@@ -127,21 +160,27 @@ def train(docs: DataFrame, labels: DataFrame,
     known = labels.where("toxic is not null").select("doc_id", F.col("toxic").alias("label"))
     known = known.where(~held_out(F.col("doc_id"))).dropDuplicates(["doc_id"]).orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
-    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-    rows = [(r.text, int(r.label)) for r in sample.collect()]
-    model = train_dictionaries(rows)
-    if len({label for _, label in rows}) < 2:
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(CALIBRATION_PARTS)).alias("part")
+    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select(
+        "text", "label", part)
+    rows = [(r.text, int(r.label), r.part) for r in sample.collect()]
+    model = train_dictionaries([r[:2] for r in rows])
+    if len({label for _, label, _ in rows}) < 2:
         return model  # nothing to tell apart: every text scores 0
-    measured = sample.select(features(F.col("text"), model).alias("x"), "label").toPandas()
+    # Weights come from texts that the dictionaries at hand were not made from, as in use.
+    others = [train_dictionaries([r[:2] for r in rows if r[2] != i])
+              for i in range(CALIBRATION_PARTS)]
+    measured = sample.select(features(F.col("text"), others, F.col("part")).alias("x"),
+                             "label").toPandas()
     weights = calibrate(np.stack(measured["x"]), measured["label"].to_numpy(float))
-    return ToxicityModel(model.ordinary, model.toxic, weights)
+    return replace(model, weights=weights)
 
 
 def score(text: Column, model: ToxicityModel) -> Column:
     """Probability (0 to 1) that a text is toxic."""
     if not model.weights:
         return F.lit(0.0)
-    weighted = F.zip_with(features(text, model), F.array(*map(F.lit, model.weights)),
+    weighted = F.zip_with(features(text, [model], F.lit(0)), F.array(*map(F.lit, model.weights)),
                           lambda x, w: x * w)
     return 1 / (1 + F.exp(-F.aggregate(weighted, F.lit(0.0), lambda total, x: total + x)))
 

@@ -212,6 +212,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_toxic_words_of_a_rare_language_are_learnt():
+    # Invented words; "vrelk" and "quombat" stand for insults in a common and a rare language.
+    rows = [("kara mone surti vrelk", 1)] * 800 + [("loosh tenump voilk quombat", 1)] * 8
+    rows += [("kara mone surti lora", 0)] * 2400 + [("loosh tenump voilk kaosh", 0)] * 24
+    find = toxicity.measure(toxicity.train_dictionaries(rows))
+    saved = lambda text: find(text)[4]  # words on which the toxic dictionary saves two bytes
+    assert saved("tenump quombat loosh") > 0 == saved("tenump kaosh loosh")
+
+
 def test_empty_tables_give_empty_results(nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     labels = nothing.select("doc_id", F.lit(1).alias("toxic"))
