@@ -19,7 +19,16 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+WORD_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
+# Characters of an IBAN by country.
+IBAN_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items()
+    for country in countries.split()}
 DIGIT = re.compile("[0-9]")
 NOT_DIGIT = re.compile("[^0-9]+")
 
@@ -66,6 +75,21 @@ def _emails(text: str) -> Iterator[tuple[str, int, int]]:
             yield "email", start, at
 
 
+def _ibans(text: str) -> Iterator[tuple[str, int, int]]:
+    """IBANs as long as their country prescribes; of other countries, the longest that is right."""
+    at = 0
+    while m := IBAN.search(text, at):
+        at = m.start() + 4
+        size = IBAN_SIZES.get(m[0][:2])
+        ends = [e.start() for e in WORD_END.finditer(text, at, m.end() + 1) if e.start() <= m.end()]
+        for end in reversed(ends):
+            account = text[m.start():end].replace(" ", "")
+            if (len(account) == size if size else len(account) >= 15) and mod97(account):
+                yield "iban", m.start(), end
+                at = end
+                break
+
+
 def _numbers(text: str) -> Iterator[tuple[str, int, int]]:
     for m in IP.finditer(text):
         if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
@@ -77,9 +101,7 @@ def _numbers(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 8 <= len(NOT_DIGIT.sub("", m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if 15 <= len(account := m[0].replace(" ", "")) <= 34 and mod97(account):
-            yield "iban", *m.span()
+    yield from _ibans(text)
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:

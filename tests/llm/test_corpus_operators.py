@@ -188,6 +188,15 @@ def test_checksums_and_context_decide():
     assert [s[0] for s in pii.find_spans("my card 378282246310005")] == ["short_card"]
 
 
+def test_ibans_end_where_their_country_says():
+    # Published example numbers, not real accounts.
+    first, second = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text in (f"IBAN: {first} BIC: COBADEFF", f"{first} 2024", f"{first} {second} EUR", f"AB12 {first}"):
+        found = [text[s:e] for kind, s, e, _ in pii.find_spans(text) if kind == "iban"]
+        assert found == [x for x in (first, second) if x in text]
+    assert not any(s[0] == "iban" for s in pii.find_spans(first.replace("89", "88") + " BIC"))
+
+
 def test_licence_rules():
     name = lambda text: [x[0] for x in licences.find_licences(text)]
     assert name("Text.\nLicensed under the Apache License, Version 2.0.") == ["Apache-2.0"]
