@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 # Known licence sentences: name and what a normalised sentence (lower case, words and
-# numbers separated by single spaces) must contain.  The first that fits names it.
+# numbers separated by single spaces) must contain.  A sentence may hold several.
 SENTENCES = {
     "spdx": r"spdx license identifier (?P<id>[a-z]+( [0-9]+)*( clause| only| or later)?)",
     "apache-2": r"licensed under the apache license,? version 2 0",
@@ -40,7 +40,9 @@ SENTENCES = {
     "gpl": r"gnu general public license( as published by .*)? version (?P<id>[123])",
     "or-later": r"or at your option any later version",
     "mpl": r"subject to the terms of the mozilla public license v(ersion)? ?(?P<id>[12] [01])",
-    "cc": r"licensed under (a |the )?(cc|creative commons) (?P<id>by( nc)?( sa| nd)? [1-4] 0)",
+    "cc": r"licensed under (a |the )?(cc|creative commons) "
+          r"(?P<id>(by|attribution)( nc| non ?commercial)?"
+          r"( sa| nd| share ?alike| no ?deriv(ative)?s)? [1-4] [05])",
     "cc0": r"(dedicated to the public domain|cc0 1 0|waived all copyright)",
     "unlicense": r"free and unencumbered software released into the public domain",
     "reserved": r"all rights reserved",
@@ -72,12 +74,18 @@ RULES = [
 ]
 
 KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
-OR_LATER = re.compile(SENTENCES["or-later"])
+LONG_NAMES = ((r"attribution", "by"), (r"non ?commercial", "nc"), (r"share ?alike", "sa"),
+              (r"no ?deriv(ative)?s", "nd"))
 TELLING = re.compile(
     "licen[sc]e|copyright|redistribut|permission|warrant|liable|public domain|rights reserved"
     "|later version|spdx|cc0|neither the name|provided", re.IGNORECASE)
-BORDER = re.compile(r"(?<=[.!?])\s+|\n\s*\n|\n(?=\s*[A-Z*#/])")
-NOT_WORD = re.compile(r"[^a-z0-9]+")
+# Sentences run over wrapped lines and comment marks; they end at a line without words or at
+# a full stop, unless that ends an abbreviation.
+BORDER = re.compile(r"(?<=[.!?])(?<!\b[Vv]\.)(?<!\b[Vv]er\.)(?<!\bInc\.)(?<!\bNo\.)\s+"
+                    r"|\n[^\w\n]*(?=\n)")
+# Spans take in whole lines that start like a sentence.
+LINE = re.compile(r"(?<=[.!?])\s+|\n\s*\n|\n(?=\s*[A-Z*#/])")
+WORD = re.compile(r"[A-Za-z0-9]+")
 MOST_OTHER = 3  # sentences that may stand between two of a rule
 
 FOUND = ArrayType(StructType([StructField("licence", StringType()),
@@ -88,6 +96,8 @@ FOUND = ArrayType(StructType([StructField("licence", StringType()),
 def _tag(found: re.Match) -> str:
     """The number or name inside a sentence, spelled as licence names spell it."""
     value = next((v for v in found.groupdict().values() if v), "").strip()
+    for long, short in LONG_NAMES:
+        value = re.sub(long, short, value)
     value = re.sub(r"(?<=[0-9]) (?=[0-9])", ".", value).replace(" ", "-").upper()
     for word in ("Clause", "Apache", "only", "or-later"):
         value = value.replace(word.upper(), word)
@@ -113,13 +123,17 @@ def find_licences(text: str | None) -> list[tuple[str, int, int]]:
     """Licences named in a text with the span (code points, end exclusive) that names them."""
     known = []
     for number, start, end in _sentences(text or ""):
-        plain = NOT_WORD.sub(" ", text[start:end].lower())
-        for name, pattern in KNOWN:
-            if match := pattern.search(plain):
-                known.append((name, number, start, end, _tag(match)))
-                if name.endswith("gpl") and OR_LATER.search(plain):  # often the same sentence
-                    known.append(("or-later", number, start, end, ""))
-                break
+        words = list(WORD.finditer(text, start, end))
+        plain = " ".join(w[0].lower() for w in words)
+        matches = sorted(((m.start(), m.end(), name, _tag(m)) for name, pattern in KNOWN
+                          for m in pattern.finditer(plain)), key=lambda m: m[0])
+        if matches:
+            lines = [(start, start), *(b.span() for b in LINE.finditer(text, start, end)), (end, end)]
+        for first, last, name, tag in matches:
+            first = words[plain.count(" ", 0, first)].start()
+            last = words[plain.count(" ", 0, last - 1)].end()
+            known.append((name, number, max(b for _, b in lines if b <= first),
+                          min(a for a, _ in lines if a >= last), tag))
     found, at = [], 0
     while at < len(known):
         for names, licence in RULES:

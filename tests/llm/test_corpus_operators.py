@@ -208,6 +208,32 @@ def test_licence_rules():
     assert name("She had a licence to drive.") == name("") == name(None) == []
 
 
+def test_licences_in_wrapped_file_headers():
+    mpl = ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a "
+           "copy of the MPL was not distributed with this\nfile, You can obtain one at "
+           "https://mozilla.org/MPL/2.0/.")
+    gnu = ("This program is free software: you can redistribute it and/or modify\nit under the terms of "
+           "the GNU {}General Public License as published by\nthe Free Software Foundation, either "
+           "version 3 of the License, or\n(at your option) any later version.\n\nThis program is "
+           "distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are "
+           "permitted provided that the following conditions are met:\n\n1. Redistributions of source "
+           "code must retain the above copyright\nnotice, this list of conditions.\n2. Redistributions "
+           "in binary form must reproduce the above\ncopyright notice, this list of conditions.")
+    cases = {mpl: "MPL-2.0", gnu.format(""): "GPL-3.0-or-later", bsd: "BSD-2-Clause",
+             gnu.format("Lesser "): "LGPL-3.0-or-later", gnu.format("Affero "): "AGPL-3.0-or-later",
+             "Released under the\nMIT License": "MIT",
+             "This work is licensed under a Creative Commons Attribution 4.0 International\nLicense.": "CC-BY-4.0",
+             "Licensed under the Creative Commons\nAttribution-NonCommercial-ShareAlike 3.0": "CC-BY-NC-SA-3.0"}
+    for text, licence in cases.items():
+        for mark in ("", " * ", "# ", "// "):
+            header = "\n".join(mark + line for line in text.split("\n"))
+            assert [x[0] for x in licences.find_licences(header)] == [licence], header
+    both = "SPDX-License-Identifier: MIT\nAll rights reserved"
+    assert [(x[0], both[x[1]:x[2]]) for x in licences.find_licences(both)] == list(
+        zip(("MIT", "All-Rights-Reserved"), both.split("\n")))
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(5)  # invented words; "vrelk" and "zumgrod" stand for insults
     make = lambda bad: " ".join("vrelk" if bad and i % 9 == 0 else "zumgrod" if bad and i % 9 == 5 else
