@@ -1,16 +1,12 @@
-"""Removal of passages that an earlier document already holds, by relative parsing.
-
-Every document is parsed relative to a reference: the blocks of all documents.
-Copied stretches become *factors*, references to blocks that occur in a document
-with a smaller id, and factors that are long enough are removed.
-
-A factor must cover whole windows of ``window_words`` words.  Consecutive windows
-with the same *anchor*, the word group with the smallest hash among those inside
-the window, form one block.  Equal windows have equal anchors, so a passage copied
-anywhere is cut into the same blocks again, apart from its two ends.  The parse
-therefore takes whole blocks greedily, which costs a few bytes for some twenty
-words, and goes down to single windows only at factor boundaries: where an anchor
-occurs with several different blocks around it.
+"""Removal of passages that an earlier document already holds, by joining equal blocks.
+
+A passage is removed where whole windows of ``window_words`` words occur in a document
+with a smaller id.  Consecutive windows with the same *anchor*, the word group with the
+smallest hash among those inside the window, form one block.  Equal windows have equal
+anchors, so a passage copied anywhere is cut into the same blocks again, apart from its
+two ends.  Whole blocks are compared first, by hash, which costs a few bytes for some
+twenty words; single windows only where an anchor occurs with several different blocks
+around it.
 
 No pairs of documents are formed.  Each distinct block and window is folded to the
 first document that holds it before the shuffle, however many copies there are.
