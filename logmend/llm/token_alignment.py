@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
+                               StructType)
 
 from logmend.llm.token_cache import SPACED_WORD, TokenCache, text_runs
 from logmend.session import materialize
@@ -28,6 +31,7 @@ LINKS_AT_ONCE = 1 << 20
 BROADCAST_PAIRS = 1 << 20
 SPACE = "▁"
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
+PLAIN_WORD = re.compile(" [A-Za-z]+")
 
 IDS = ArrayType(IntegerType())
 ALIGNMENT = StructType([
@@ -36,6 +40,9 @@ ALIGNMENT = StructType([
         StructField(name, IntegerType()) for name in ("a", "b", "times")]))),
 ])
 
+SUMMARY = StructType([StructField(name, LongType()) for name in ("n_a", "n_b", "n_groups", "n_links")]
+                     + [StructField("groups_sha256", StringType()), ALIGNMENT["links"]])
+
 
 class TokenizerPair:
     """A byte-level BPE tokenizer (A) and a sentence-piece one (B), with their tokens' bytes.
@@ -46,19 +53,25 @@ class TokenizerPair:
 
     def __init__(self, bpe: str, pieces: bytes) -> None:
         import sentencepiece
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         a = Tokenizer.from_str(bpe)
         a.encode_special_tokens = True
         b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         space = [b.piece_to_id(SPACE)]
-        self.a = TokenCache(SPACED_WORD.findall,
-                            lambda word: a.encode(word, add_special_tokens=False).ids)
-        self.b = TokenCache(SPACED_WORD.findall, lambda word: b.encode(word[1:]) or space)
+        merge = a.model.tokenize
+
+        def a_ids(word: str) -> list[int]:
+            if PLAIN_WORD.fullmatch(word):  # a single unit to merge, its space spelled out
+                return [token.id for token in merge(spelled_space + word[1:])]
+            return a.encode(word, add_special_tokens=False).ids
+
+        self.a = TokenCache(a_ids)
+        self.b = TokenCache(lambda word: b.encode(word[1:]) or space)
         shown = {chr(i) for i in (*range(33, 127), *range(161, 173), *range(174, 256))}
         hidden = iter(range(256, 512))
         letters = {chr(i) if chr(i) in shown else chr(next(hidden)): i for i in range(256)}
-        assert set(letters) == set(pre_tokenizers.ByteLevel.alphabet())
+        spelled_space = next(shown for shown, byte in letters.items() if byte == 32)
         spelled = {i: bytes(map(letters.get, token)) for token, i in a.get_vocab(False).items()}
         self.a_bytes = np.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], object)
         self.b_bytes = np.array([self._piece_bytes(b.id_to_piece(i)) for i in range(len(b))], object)
@@ -74,15 +87,16 @@ class TokenizerPair:
 
         A text has no tokens if it is empty or either tokenizer's bytes differ from it.
         """
-        spaced = [" " + t for t in texts]
-        found = []
+        spaced = [" " + text for text in texts]
+        words = [SPACED_WORD.findall(text) for text in spaced]
         right = np.array([*map(bool, texts)], bool)
+        found = []
         for cache, spelled in ((self.a, self.a_bytes), (self.b, self.b_bytes)):
-            ids, sizes = cache.encode_all(spaced)
+            ids, sizes = cache.encode_all(words)
             found.append((ids, sizes))
-            start = 0
+            tokens, start = spelled[ids], 0
             for i, (text, size) in enumerate(zip(spaced, sizes.tolist())):
-                right[i] &= b"".join(spelled[ids[start:start + size]]) == text.encode()
+                right[i] &= b"".join(tokens[start:start + size]) == text.encode()
                 start += size
         return [part for ids, sizes in found
                 for part in (ids[np.repeat(right, sizes)], np.where(right, sizes, 0))]
@@ -183,6 +197,15 @@ def _pair(bpe: str, pieces: bytes) -> TokenizerPair:
     return TokenizerPair(bpe, pieces)
 
 
+def _aligner(bpe_file: str, piece_file: str) -> Callable[[pa.Array], Iterator[pa.StructArray]]:
+    """Function that aligns a batch of texts in runs of bounded size."""
+    with open(bpe_file, encoding="utf-8") as file:
+        bpe = file.read()
+    with open(piece_file, "rb") as file:
+        pieces = file.read()
+    return lambda texts: (align_batch(_pair(bpe, pieces), run) for run in text_runs(texts))
+
+
 def align_tokens(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFrame:
     """``docs`` with ``alignment``, a struct of the ``groups`` and ``links`` of each ``text``.
 
@@ -194,20 +217,33 @@ def align_tokens(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFrame:
     aligned whole.  Repeated rows, NULL ids and other columns pass through; a column with the
     added name is replaced.
     """
-    with open(bpe_file, encoding="utf-8") as file:
-        bpe = file.read()
-    with open(piece_file, "rb") as file:
-        pieces = file.read()
+    aligned = _aligner(bpe_file, piece_file)
 
     @F.arrow_udf(ALIGNMENT)
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pair = _pair(bpe, pieces)
-        for batch in batches:
-            yield pa.concat_arrays([align_batch(pair, run) for run in text_runs(batch)])
+        for texts in filter(len, batches):
+            yield pa.concat_arrays(aligned(texts))
 
     return docs.withColumn("alignment", align(F.col("text").cast("string")))
 
 
+def summarise(alignment: pa.StructArray) -> pa.StructArray:
+    """Sizes of alignments, a digest of their groups, and their links."""
+    groups, links = alignment.field("groups"), alignment.field("links")
+    tokens = [groups.values.field(side) for side in ("a", "b")]
+    bounds = groups.offsets.to_numpy()
+    counts = [np.diff(t.offsets.to_numpy()[bounds]) for t in tokens]
+    spelled = pc.binary_join_element_wise(
+        *(pc.binary_join(t.cast(pa.large_list(pa.string())), ",") for t in tokens), "|")
+    texts = pc.binary_join(pa.ListArray.from_arrays(groups.offsets, spelled), ";").to_pylist()
+    times = np.append(0, np.cumsum(links.values.field("times").to_numpy(), dtype=np.int64))
+    columns = [*counts, np.diff(bounds), np.diff(times[links.offsets.to_numpy()])]
+    digests = [sha256(t.encode()).hexdigest() if t else "" for t in texts]
+    return pa.StructArray.from_arrays(
+        [*(pa.array(c.astype(np.int64)) for c in columns), pa.array(digests, pa.string()), links],
+        names=SUMMARY.names)
+
+
 def pair_frequencies(links: DataFrame) -> DataFrame:
     """``pair``, the ``documents`` that link it, and whether that is ``best`` for its id A.
 
@@ -264,22 +300,18 @@ def alignment_digests(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFr
     included; ``count_sum`` adds up the documents of all links' pairs.  Documents without
     tokens have zeros and an empty digest.
     """
-    ids = lambda tokens: F.array_join(tokens.cast("array<string>"), ",")
-    groups, links = F.col("alignment.groups"), F.col("alignment.links")
-    spelled = F.array_join(F.transform(
-        groups, lambda g: F.concat_ws("|", ids(g["a"]), ids(g["b"]))), ";")
-    total = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda s, x: s + x)
-    aligned = materialize(
-        align_tokens(docs.select("doc_id", "text"), bpe_file, piece_file)
-        .select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                total(F.transform(groups, lambda g: F.size(g["a"]))).alias("n_a"),
-                total(F.transform(groups, lambda g: F.size(g["b"]))).alias("n_b"),
-                F.size(groups).cast("long").alias("n_groups"),
-                total(links["times"]).alias("n_links"),
-                F.when(F.size(groups) > 0, F.sha2(spelled, 256)).otherwise("").alias("groups_sha256"),
-                links.alias("links")), "alignments")
-    pairs = materialize(pair_frequencies(aligned.select(F.inline("links"))), "linked-pairs")
-    return aligned.drop("links").join(link_totals(aligned, pairs), "row", "left").select(
+    aligned = _aligner(bpe_file, piece_file)
+
+    @F.arrow_udf(SUMMARY)
+    def summary(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in filter(len, batches):
+            yield pa.concat_arrays(map(summarise, aligned(texts)))
+
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+                                   summary(F.col("text").cast("string")).alias("summary"))
+                       .select("row", "doc_id", "summary.*"), "alignments")
+    pairs = materialize(pair_frequencies(rows.select(F.inline("links"))), "linked-pairs")
+    return rows.drop("links").join(link_totals(rows, pairs), "row", "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links",
         F.coalesce("n_best", F.lit(0)).alias("n_best"),
         F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")

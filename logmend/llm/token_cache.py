@@ -17,30 +17,28 @@ SPACED_WORD = re.compile(r".[^ ]*(?:(?<=\s) [^ ]*)*", re.DOTALL)
 
 
 class TokenCache(dict):
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts that are cut into words, each distinct word once.
 
-    ``split`` cuts a text into words and ``encode`` gives the ids of one.  The words' ids have
-    to be those of the whole text.
+    ``encode`` gives the ids of a word.  The ids of a text have to be those of its words.
     """
 
-    def __init__(self, split: Callable[[str], Iterable[str]], encode: Callable[[str], list[int]],
-                 kind: type = np.int32) -> None:
+    def __init__(self, encode: Callable[[str], list[int]]) -> None:
         super().__init__()
-        self.split, self.encode, self.kind = split, encode, np.dtype(kind)
+        self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode(word), self.kind).tobytes()
+        ids = np.array(self.encode(word), np.int32).tobytes()
         if len(word) <= CACHED_CHARS:
             self[word] = ids
         return ids
 
-    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_all(self, texts: Iterable[Iterable[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of each text's ids."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        ids = [b"".join(map(self.__getitem__, self.split(text))) for text in texts]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.kind.itemsize
-        return np.frombuffer(b"".join(ids), self.kind), sizes
+        ids = [b"".join(map(self.__getitem__, words)) for words in texts]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        return np.frombuffer(b"".join(ids), np.int32), sizes
 
 
 def text_runs(texts: pa.Array) -> Iterator[list[str]]:

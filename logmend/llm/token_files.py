@@ -12,7 +12,7 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +33,7 @@ FILES = "part int, piece int, path string, documents long, tokens long"
 SPANS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 # Python takes these for white space, tokenizers don't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
+MARKED_WORD = re.compile(r'([a-z]+)([.,;:!?)"]*)')
 
 
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:
@@ -41,7 +42,7 @@ def open_folder(path: str) -> tuple[fs.FileSystem, str]:
 
 
 @lru_cache(maxsize=1)
-def _word_cache(source: str) -> TokenCache:
+def _words_and_cache(source: str) -> tuple[Callable[[str], Iterable[str]], TokenCache]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(source)
@@ -55,11 +56,11 @@ def _word_cache(source: str) -> TokenCache:
         return [text] if SEPARATORS.search(text) else text.split()
 
     def encode(word: str) -> list[int]:
-        if word.isascii() and word.isalpha() and word.islower():
-            return [token.id for token in merge(word)]
+        if plain := MARKED_WORD.fullmatch(word):  # nothing to normalise or split further
+            return [token.id for part in plain.groups() if part for token in merge(part)]
         return tokenizer.encode(word, add_special_tokens=False).ids
 
-    return TokenCache(split, encode)
+    return split, TokenCache(encode)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID,
@@ -83,7 +84,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     rows = rows.repartitionByRange(-(-total // task_bytes) or 1, "doc_id", "row")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, part, piece = _word_cache(source), TaskContext.get().partitionId(), 0
+        (split, cache), part, piece = _words_and_cache(source), TaskContext.get().partitionId(), 0
         system, root = open_folder(folder)
         system.create_dir(root, recursive=True)
         names, ids, sizes = [], [], []
@@ -107,7 +108,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         for batch in batches:
             start = 0
             for run in text_runs(batch.column(1)):
-                found, counts = cache.encode_all(run)
+                found, counts = cache.encode_all(map(split, run))
                 ids.append(np.insert(found, np.cumsum(counts), end_id))
                 sizes.append(counts + 1)
                 names.append(batch.column(0).slice(start, len(run)))
