@@ -88,7 +88,7 @@ def _draw_plan(sources: list, seed: int, shards: int, block_words: int) -> list[
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
                 most_repeats: int = MOST_REPEATS, block_words: int = BLOCK_WORDS,
-                output_shards: int = OUTPUT_SHARDS, seed: int = SEED
+                output_shards: int = OUTPUT_SHARDS, seed: int = SEED, row: str | None = None
                 ) -> tuple[DataFrame, DataFrame]:
     """Mix the sources of ``docs``; returns (documents, pieces of the mix).
 
@@ -102,11 +102,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
 
     Empty and NULL texts have no words and are never drawn.  Repeated rows count and
     are drawn each by themselves.  Only one row per source reaches the driver.  The same
-    input, parameters and seed give the same mix.
+    input, parameters and seed give the same mix.  ``row`` may name a column that numbers
+    the rows; without it they are numbered here.
     """
     spark = docs.sparkSession
     sized = materialize(docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source",
+        (F.col(row) if row else F.monotonically_increasing_id()).alias("row"), "doc_id", "source",
+        # Spreads documents without an id like those with one.
+        F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("spread"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
         "document-sizes")
     found = sized.groupBy("source").agg(F.sum("size"), F.count("*")).collect()
@@ -118,7 +121,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
         [(i, r[0], r[1], t) for i, (r, t) in enumerate(zip(found, targets))],
         "number int, _source string, source_size long, target double")
     placed = sized.join(table, sized["source"].eqNullSafe(table["_source"])).drop("_source")
-    placed = placed.withColumn("_order", F.xxhash64(F.lit(seed), "doc_id"))
+    placed = placed.withColumn("_order", F.xxhash64(F.lit(seed), "doc_id", "spread"))
     lined = running_total(placed, "number", F.col("size"), "_order", sum(r[2] for r in found))
 
     plan = spark.createDataFrame(
@@ -153,12 +156,16 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
 
     A document comes back once for every pass that takes words of it; a pass that takes
     them all leaves its text as it was, others join the taken words with single spaces.
-    ``n_chars`` follows the text where ``docs`` has it.  Documents without words or
-    without a ``doc_id`` are left out.  Rows that repeat a ``doc_id`` share its pieces.
+    ``n_chars`` follows the text where ``docs`` has it.  Documents without words are left
+    out.  Every row counts by itself, also one that repeats another or has no ``doc_id``;
+    documents without a source form a source of their own.
     """
-    _, pieces = mix_sources(docs, **options)
-    taken = pieces.groupBy(F.col("doc_id").alias("_doc"), "pass").agg(
-        F.array_sort(F.collect_set(F.struct("first_word", "words"))).alias("_ranges"))
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"),
+                                   F.struct("*").alias("document")), "mixed-documents")
+    _, pieces = mix_sources(rows.select("row", "document.doc_id", "document.source",
+                                        "document.text"), row="row", **options)
+    taken = pieces.groupBy("row", "pass").agg(
+        F.array_sort(F.collect_set(F.struct("first_word", "words"))).alias("ranges"))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
@@ -172,11 +179,11 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    mixed = docs.join(taken, docs["doc_id"] == taken["_doc"]).withColumn(
-        "text", cut(docs["text"], "_ranges"))
+    mixed = rows.join(taken, "row").select("document", cut("document.text", "ranges").alias("cut"))
+    changed = {"text": F.col("cut")}
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+        changed["n_chars"] = F.char_length("cut").cast(docs.schema["n_chars"].dataType)
+    return mixed.select(*(changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

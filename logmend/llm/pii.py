@@ -92,7 +92,8 @@ def _ibans(text: str) -> Iterator[tuple[str, int, int]]:
 
 def _numbers(text: str) -> Iterator[tuple[str, int, int]]:
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
             yield "ip", *m.span()
     for m in CARD.finditer(text):
         size = len(digits := NOT_DIGIT.sub("", m[0]))

@@ -91,22 +91,26 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """``docs`` with ``size``, ``shard`` (from 0) and ``slot`` (gapless from 0 in a shard).
 
     ``size`` is the text's UTF-8 bytes plus 16 for the row; a NULL text has none.
-    Shards get near-equal total sizes, as far as single documents allow.  Repeated
-    rows each take a slot, NULL ids are placed like others, an empty table stays
-    empty, and columns of ``docs`` that have one of the added names are replaced.
+    Shards get near-equal total sizes, as far as single documents allow.  Equal texts share
+    a shard where moving a border by 5% of a shard is enough for that.  Repeated
+    rows each take a slot, NULL ids are placed like others, very long texts stay whole, an
+    empty table stays empty, and columns of ``docs`` that have one of the added names are
+    replaced.
     """
-    docs = docs.drop("shard", "slot").withColumns({
-        "size": F.octet_length(F.coalesce("text", F.lit(""))).cast("long") + ROW_BYTES,
-        "_text": _digits(F.coalesce("text", F.lit(""))), "_id": F.xxhash64("doc_id")})
-    docs = docs.withColumn("_key", F.concat("_text", _digits(F.col("doc_id"))))
-    keys = materialize(docs.select(F.col("_key").alias("key"), F.col("_text").alias("text_key"),
-                                   F.col("size").alias("bytes")), "shard-keys")
+    given = [c for c in docs.columns if c not in ("size", "shard", "slot")]
+    text_key = _digits(F.coalesce("text", F.lit("")))
+    docs = docs.select(  # the caller's columns travel in one struct, so no name clashes
+        F.struct(*given).alias("document"), text_key.alias("text_key"),
+        F.concat(text_key, _digits(F.col("doc_id"))).alias("key"),
+        F.xxhash64("doc_id", "text").alias("order"),
+        (F.octet_length(F.coalesce("text", F.lit(""))).cast("long") + ROW_BYTES).alias("size"))
+    keys = materialize(docs.select("key", "text_key", F.col("size").alias("bytes")), "shard-keys")
     splitters = find_splitters(keys, shards)
     borders = F.array(*map(F.lit, splitters)).cast("array<string>")
-    shard = F.size(F.filter(borders, lambda s: s <= F.col("_key")))
-    return running_total(docs.withColumn("shard", shard), "shard", F.lit(1).cast("long"), "_id",
-                         keys.count()).withColumnRenamed("before", "slot").drop(
-        "_text", "_id", "_key")
+    shard = F.size(F.filter(borders, lambda s: s <= F.col("key")))
+    return running_total(docs.withColumn("shard", shard), "shard", F.lit(1).cast("long"), "order",
+                         keys.count()).select("document.*", "size", "shard",
+                                              F.col("before").alias("slot"))
 
 
 def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:

@@ -172,8 +172,9 @@ def remove_copied_spans(docs: DataFrame, window_words: int = WINDOW_WORDS,
     ``doc_id`` lose nothing.  A ``doc_id`` names one text: rows that repeat it get
     the same spans.  Columns of ``docs`` that have one of the added names are replaced.
     """
-    spans = find_copied_spans(docs, window_words, anchor_words).groupBy(
-        F.col("doc_id").alias("_doc")).agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
+    added = ("n_words", "n_removed", "kept_text")
+    spans = find_copied_spans(docs, window_words, anchor_words).groupBy("doc_id").agg(
+        F.collect_set(F.struct("start", "end")).alias("spans"))
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -190,10 +191,10 @@ def remove_copied_spans(docs: DataFrame, window_words: int = WINDOW_WORDS,
             rows.append((total, total - len(words), b" ".join(words).decode("utf-8", "replace")))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
 
-    joined = docs.join(spans, docs["doc_id"] == spans["_doc"], "left")
-    return joined.withColumn("_cut", cut(docs["text"], "_spans")).withColumns(
-        {c: F.col("_cut")[c] for c in ("n_words", "n_removed", "kept_text")}
-    ).drop("_doc", "_spans", "_cut")
+    given = F.struct(*(c for c in docs.columns if c not in added)).alias("document")
+    joined = docs.select("doc_id", "text", given).join(spans, "doc_id", "left")
+    return joined.select("document", cut("text", "spans").alias("cut")).select(
+        "document.*", *(F.col("cut")[c].alias(c) for c in added))
 
 
 def copied_passages(spark: SparkSession, tables: str) -> DataFrame:
