@@ -17,28 +17,39 @@ from logmend.llm import bpe, exact_dedup, mixing, simhash, toxicity
 from logmend.session import materialize
 
 
-def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` without those whose ``doc_id`` has no kept row; ones without an id stay."""
-    dropped = decisions.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` as structs ``document``, with a number of the row for its ``doc_id``.
+
+    Deduplication then tells apart rows that repeat an id or have none.
+    """
+    return materialize(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text",
+                                   F.struct("*").alias("document")), "numbered")
+
+
+def _kept(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose decision is ``kept``."""
+    return rows.join(decisions.where("kept").select("doc_id"), "doc_id", "left_semi").select(
+        "document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the toxicity classifier rejects."""
+    """Leave out documents that the toxicity classifier rejects; empty texts stay."""
+    rows = docs.select("text", F.struct("*").alias("document"))
     model = toxicity.read_model(spark, sf_dir)
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    return toxicity.score_toxicity(rows, model).where("predicted = 0").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of identical texts."""
-    return _without(docs, exact_dedup.find_duplicates(docs).select("doc_id", "kept"))
+    """Keep one row of each group of identical texts; NULL and empty texts are one group."""
+    rows = _numbered(docs)
+    return _kept(rows, exact_dedup.find_duplicates(rows))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = simhash.find_near_duplicates(docs)
-    return _without(docs, groups.select(
-        "doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+    """Keep the first row of each group of near duplicates."""
+    rows = _numbered(docs)
+    first = (F.col("doc_id") == F.col("component_id")).alias("kept")
+    return _kept(rows, simhash.find_near_duplicates(rows).select("doc_id", first))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
