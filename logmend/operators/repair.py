@@ -32,15 +32,13 @@ from pyspark.sql import functions as F
 from logmend.functions.timefmt import format_ts_seconds, ntz_literal
 from logmend.operators.lookup import lookup_join
 from logmend.schema import UNKNOWN_RESOURCE
+from logmend.session import materialize
 
 DEDUPE_KEY = ["case_id", "activity", "timestamp"]
 
 # Columns the cleaned log is made of.
 _CLEAN_INPUT = ["event_id", "case_id", "activity", "timestamp", "resource", "channel", "region"]
 
-# Columns the resource modes depend on; the mode pass reads only these.
-_MODE_INPUT = ["event_id", "case_id", "activity", "timestamp", "resource"]
-
 
 def as_of_literal(as_of: dt.datetime | str | None) -> Column:
     """The cutoff as a zone-less timestamp literal, fixed once per call."""
@@ -236,12 +234,9 @@ def clean_event_log(log: DataFrame, as_of=None, default: str = UNKNOWN_RESOURCE)
     """
     # Project first: the kept row travels through the shuffle as one struct,
     # whose unused fields Catalyst would not prune.
-    log = log.select(*_CLEAN_INPUT)
-    kept = repaired_and_deduplicated(log, as_of)
-    modes = activity_resource_mode(
-        repaired_and_deduplicated(log.select(*_MODE_INPUT), as_of), default
-    )
-    imputed = impute_resources(kept, modes=modes, default=default)
+    # The kept rows are written once, because both the modes and the result need them.
+    kept = materialize(repaired_and_deduplicated(log.select(*_CLEAN_INPUT), as_of), "kept-events")
+    imputed = impute_resources(kept, default=default)
     return finalize_event_log(imputed).select(
         "event_id", "case_id", "activity", "timestamp", "resource", "channel", "region"
     )
@@ -264,8 +259,6 @@ def clean_until_stable(log: DataFrame, as_of=None, default: str = UNKNOWN_RESOUR
     output is written to the shared work folder to cut the lineage.  Adds ``rounds``, the number
     of rounds run.
     """
-    from logmend.session import materialize
-
     current = materialize(clean_event_log(log, as_of, default), "stable")
     size = current.count()
     rounds = 1

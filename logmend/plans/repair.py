@@ -12,8 +12,9 @@ from logmend.operators import ordered, repair
 from logmend.operators.checks import quality_verdict, run_quality_checks
 from logmend.plans.common import REPORT_AS_OF, REPORT_AS_OF_SQL, write_output
 from logmend.session import fresh_dir, materialize, path_exists
-from logmend.sources.csv_files import read_event_log_csv, write_event_log_csv
-from logmend.sources.tables import order_events
+from logmend.sources.csv_files import (has_line_breaks, read_event_log_csv,
+                                         write_event_log_csv)
+from logmend.sources.tables import order_events, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -64,32 +65,32 @@ CLEAN_EVENT_LOG_SQL = CLEANED_LOG_SQL + "SELECT * FROM cleaned"
 _WRITTEN_CLEANED: dict[tuple, str] = {}
 
 
-def _input_version(spark: SparkSession, df: DataFrame) -> tuple:
-    """Paths, sizes and modification times of the files behind ``df``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    version = []
-    for f in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        version.append((f, status.getLen(), status.getModificationTime()))
-    return tuple(version)
+def _input_version(spark: SparkSession, table: str) -> tuple:
+    """Total size, number of files and modification time of a table's file or folder.
+
+    Two calls to the file system, however many files the table has.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = system.getContentSummary(path)
+    return (table, content.getLength(), content.getFileCount(),
+            system.getFileStatus(path).getModificationTime())
 
 
 def cleaned_log(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """The cleaned ``order_events`` with its time text read back as a timestamp.
 
     Reports read the cleaned log many times, so it is written once per
-    session, input version (file paths, sizes and modification times) and
+    session, input version (size, number of files and modification time) and
     cutoff to the shared work folder; later calls read the written table.  A
-    changed input file gives a new version and a new write.
+    changed input table gives a new version and a new write.
     """
-    source = order_events(spark, tables_dir)
-    key = (spark.sparkContext.applicationId, _input_version(spark, source), str(as_of))
+    version = _input_version(spark, table_path(tables_dir, "order_events"))
+    key = (spark.sparkContext.applicationId, version, str(as_of))
     path = _WRITTEN_CLEANED.get(key)
     if path is None or not path_exists(spark, path):
         path = fresh_dir(spark, "cleaned")
-        repair.clean_event_log(source, as_of).write.parquet(path)
+        repair.clean_event_log(order_events(spark, tables_dir), as_of).write.parquet(path)
         _WRITTEN_CLEANED[key] = path
     return spark.read.parquet(path).withColumn(
         "timestamp", F.col("timestamp").cast("timestamp_ntz"))
@@ -378,7 +379,7 @@ def export_cleaned_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "export_cleaned_csv")
     cleaned = repair.clean_event_log(order_events(spark, tables_dir), REPORT_AS_OF)
     write_event_log_csv(cleaned, out)
-    return read_event_log_csv(spark, out, parse_times=False)
+    return read_event_log_csv(spark, out, parse_times=False, line_breaks=has_line_breaks(cleaned))
 
 
 EXPORT_CLEANED_CSV_SQL = CLEANED_LOG_SQL + """

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,10 +27,9 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "multiLine": "true",
 }
 
-# A quoted value may hold line breaks, so a file is read as a whole: keep files small.
+# A file whose values hold line breaks is read by one task, so files are kept small.
 ROWS_PER_FILE = 1_000_000
 
 
@@ -46,18 +48,26 @@ def write_event_log_csv(log: DataFrame, path: str, columns=EXPORT_COLUMNS,
         .option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
+def has_line_breaks(log: DataFrame, columns=EXPORT_COLUMNS) -> bool:
+    """Whether some value of ``log`` holds a line break, which readers have to know."""
+    breaks = [F.coalesce(F.col(c).cast("string").rlike("[\r\n]"), F.lit(False)) for c in columns]
+    return not log.where(reduce(or_, breaks)).isEmpty()
+
+
 def read_event_log_csv(spark: SparkSession, path: str, labelled: bool = False,
-                       parse_times: bool = True) -> DataFrame:
+                       parse_times: bool = True, line_breaks: bool = False) -> DataFrame:
     """Read CSV files in the export layout with a declared schema.
 
     Empty fields are NULL; with ``parse_times`` the timestamp is parsed
     leniently (malformed text becomes NULL, to be repaired as missing).  A
-    missing path raises ``FileNotFoundError`` naming it.
+    missing path raises ``FileNotFoundError`` naming it.  ``line_breaks`` has to be set if values
+    hold line breaks; each file then goes to one task, while others are split.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"event log not found: {path}")
     schema = LABELLED_TEXT_SCHEMA if labelled else EXPORT_TEXT_SCHEMA
-    df = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(
+        path, multiLine=line_breaks)
     if parse_times:
         df = df.withColumn("timestamp", parse_ts_lenient(F.col("timestamp")))
     return df

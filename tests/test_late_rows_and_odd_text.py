@@ -56,7 +56,8 @@ def test_line_break_in_a_value_survives_csv(spark):
               "channel string, region string")
     path = fresh_dir(spark, "test-csv")
     csv_files.write_event_log_csv(log, path)
-    assert csv_files.read_event_log_csv(spark, path, parse_times=False).collect() == log.collect()
+    assert csv_files.read_event_log_csv(spark, path, parse_times=False,
+                                        line_breaks=True).collect() == log.collect()
 
 
 def test_failing_check_leaves_the_others_alone(spark):
