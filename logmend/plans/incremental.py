@@ -1,46 +1,32 @@
-"""Keep a cleaned log current as rows land, one load day at a time.
-
-The store is log-structured.  Each load day ``D`` writes, below the job's
-folder:
-
-* ``audit/load_date=D``: the day's labelled rows, as landed;
-* ``parts/batch=D_N``, where N is the day's row count: its partial repair, in one write:
-  - ``fixed`` rows: rows whose repaired time is already known (a valid time
-    of their own, or no case), reduced to one winner per
-    ``(case_id, activity, time)`` within the day;
-  - ``pending`` rows: rows of a case whose own time is missing or in the
-    future; their time is the case's latest valid time, which later days can
-    still move;
-  - ``latest`` rows: each case's latest valid time among the day's rows.
-
-The folder's ``_SUCCESS`` file is the day's commit mark.  A day costs work in
-proportion to its own rows: nothing already written is read or rewritten, so
-a case that is touched every day (a long-running order) costs no more than
-its new rows.
-
-Reading folds the parts: the latest valid time per case is a maximum over
-the days' ``latest`` rows, pending rows take it, and one winner per key is the
-minimum of (original time, NULLs last; ``event_id``) over fixed winners and
-pending rows.  A valid row always beats a pending one of the same key, and a
-minimum of per-day minima is the overall minimum, so the result is exactly
-the batch repair of every row landed so far.  All three steps are map-side
-combined aggregates.  Resource modes depend on every kept row and are applied
-when reading.
-
-A day interrupted before its commit mark is simply run again on restart (its
-writes overwrite their own folders), so nothing is lost or counted twice; a
-run with no new rows changes nothing.  A day that has more rows than when it was
-committed is run again into a new folder.  :func:`compact` folds the committed
-days into one snapshot, after which reads use the snapshot plus the days that are
-new or have grown since.
+"""A cleaned table that is kept up to date as rows land, in order of their load days.
+
+The table is a set of buckets and a list that says which files make up the current version:
+
+* ``buckets/commit=N/bucket=B``: what commit N made of bucket B.  Rows whose repaired time is
+  known (``fixed``) lie in buckets by month of that time and hash of the case.  Rows that take
+  their case's latest valid time, which later rows can still move (``pending``), and those times
+  (``latest``) lie in buckets by hash of the case alone.
+* ``audit/load_date=D``: the labelled rows of a load day, as landed.
+* ``lists/N``: the buckets' commits and the load days with their numbers of rows.
+
+A commit takes new load days, oldest first, and rewrites only the buckets that their rows touch.
+A case that is touched every day therefore costs its new rows and its present month, not its
+whole history.  Writing the list switches readers to the new version at once.  A commit that
+stops earlier leaves the old version in place and is run again on restart, into the same
+folders, so nothing is lost or counted twice.  A day that has more rows than when it was committed
+is taken again.
+
+Within a bucket, one winner per ``(case_id, activity, time)`` stays: the minimum of (original
+time, NULLs last; ``event_id``).  A minimum of minima is the overall minimum, so the table equals
+the batch repair of every row landed so far.  Reading passes fixed rows through and adds the few
+pending ones.  Resource modes depend on every kept row and are applied when reading.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
-import os
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,45 +34,32 @@ from pyspark.sql import functions as F
 from logmend.functions.timefmt import ntz_literal
 from logmend.operators import repair
 from logmend.plans.common import REPORT_AS_OF
-from logmend.session import fresh_dir, is_local_path, local_path
+from logmend.session import fresh_dir, path_exists
 from logmend.sources.tables import order_events
 
 logger = logging.getLogger(__name__)
 
 ROW_COLUMNS = ["event_id", "case_id", "activity", "timestamp", "resource", "channel", "region"]
 KEY = ["case_id", "activity", "new_ts"]
+PART_COLUMNS = ["kind", *ROW_COLUMNS, "new_ts"]
+PART_SCHEMA = ("kind string, event_id long, case_id string, activity string, timestamp timestamp_ntz, "
+               "resource string, channel string, region string, new_ts timestamp_ntz")
 
+# Buckets that the cases are dealt to; choose more for larger logs, once per table.
+CASE_BUCKETS = 8
+# Load days in one commit when many are waiting; each new day otherwise gets its own.
+DAYS_PER_COMMIT = 31
 
-def _finished(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the folders below ``folder`` that carry their commit mark."""
-    if is_local_path(folder):
-        base = local_path(folder)
-        return [n for n in (os.listdir(base) if os.path.isdir(base) else [])
-                if os.path.exists(os.path.join(base, n, "_SUCCESS"))]
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(path)
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
 
-
-def _day_folder(root: str, day: dt.date, rows: int) -> str:
-    return f"{root}/parts/batch={day.isoformat()}_{rows}"
-
-
-def committed_days(spark: SparkSession, root: str) -> dict[dt.date, int]:
-    """Committed load days with the number of rows each had when it was processed.
-
-    Rows only ever land, so of several runs of a day the one with most rows is newest.
-    """
-    days: dict[dt.date, int] = {}
-    for name in _finished(spark, f"{root}/parts"):
-        day, _, rows = name.removeprefix("batch=").partition("_")
-        day = dt.date.fromisoformat(day)
-        days[day] = max(int(rows), days.get(day, 0))
-    return days
+def current_list(spark: SparkSession, root: str) -> dict:
+    """The newest complete list: ``commit``, ``days`` and ``buckets``."""
+    found = {"commit": 0, "days": {}, "buckets": {}}
+    while path_exists(spark, f"{root}/lists/{found['commit'] + 1}/_SUCCESS"):
+        found["commit"] += 1
+    if found["commit"]:
+        text = spark.read.text(f"{root}/lists/{found['commit']}", wholetext=True).first()[0]
+        found |= json.loads(text)
+    return found
 
 
 def _order() -> F.Column:
@@ -121,110 +94,100 @@ def day_parts(batch: DataFrame, as_of=REPORT_AS_OF) -> DataFrame:
         .unionByName(latest, allowMissingColumns=True).select(*cols)
 
 
-def apply_batch(source: DataFrame, root: str, load_date: dt.date, rows: int,
-                as_of=REPORT_AS_OF) -> None:
-    """Land one load day of ``rows`` rows: its audit rows, then its parts (the commit mark)."""
-    start = ntz_literal(load_date)
-    end = ntz_literal(load_date + dt.timedelta(days=1))
-    batch = source.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
-    repair.flagged_records(batch).write.mode("overwrite").parquet(
-        f"{root}/audit/load_date={load_date.isoformat()}")
-    day_parts(batch, as_of).write.mode("overwrite").parquet(_day_folder(root, load_date, rows))
-
-
-def _read_parts(spark: SparkSession, root: str, days: dict[dt.date, int]) -> DataFrame:
-    """The parts of ``days``: the newest snapshot, and every day it does not hold as it is now.
-
-    A snapshot lists its days and their row counts in rows of kind ``day``.  A day that
-    grew since is read again; reading rows twice is harmless, one winner per key stays.
-    """
-    paths, held = [], {}
-    snapshots = sorted(_finished(spark, f"{root}/snapshots"))
-    if snapshots:
-        paths.append(f"{root}/snapshots/{snapshots[-1]}")
-        listed = spark.read.parquet(paths[0]).where("kind = 'day'")
-        held = {r.new_ts.date(): r.event_id for r in listed.select("new_ts", "event_id").collect()}
-    paths += [_day_folder(root, d, n) for d, n in sorted(days.items()) if held.get(d) != n]
-    return spark.read.parquet(*paths).where("kind != 'day'").select("kind", *ROW_COLUMNS, "new_ts")
-
-
 def _fold(parts: DataFrame) -> DataFrame:
     """Parts folded into the fewest rows that still give the same repair."""
-    fixed = _winners(parts.where(F.col("kind") == "fixed").drop("kind")) \
-        .withColumn("kind", F.lit("fixed"))
-    pending = parts.where(F.col("kind") == "pending")
-    latest = parts.where(F.col("kind") == "latest").groupBy("case_id") \
-        .agg(F.max("new_ts").alias("new_ts")).withColumn("kind", F.lit("latest"))
-    cols = ["kind", *ROW_COLUMNS, "new_ts"]
-    return fixed.select(*cols).unionByName(pending.select(*cols)) \
-        .unionByName(latest, allowMissingColumns=True).select(*cols)
-
-
-def compact(spark: SparkSession, root: str) -> dt.date | None:
-    """Fold every committed day into one snapshot, so reads stop growing with the
-    number of days.  Day folders stay where they are; later reads use the
-    snapshot plus the days that are new or have grown since.  Returns the last day
-    folded in."""
-    committed = committed_days(spark, root)
-    if not committed:
-        return None
-    days = spark.createDataFrame(
-        [("day", n, dt.datetime.combine(d, dt.time())) for d, n in committed.items()],
-        "kind string, event_id long, new_ts timestamp_ntz")
-    number = len(_finished(spark, f"{root}/snapshots"))
-    _fold(_read_parts(spark, root, committed)).unionByName(days, allowMissingColumns=True) \
-        .write.mode("overwrite").parquet(f"{root}/snapshots/number={number:08d}")
-    return max(committed)
+    fixed = _winners(parts.where("kind = 'fixed'").drop("kind")).withColumn("kind", F.lit("fixed"))
+    pending = parts.where("kind = 'pending'").select(*PART_COLUMNS).distinct()
+    latest = parts.where("kind = 'latest'").groupBy("case_id").agg(
+        F.max("new_ts").alias("new_ts")).withColumn("kind", F.lit("latest"))
+    return fixed.select(*PART_COLUMNS).unionByName(pending).unionByName(
+        latest, allowMissingColumns=True).select(*PART_COLUMNS)
+
+
+def _bucket(case_buckets: int) -> F.Column:
+    """Name of a part's bucket: month and case bucket for fixed rows, else case bucket."""
+    case = F.pmod(F.xxhash64("case_id"), F.lit(case_buckets)).cast("string")
+    month = F.coalesce(F.substring(F.col("new_ts").cast("string"), 1, 7), F.lit("untimed"))
+    return F.when(F.col("kind") == "fixed", F.concat_ws("_", month, case)).otherwise(
+        F.concat(F.lit("open_"), case))
+
+
+def _read_buckets(spark: SparkSession, root: str, buckets: dict[str, int]) -> DataFrame:
+    """The parts in ``buckets``, a map of bucket names to the commits that wrote them."""
+    paths = [f"{root}/buckets/commit={n}/bucket={b}" for b, n in sorted(buckets.items())]
+    if not paths:
+        return spark.createDataFrame([], PART_SCHEMA)
+    return spark.read.schema(PART_SCHEMA).parquet(*paths)
+
+
+def commit_days(source: DataFrame, root: str, days: dict[dt.date, int], as_of=REPORT_AS_OF,
+                case_buckets: int = CASE_BUCKETS) -> None:
+    """Merge the rows of load days, given with their numbers of rows, into the table."""
+    spark, known = source.sparkSession, current_list(source.sparkSession, root)
+    number = known["commit"] + 1
+    loaded = F.to_date("loaded_at")
+    batch = source.where(  # the bounds reach the scan
+        (F.col("loaded_at") >= ntz_literal(min(days))) &
+        (F.col("loaded_at") < ntz_literal(max(days) + dt.timedelta(days=1))) &
+        loaded.isin(*days))
+    repair.flagged_records(batch).withColumn("load_date", loaded).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(f"{root}/audit")
+    new = day_parts(batch, as_of)
+    touched = {r[0] for r in new.select(_bucket(case_buckets)).distinct().collect()}
+    before = _read_buckets(spark, root, {b: n for b, n in known["buckets"].items() if b in touched})
+    _fold(before.unionByName(new)).withColumn("bucket", _bucket(case_buckets)).write.mode(
+        "overwrite").partitionBy("bucket").parquet(f"{root}/buckets/commit={number}")
+    entry = json.dumps({
+        "days": known["days"] | {d.isoformat(): n for d, n in days.items()},
+        "buckets": known["buckets"] | dict.fromkeys(sorted(touched), number)})
+    spark.createDataFrame([(entry,)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{root}/lists/{number}")
+    logger.info("commit %d: load days %s to %s, %d buckets", number, min(days), max(days), len(touched))
 
 
 def read_kept(spark: SparkSession, root: str) -> DataFrame:
-    """Rows kept by the repair of every committed day, with repaired times."""
-    committed = committed_days(spark, root)
-    if not committed:
-        raise FileNotFoundError(f"no committed batch below {root}")
-    parts = _read_parts(spark, root, committed)
-    latest = parts.where(F.col("kind") == "latest").groupBy("case_id") \
-        .agg(F.max("new_ts").alias("_latest"))
-    pending = parts.where(F.col("kind") == "pending").drop("new_ts") \
-        .join(latest, "case_id", "left").withColumnRenamed("_latest", "new_ts")
-    fixed = parts.where(F.col("kind") == "fixed")
-    candidates = fixed.select(*ROW_COLUMNS, "new_ts").unionByName(
-        pending.select(*ROW_COLUMNS, "new_ts"))
-    kept = _winners(candidates)
-    return kept.drop("timestamp").withColumnRenamed("new_ts", "timestamp").select(*ROW_COLUMNS)
+    """Rows kept by the repair of every committed day, with repaired times.
+
+    A fixed row always wins over a pending one with its key.  So only the pending rows are
+    reduced to winners, and those whose key a fixed row has are left out.
+    """
+    known = current_list(spark, root)
+    if not known["commit"]:
+        raise FileNotFoundError(f"no committed day below {root}")
+    of_kind = lambda prefix: _read_buckets(
+        spark, root, {b: n for b, n in known["buckets"].items() if b.startswith("open_") == prefix})
+    fixed, waiting = of_kind(False), of_kind(True)
+    latest = waiting.where("kind = 'latest'").select("case_id", "new_ts")
+    pending = _winners(waiting.where("kind = 'pending'").drop("new_ts", "kind").join(
+        latest, "case_id", "left"))
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"f.{c}")) for c in KEY]
+    taken = fixed.alias("f").join(pending.select(*KEY).alias("p"), same, "left_semi").select(*KEY)
+    pending = pending.alias("p").join(taken.alias("f"), same, "left_anti")
+    rows = [F.col("new_ts").alias("timestamp") if c == "timestamp" else F.col(c) for c in ROW_COLUMNS]
+    return fixed.select(*rows).unionByName(pending.select(*rows))
 
 
 def read_cleaned(spark: SparkSession, root: str, default: str = "Unknown") -> DataFrame:
     """The cleaned table: current kept rows with resources imputed from current modes."""
     kept = read_kept(spark, root)
-    modes = repair.activity_resource_mode(kept.select("activity", "resource"), default)
-    imputed = repair.impute_resources(kept, modes=modes, default=default)
-    return repair.finalize_event_log(imputed).select(*ROW_COLUMNS)
+    return repair.finalize_event_log(repair.impute_resources(kept, default=default)).select(*ROW_COLUMNS)
 
 
-def run_incremental(spark: SparkSession, source: DataFrame, root: str,
-                    as_of=REPORT_AS_OF, parallel_batches: int = 8) -> DataFrame:
-    """Run every load day of ``source`` that is new or has grown since it was committed
-    under ``root``, oldest first, and return the cleaned table.
-
-    A day's parts depend only on its own rows, so up to ``parallel_batches``
-    consecutive days are written at once (as concurrent Spark jobs).  A crash in
-    between leaves a gap, which the next run fills.
-    """
-    # The load days with their row counts: one short row per day, the batch schedule.
+def run_incremental(spark: SparkSession, source: DataFrame, root: str, as_of=REPORT_AS_OF,
+                    days_per_commit: int = DAYS_PER_COMMIT, case_buckets: int = CASE_BUCKETS
+                    ) -> DataFrame:
+    """Commit every load day of ``source`` that is new or has grown, oldest first, to the table
+    below ``root``, and return the cleaned table."""
+    # The load days with their row counts: one short row per day.
     days = {r[0]: r[1] for r in source.groupBy(F.to_date("loaded_at")).count().collect()}
-    done = committed_days(spark, root)
-    todo = sorted(d for d, n in days.items() if n > done.get(d, 0))
-    workers = max(1, parallel_batches)
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        for i in range(0, len(todo), workers):
-            window = todo[i:i + workers]
-            list(pool.map(lambda d: apply_batch(source, root, d, days[d], as_of), window))
-            logger.info("committed load dates %s to %s", window[0], window[-1])
+    done = current_list(spark, root)["days"]
+    todo = sorted(d for d, n in days.items() if n > done.get(d.isoformat(), 0))
+    for i in range(0, len(todo), days_per_commit):
+        commit_days(source, root, {d: days[d] for d in todo[i:i + days_per_commit]}, as_of, case_buckets)
     return read_cleaned(spark, root)
 
 
 def incremental_clean_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay ``order_events`` day by day of ``loaded_at`` into a fresh cleaned table."""
+    """Land ``order_events`` in order of ``loaded_at`` in a fresh cleaned table."""
     root = fresh_dir(spark, "incremental_clean_merge")
     return run_incremental(spark, order_events(spark, tables_dir), root)

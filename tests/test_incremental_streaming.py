@@ -4,7 +4,10 @@ survive a restart."""
 from __future__ import annotations
 
 import datetime as dt
+import json
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from logmend.operators import checks, repair
@@ -42,7 +45,7 @@ def _log(spark):
 def test_incremental_equals_batch_and_rerun_changes_nothing(spark):
     log = _log(spark)
     root = fresh_dir(spark, "test-incremental")
-    got = incremental.run_incremental(spark, log, root, AS_OF, parallel_batches=2)
+    got = incremental.run_incremental(spark, log, root, AS_OF, days_per_commit=2)
     want = repair.clean_event_log(log, AS_OF)
     assert sorted(got.collect()) == sorted(want.collect())
     again = incremental.run_incremental(spark, log, root, AS_OF)
@@ -55,24 +58,38 @@ def test_incremental_resumes_after_a_stop(spark):
     log = _log(spark)
     root = fresh_dir(spark, "test-incremental")
     first = log.where(F.col("loaded_at") < F.lit(D(2025, 1, 3)))
-    partial = incremental.run_incremental(spark, first, root, AS_OF, parallel_batches=1)
+    partial = incremental.run_incremental(spark, first, root, AS_OF, days_per_commit=1)
     assert sorted(partial.collect()) == sorted(repair.clean_event_log(first, AS_OF).collect())
     # A later run sees the committed days and processes only the new ones.
-    got = incremental.run_incremental(spark, log, root, AS_OF, parallel_batches=1)
+    got = incremental.run_incremental(spark, log, root, AS_OF, days_per_commit=1)
     assert sorted(got.collect()) == sorted(repair.clean_event_log(log, AS_OF).collect())
 
 
-def test_incremental_after_compaction(spark):
+def test_only_touched_buckets_are_rewritten_and_a_stopped_commit_leaves_no_trace(spark, monkeypatch):
     log = _log(spark)
     root = fresh_dir(spark, "test-incremental")
     first = log.where(F.col("loaded_at") < F.lit(D(2025, 1, 3)))
-    incremental.run_incremental(spark, first, root, AS_OF, parallel_batches=1)
-    assert incremental.compact(spark, root) == dt.date(2025, 1, 2)
-    got = incremental.run_incremental(spark, log, root, AS_OF, parallel_batches=2)
+    incremental.run_incremental(spark, first, root, AS_OF, days_per_commit=1, case_buckets=64)
+    before = incremental.current_list(spark, root)
+    assert (before["commit"], sorted(before["days"])) == (2, ["2025-01-01", "2025-01-02"])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:  # the buckets are written, the list is not
+        m.setattr(incremental, "json", SimpleNamespace(dumps=stop, loads=json.loads))
+        with pytest.raises(RuntimeError):
+            incremental.run_incremental(spark, log, root, AS_OF, days_per_commit=1, case_buckets=64)
+    assert incremental.current_list(spark, root) == before
+    assert sorted(incremental.read_cleaned(spark, root).collect()) == \
+        sorted(repair.clean_event_log(first, AS_OF).collect())
+
+    got = incremental.run_incremental(spark, log, root, AS_OF, days_per_commit=1, case_buckets=64)
     assert sorted(got.collect()) == sorted(repair.clean_event_log(log, AS_OF).collect())
-    incremental.compact(spark, root)
-    again = incremental.read_cleaned(spark, root)
-    assert sorted(again.collect()) == sorted(repair.clean_event_log(log, AS_OF).collect())
+    after = incremental.current_list(spark, root)
+    case_b = {r[0] for r in log.where("case_id = 'B'").selectExpr("pmod(xxhash64(case_id), 64)").collect()}
+    kept = {b for b, n in after["buckets"].items() if before["buckets"].get(b) == n}
+    assert kept == {b for b in before["buckets"] if int(b.split("_")[1]) in case_b} != set()
 
 
 def _stage(spark, log, folder):

@@ -25,14 +25,12 @@ def test_rows_that_land_later_on_a_committed_day_are_read(spark):
     assert sorted(got.collect()) == _cleaned(log)
 
 
-def test_day_that_lands_after_a_later_day_was_compacted(spark):
+def test_day_that_lands_after_a_later_day(spark):
     log, root = _log(spark), fresh_dir(spark, "test-late")
     second_day = F.to_date("loaded_at") == F.lit(dt.date(2025, 1, 2))
     incremental.run_incremental(spark, log.where(~second_day), root, AS_OF)
-    incremental.compact(spark, root)
     got = incremental.run_incremental(spark, log, root, AS_OF)
     assert sorted(got.collect()) == _cleaned(log)
-    incremental.compact(spark, root)
     assert sorted(incremental.read_cleaned(spark, root).collect()) == _cleaned(log)
 
 
