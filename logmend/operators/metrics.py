@@ -216,7 +216,8 @@ def transitions(log: DataFrame, by: list[str] | None = None,
         group_col = "_group"
     nxt = with_next(
         timed, group_col, [F.col("timestamp"), F.col("event_id")],
-        epoch_micros(F.col("timestamp")), ["activity", "timestamp"], max_rows=max_rows,
+        [epoch_micros(F.col("timestamp")), F.col("event_id")], ["activity", "timestamp"],
+        max_rows=max_rows,
     )
     pairs = nxt.where(F.col("next_timestamp").isNotNull()).select(
         *by, "case_id",

@@ -11,13 +11,12 @@ case, carries what crosses a chunk border: row-number offsets, the next
 chunk's first row, the last non-NULL value of earlier chunks.  The summary has
 one row per ordinary case and at most ``MAX_CHUNKS + 1`` rows per large one.
 
-The set of large cases is bounded by ``total_rows / max_rows``, so it is read
-once on the driver and broadcast; their split points are written once and
-broadcast.  Ordinary cases take chunk 0.  When no case is large, the per-case
+Ordinary cases take chunk 0.  When no case is large, the per-case
 windows run as they are and the only extra cost is the size aggregate.  Split
 points only need to respect the order, not to be exact, so approximate
-percentiles are enough.  Rows whose order key is NULL sort last and share the
-last chunk.
+percentiles are enough; their table is broadcast up to a checked size.  Many rows of
+a case may share one time, or have none (NULLs sort last): those are split again by the
+next order key, such as ``event_id``.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmend.operators.lookup import materialize_small
+from logmend.operators.lookup import MAX_BROADCAST_ROWS, materialize_small
 
 # Rows per case above which a case is split into chunks.
 DEFAULT_MAX_CASE_ROWS = 2_000_000
@@ -38,6 +37,7 @@ MAX_CHUNKS = 4096
 CASE_NULL = "_case_null"
 CASE_KEY = "_case_key"
 CHUNK = "_chunk"
+TIED = "_tied"
 
 
 def _with_case_keys(df: DataFrame, case_col: str) -> DataFrame:
@@ -47,46 +47,61 @@ def _with_case_keys(df: DataFrame, case_col: str) -> DataFrame:
     )
 
 
-def assign_chunks(df: DataFrame, case_col: str, split_key: Column,
+def assign_chunks(df: DataFrame, case_col: str, split_key: Column | list[Column],
                   max_rows: int = DEFAULT_MAX_CASE_ROWS) -> DataFrame:
     """Add the null-safe case key columns and ``_chunk``.
 
     ``split_key`` is a ``long`` that orders rows within a case (for example a
-    time in microseconds); equal keys land in one chunk.
+    time in microseconds), or a list of them, the later ones for rows equal in the
+    earlier ones.  Rows equal in all of them land in one chunk.
     """
     return _chunked(df, case_col, split_key, max_rows)[0]
 
 
-def _chunked(df: DataFrame, case_col: str, split_key: Column,
+def _chunked(df: DataFrame, case_col: str, split_key: Column | list[Column],
              max_rows: int) -> tuple[DataFrame, bool]:
     """:func:`assign_chunks` and whether any case was split."""
-    keyed = _with_case_keys(df, case_col).withColumn("_split_key", split_key)
-    counts = keyed.groupBy(CASE_NULL, CASE_KEY).agg(F.count(F.lit(1)).alias("_n"))
-    # At most total_rows / max_rows cases can be large: a bounded table.
-    hot_rows = counts.where(F.col("_n") > F.lit(max_rows)).collect()
-    n_hot = len(hot_rows)
-    if n_hot == 0:
-        return keyed.withColumn(CHUNK, F.lit(0).cast("int")).drop("_split_key"), False
-    hot = df.sparkSession.createDataFrame(hot_rows, counts.schema)
-    largest = max(r["_n"] for r in hot_rows)
+    keys = split_key if isinstance(split_key, list) else [split_key]
+    rows = _with_case_keys(df, case_col).withColumns(
+        {CHUNK: F.lit(0).cast("bigint"), TIED: F.lit(True)})
+    for i, key in enumerate(keys):
+        rows, found = _split_ties(rows.withColumn("_split_key", key), max_rows)
+        if not found:
+            return rows.drop(TIED), i > 0
+    return rows.drop(TIED), True
+
+
+def _split_ties(rows: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """Split large chunks whose rows are equal in all earlier keys by ``_split_key``.
+
+    Rows equal to a split point, and those without a key, get chunks of their own, so that a
+    later key can split them further.
+    """
+    group = [CASE_NULL, CASE_KEY, CHUNK]
+    large = rows.where(TIED).groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where(
+        F.col("_n") > F.lit(max_rows))
+    n_large, largest = large.agg(F.count(F.lit(1)), F.max("_n")).first()
+    if not n_large:
+        return rows.drop("_split_key"), False
     n_chunks = max(2, min(MAX_CHUNKS, math.ceil(largest / max_rows)))
     fractions = [i / n_chunks for i in range(1, n_chunks)]
-    accuracy = max(10_000, 4 * n_chunks)
-    splits = (
-        keyed.join(F.broadcast(hot.select(CASE_NULL, CASE_KEY)), [CASE_NULL, CASE_KEY], "left_semi")
-        .where(F.col("_split_key").isNotNull())
-        .groupBy(CASE_NULL, CASE_KEY)
-        .agg(F.percentile_approx("_split_key", fractions, accuracy).alias("_splits"))
-    )
-    splits, _ = materialize_small(splits)
-    joined = keyed.join(F.broadcast(splits), [CASE_NULL, CASE_KEY], "left")
-    below = F.size(F.filter(F.col("_splits"), lambda s: s <= F.col("_split_key")))
-    chunk = (
-        F.when(F.col("_splits").isNull(), F.lit(0))
-        .when(F.col("_split_key").isNull(), F.lit(n_chunks))
-        .otherwise(below)
+    # Small tables are broadcast, so that a large case is not shuffled for them.
+    small = F.broadcast if n_large * n_chunks <= MAX_BROADCAST_ROWS else lambda table: table
+    splits, _ = materialize_small(
+        rows.where(TIED).join(small(large.select(*group)), group, "left_semi").groupBy(*group)
+        .agg(F.coalesce(F.percentile_approx("_split_key", fractions, max(10_000, 4 * n_chunks)),
+                        F.array().cast("array<bigint>")).alias("_splits")))
+    key, points = F.col("_split_key"), F.col("_splits")
+    on_point = F.coalesce(F.array_contains(points, key), F.lit(False))
+    place = (
+        F.when(points.isNull(), F.lit(0))
+        .when(key.isNull(), F.lit(2 * MAX_CHUNKS))
+        .otherwise(2 * F.size(F.filter(points, lambda s: s <= key)) - on_point.cast("int"))
     )
-    return joined.withColumn(CHUNK, chunk.cast("int")).drop("_splits", "_split_key"), True
+    return rows.join(small(splits), group, "left").withColumns({
+        CHUNK: F.col(CHUNK) * (2 * MAX_CHUNKS + 1) + place,
+        TIED: F.when(points.isNull(), F.col(TIED)).otherwise(key.isNull() | on_point),
+    }).drop("_splits", "_split_key"), True
 
 
 def _chunk_window(order_cols: list[Column]) -> Window:
@@ -105,7 +120,7 @@ def _drop_keys(df: DataFrame) -> DataFrame:
     return df.drop(CASE_NULL, CASE_KEY, CHUNK)
 
 
-def sequence_number(df: DataFrame, case_col: str, order_cols: list[Column], split_key: Column,
+def sequence_number(df: DataFrame, case_col: str, order_cols: list[Column], split_key: Column | list[Column],
                     out: str = "event_seq", max_rows: int = DEFAULT_MAX_CASE_ROWS) -> DataFrame:
     """1-based rank of each row within its case (NULL case a group of its own)."""
     chunked, split = _chunked(df, case_col, split_key, max_rows)
@@ -124,7 +139,7 @@ def sequence_number(df: DataFrame, case_col: str, order_cols: list[Column], spli
     return _drop_keys(out_df.drop("_rn", "_offset"))
 
 
-def with_next(df: DataFrame, case_col: str, order_cols: list[Column], split_key: Column,
+def with_next(df: DataFrame, case_col: str, order_cols: list[Column], split_key: Column | list[Column],
               cols: list[str], prefix: str = "next_",
               max_rows: int = DEFAULT_MAX_CASE_ROWS) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the value on the next row of the case
@@ -161,7 +176,7 @@ def with_next(df: DataFrame, case_col: str, order_cols: list[Column], split_key:
 
 
 def fill_forward_backward(df: DataFrame, case_col: str, order_cols: list[Column],
-                          split_key: Column, value: str, out: str | None = None,
+                          split_key: Column | list[Column], value: str, out: str | None = None,
                           max_rows: int = DEFAULT_MAX_CASE_ROWS) -> DataFrame:
     """Fill NULLs of ``value`` with the nearest earlier non-NULL value of the case
     in ``order_cols`` order, else the nearest later one.

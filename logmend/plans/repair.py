@@ -362,7 +362,7 @@ def sequence_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = order_events(spark, tables_dir).select("event_id", "case_id", "activity", "timestamp")
     return ordered.sequence_number(
         log, "case_id", [F.col("timestamp").asc_nulls_last(), F.col("event_id").asc()],
-        epoch_micros(F.col("timestamp")),
+        [epoch_micros(F.col("timestamp")), F.col("event_id")],
     )
 
 

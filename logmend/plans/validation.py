@@ -188,7 +188,7 @@ def sequence_conformance(log: DataFrame, template: DataFrame,
         .where(F.col("case_id").isNotNull()).dropDuplicates(["event_id"])
     numbered = ordered.sequence_number(
         events, "case_id", [F.col("timestamp").asc_nulls_last(), F.col("event_id").asc()],
-        epoch_micros(F.col("timestamp")), out="_seq",
+        [epoch_micros(F.col("timestamp")), F.col("event_id")], out="_seq",
     )
     # Steps are numbered by their order, so gaps in ``step_no`` do not matter.
     steps = template.select(

@@ -67,3 +67,18 @@ def test_fill_matches_forward_then_backward(spark):
                           .otherwise(F.col("timestamp")))
     cols = ["event_id", "timestamp"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_one_time_for_most_of_a_case_is_split_by_event_id(spark):
+    rows = [(i, "BIG", "a", None if i % 3 == 0 else D(2025, 1, 1 + (i % 50 == 1))) for i in range(900)]
+    log = spark.createDataFrame(rows, "event_id bigint, case_id string, activity string, "
+                                      "timestamp timestamp_ntz")
+    keys = [epoch_micros(F.col("timestamp")), F.col("event_id")]
+    sizes = ordered.assign_chunks(log, "case_id", keys, max_rows=60).groupBy("_chunk").count()
+    assert max(r["count"] for r in sizes.collect()) <= 120  # 588 rows share a time, 300 have none
+    order = [F.col("timestamp").asc_nulls_last(), F.col("event_id").asc()]
+    got = ordered.sequence_number(log, "case_id", order, keys, max_rows=60)
+    want = log.withColumn("event_seq", F.row_number().over(
+        Window.partitionBy("case_id").orderBy(*order)))
+    assert sorted(got.select("event_id", "event_seq").collect()) == \
+        sorted(want.select("event_id", "event_seq").collect())
