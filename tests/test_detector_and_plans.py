@@ -25,6 +25,9 @@ def test_detector_beats_majority_on_held_out_cases(spark):
     total = labelled.count()
     # Always answering "no issue" gets none of the labelled rows right.
     assert total > 0 and hits / total > 0.8
+    found = {r.issue_type: r.share for r in labelled.groupBy("issue_type").agg(
+        F.avg((F.col("predicted_issue") == F.col("issue_type")).cast("int")).alias("share")).collect()}
+    assert len(found) == 5 and min(found.values()) > 0.6, found
     clean_rows = pred.where(F.col("issue_type").isNull())
     assert clean_rows.where(F.col("predicted_issue") == "NONE").count() / clean_rows.count() > 0.99
 

@@ -11,9 +11,11 @@ import random
 
 import pytest
 
-from logmend.operators import activities, backfill, changes, orders
+from logmend.operators import activities, backfill, changes, late_orders, orders
+from logmend.plans import orders as plans_orders
 from logmend.schema import ORDER_CASES_SCHEMA, ORDER_EVENTS_SCHEMA, PROCESS_STEPS_SCHEMA
 from logmend.sources.published import current_version, publish, read_published
+from tests.conftest import data_dir
 from tests.fixture_log import AS_OF, dirty_log
 
 D = dt.datetime
@@ -192,3 +194,26 @@ def test_readers_see_whole_versions(spark, tmp_path):
     assert read_published(spark, root, "a").count() == 1
     publish({"a": spark.range(7), "b": spark.range(7)}, root)
     assert [read_published(spark, root, t).count() for t in "ab"] == [7, 7] and old.count() == 1
+
+
+def test_order_progress_uses_nothing_after_picking(spark):
+    steps = [("Online", 1, "Place", "Web", 1, 10), ("Online", 2, "Pay", "Web", 1, 20),
+             ("Online", 3, "Picking", "Crew", 1, 30), ("Online", 4, "Ship", "Courier", 1, 999)]
+    plan = spark.createDataFrame(steps, PROCESS_STEPS_SCHEMA)
+    at = lambda minute, micro=0: D(2025, 1, 1, 10, minute, 0, micro)
+    log = events(spark, [
+        (1, "A", "Place", at(0), None, "Online"), (2, "A", "Picking", at(15), None, "Online"),
+        (3, "A", "Ship", at(45), None, "Online"), (4, "B", "Place", at(30), None, "Online"),
+        (5, "B", "Pay", at(0), None, "Online"), (6, "B", "Picking", at(20), None, "Online"),
+        (7, "B", "Ship", at(50, 1), None, "Online"), (8, "C", "Picking", at(0), None, "Online"),
+        (9, "C", "Ship", at(1), None, "Online"), (10, "D", "Picking", at(0), None, "Online")])
+    found = late_orders.order_progress(log.unionByName(log), plan, as_of=AS_OF)
+    assert rows(found, "case_id", "late", "used_share") == {
+        ("A", False, 0.5), ("B", True, 1.0), ("C", False, None)}
+
+
+def test_late_orders_are_warned_in_time(spark):
+    found = plans_orders.late_order_warning(spark, data_dir("sf0.1"))
+    late, warned, both, n = found.selectExpr(
+        "count_if(late)", "count_if(warned)", "count_if(late and warned)", "count(*)").first()
+    assert n > 10_000 and late > 20 and both / late > 0.8 and both / warned > 0.8
