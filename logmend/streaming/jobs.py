@@ -3,16 +3,17 @@ ingest and low-latency repair."""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmend.functions.timefmt import add_micros, epoch_micros, ntz_literal
+from logmend.functions.timefmt import add_micros, epoch_micros
 from logmend.operators.checks import checks_from_totals
 from logmend.operators.repair import as_of_literal
 from logmend.schema import LANDING_LINES_SCHEMA, ORDER_EVENTS_SCHEMA
-from logmend.session import path_exists
+from logmend.session import materialize, path_exists
 from logmend.sources import landing
 
 logger = logging.getLogger(__name__)
@@ -178,50 +179,54 @@ def read_channel_summary(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- hourly load counts
 
+HOUR_MICROS = 3_600_000_000
+
+
+def _hour(time: Column) -> Column:
+    """Start of the hour of a zone-less time."""
+    return add_micros(time, -F.pmod(epoch_micros(time), F.lit(HOUR_MICROS)))
+
+
 def stream_hourly_load_counts(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str,
-                              lateness: str = "0 seconds", available_now: bool = True):
-    """Rows, labelled rows and missing times per one-hour window of ``loaded_at``
-    and channel.
-
-    A watermark on ``loaded_at`` lets the state store drop windows that can no
-    longer change.  Windows are written as they change (update mode), each
-    batch to its own folder; the newest version of a window is its final
-    value.
+                              lateness: dt.timedelta = dt.timedelta(0), available_now: bool = True):
+    """Rows, labelled rows and missing times per one-hour window of ``loaded_at`` and channel.
+
+    A window closes once a row was loaded ``lateness`` after its end.  It is then written to
+    ``out/closed``, once.  Windows that can still change are carried from batch to batch in
+    ``out/open``, so a restart goes on where the last batch ended, and a batch that runs again
+    overwrites its own folders.  Rows that come after their window closed go to ``out/late``.
     """
-    # Watermarks need a zoned timestamp.  The load time's wall clock is read
-    # as a UTC instant (through its epoch microseconds), so hour windows and
-    # their starts do not depend on the session zone.
-    counts = (
-        feed.withColumn("_loaded", F.timestamp_micros(epoch_micros(F.col("loaded_at"))))
-        .withWatermark("_loaded", lateness)
-        .groupBy(F.window("_loaded", "1 hour").alias("w"), "channel")
-        .agg(F.count(F.lit(1)).alias("rows"),
-             F.count("issue_type").alias("labelled"),
-             F.count_if(F.col("timestamp").isNull()).alias("missing_timestamps"))
-        .select(add_micros(ntz_literal("1970-01-01 00:00:00"), F.unix_micros("w.start"))
-                .alias("window_start"), "channel", "rows", "labelled", "missing_timestamps")
-    )
+    counted = ["rows", "labelled", "missing_timestamps"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(f"{out}/windows", batch_id))
+        counts = materialize(batch.groupBy(_hour(F.col("loaded_at")).alias("window_start"), "channel").agg(
+            F.count(F.lit(1)).alias("rows"), F.count("issue_type").alias("labelled"),
+            F.count_if(F.col("timestamp").isNull()).alias("missing_timestamps"),
+            F.max("loaded_at").alias("newest")), "hourly-counts")
+        before = _latest_batch(batch.sparkSession, f"{out}/open", batch_id)
+        both = counts if before is None else before.unionByName(counts)
+        closing = lambda rows: _hour(rows.agg(F.max("newest")).scalar() - F.lit(lateness))
+        in_time = both
+        if before is not None:
+            is_late = F.coalesce(F.col("window_start") < closing(before), F.lit(False))
+            counts.where(is_late).write.mode("overwrite").parquet(_batch_path(f"{out}/late", batch_id))
+            in_time = both.where(~is_late)
+        # The newest row's window is open, so the time that has been reached is never lost.
+        windows = in_time.groupBy("window_start", "channel").agg(
+            *[F.sum(c).alias(c) for c in counted], F.max("newest").alias("newest"))
+        closed = F.coalesce(F.col("window_start") < closing(both), F.lit(False))
+        windows.where(closed).drop("newest").write.mode("overwrite").parquet(
+            _batch_path(f"{out}/closed", batch_id))
+        windows.where(~closed).write.mode("overwrite").parquet(_batch_path(f"{out}/open", batch_id))
 
-    return (counts.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=available_now)
-            .start())
+    return (feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=available_now).start())
 
 
 def read_hourly_load_counts(spark: SparkSession, out: str) -> DataFrame:
-    versions = spark.read.parquet(f"{out}/windows")
-    newest = versions.groupBy("window_start", F.col("channel").isNull().alias("_cn"),
-                              F.coalesce("channel", F.lit("")).alias("_ck")) \
-        .agg(F.max("batch_id").alias("batch_id"))
-    cond = [versions["window_start"] == newest["window_start"],
-            versions["channel"].isNull() == newest["_cn"],
-            F.coalesce(versions["channel"], F.lit("")) == newest["_ck"],
-            versions["batch_id"] == newest["batch_id"]]
-    return versions.join(newest, cond, "left_semi").select(
-        "window_start", "channel", F.col("rows").cast("bigint"),
-        F.col("labelled").cast("bigint"), F.col("missing_timestamps").cast("bigint"))
+    """All closed windows, and the open ones as they are now."""
+    closed = spark.read.parquet(f"{out}/closed").drop("batch_id")
+    return closed.unionByName(_latest_batch(spark, f"{out}/open", 2 ** 62).drop("newest"))
 
 
 # ---------------------------------------------------------------- landing ingest

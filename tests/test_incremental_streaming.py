@@ -134,3 +134,25 @@ def test_stream_channel_summary_and_clean_events(spark):
     assert out.where(F.col("timestamp") > "2026-01-01").count() == 0
     # The replayed row and the late duplicate are emitted once.
     assert out.where(F.col("event_id").isin(5, 7)).count() == 1
+
+
+def test_hourly_windows_are_written_once_and_survive_a_restart(spark):
+    log = _log(spark).unionByName(_log(spark).where("event_id = 2"))
+    root = fresh_dir(spark, "test-stream")
+    at = F.col("loaded_at")
+    late = log.where("event_id = 1").withColumn("loaded_at", F.lit(D(2025, 1, 1, 12, 59)))
+    parts = [log.where(at < F.lit(D(2025, 1, 1, 12, 30))), log.where(F.col("event_id") == 3),
+             log.where(at >= F.lit(D(2025, 1, 2))), late]
+    for i, part in enumerate(parts):  # one file each, with a restart after every one
+        part.coalesce(1).write.parquet(f"{root}/feed/part={i}")
+        feed = jobs.read_event_feed(spark, f"{root}/feed/*")
+        jobs.run_to_end(jobs.stream_hourly_load_counts(
+            spark, feed, f"{root}/out", f"{root}/ckpt", dt.timedelta(minutes=30)))
+    want = log.groupBy(F.date_format(at, "MM-dd HH"), "channel").agg(
+        F.count("*"), F.count("issue_type"), F.count_if(F.col("timestamp").isNull()))
+    got = jobs.read_hourly_load_counts(spark, f"{root}/out").withColumn(
+        "window_start", F.date_format("window_start", "MM-dd HH"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    closed = spark.read.parquet(f"{root}/out/closed")
+    assert closed.count() == closed.select("window_start", "channel").distinct().count() > 3
+    assert [r.rows for r in spark.read.parquet(f"{root}/out/late").collect()] == [1]
