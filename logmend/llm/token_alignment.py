@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
-from logmend.llm.token_cache import SPACED_WORD, TokenCache, text_runs
+from logmend.llm.token_cache import (BYTE_LETTERS, SPACED_WORD, SPELLED_LETTERS, TokenCache,
+                                     text_runs)
 from logmend.session import materialize
 
 LANE_BYTES = 512
@@ -31,7 +32,7 @@ LINKS_AT_ONCE = 1 << 20
 BROADCAST_PAIRS = 1 << 20
 SPACE = "▁"
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
-PLAIN_WORD = re.compile(" [A-Za-z]+")
+PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 IDS = ArrayType(IntegerType())
 ALIGNMENT = StructType([
@@ -63,15 +64,13 @@ class TokenizerPair:
 
         def a_ids(word: str) -> list[int]:
             if PLAIN_WORD.fullmatch(word):  # a single unit to merge, its space spelled out
-                return [token.id for token in merge(spelled_space + word[1:])]
+                return [token.id for token in merge(
+                    BYTE_LETTERS[32] + word[1:].translate(SPELLED_LETTERS))]
             return a.encode(word, add_special_tokens=False).ids
 
         self.a = TokenCache(a_ids)
         self.b = TokenCache(lambda word: b.encode(word[1:]) or space)
-        shown = {chr(i) for i in (*range(33, 127), *range(161, 173), *range(174, 256))}
-        hidden = iter(range(256, 512))
-        letters = {chr(i) if chr(i) in shown else chr(next(hidden)): i for i in range(256)}
-        spelled_space = next(shown for shown, byte in letters.items() if byte == 32)
+        letters = {letter: byte for byte, letter in enumerate(BYTE_LETTERS)}
         spelled = {i: bytes(map(letters.get, token)) for token, i in a.get_vocab(False).items()}
         self.a_bytes = np.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], object)
         self.b_bytes = np.array([self._piece_bytes(b.id_to_piece(i)) for i in range(len(b))], object)

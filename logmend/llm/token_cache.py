@@ -16,6 +16,19 @@ RUN_CHARS = 1 << 20
 SPACED_WORD = re.compile(r".[^ ]*(?:(?<=\s) [^ ]*)*", re.DOTALL)
 
 
+def _byte_letters() -> list[str]:
+    """The letter that stands for each byte in a byte-level vocabulary."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return [chr(byte if byte in shown else next(hidden)) for byte in range(256)]
+
+
+BYTE_LETTERS = _byte_letters()
+# Western letters as a byte-level vocabulary spells them; ASCII letters stand for themselves.
+SPELLED_LETTERS = {letter: "".join(BYTE_LETTERS[b] for b in chr(letter).encode())
+                   for letter in range(0xC0, 0x100)}
+
+
 class TokenCache(dict):
     """Encodes texts that are cut into words, each distinct word once.
 

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logmend.llm.token_cache import TokenCache, text_runs
+from logmend.llm.token_cache import SPELLED_LETTERS, TokenCache, text_runs
 from logmend.llm.wavelet import TokenFile, write_tokens
 from logmend.session import fresh_dir, local_path, materialize
 
@@ -33,7 +33,7 @@ FILES = "part int, piece int, path string, documents long, tokens long"
 SPANS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 # Python takes these for white space, tokenizers don't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
-MARKED_WORD = re.compile(r'([a-z]+)([.,;:!?)"]*)')
+MARKED_WORD = re.compile(r'([a-zß-öø-ÿ]+)([.,;:!?)"]*)')
 
 
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:
@@ -41,6 +41,15 @@ def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(local_path(path))
 
 
+def _is_western(text: str) -> bool:
+    """Whether a text only has characters whose lower case does not depend on others."""
+    try:
+        text.encode("cp1252")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 @lru_cache(maxsize=1)
 def _words_and_cache(source: str) -> tuple[Callable[[str], Iterable[str]], TokenCache]:
     from tokenizers import Tokenizer
@@ -51,13 +60,14 @@ def _words_and_cache(source: str) -> tuple[Callable[[str], Iterable[str]], Token
     merge = tokenizer.model.tokenize
 
     def split(text: str) -> Iterable[str]:
-        if text.isascii() and not added.search(lower := text.lower()):
-            text = lower
+        if _is_western(text) and not added.search(lower := text.lower()):
+            text = lower  # as the tokenizer does, letter by letter
         return [text] if SEPARATORS.search(text) else text.split()
 
     def encode(word: str) -> list[int]:
         if plain := MARKED_WORD.fullmatch(word):  # nothing to normalise or split further
-            return [token.id for part in plain.groups() if part for token in merge(part)]
+            return [token.id for part in plain.groups() if part
+                    for token in merge(part.translate(SPELLED_LETTERS))]
         return tokenizer.encode(word, add_special_tokens=False).ids
 
     return split, TokenCache(encode)

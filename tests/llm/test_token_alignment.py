@@ -14,7 +14,7 @@ from logmend.llm import token_alignment as ta
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], f)
          for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 SYMBOLS = [*"  \n\t\r\x1c\x85\xa0abcTHE'sd.,!?09é́Σσ漢字😀▁<>|​　", "  ", " \n", "<|endoftext|>",
-           "<s>", "<0x41>", "the ", " of", "'ll", "ing", "    ", "<unk>", "----"]
+           "<s>", "<0x41>", "the ", " of", "'ll", "ing", "    ", "<unk>", "----", " été", " À", " ÷×", "ÿß"]
 
 
 def direct(texts):

@@ -15,7 +15,8 @@ from logmend.llm.token_files import read_token_files, write_token_files
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = ["The picking list, THE LIST.", None, "", "  \n", "it's <|endoftext|> o'Sullivan's #2",
          "<|ENDOFTEXT|> x", "ΑΣ İstanbul é É ﬁ", "a\x1cb !\x1c? \x85c\xa0d　e", "12,000.50 a1b2 ***",
-         "word " * 5000, "x" * 4000, "don't. (yes) \"no\" end"]
+         "Été ÀÉ, Straße: ÿ œŒ “Quoted” – ŠŽ ÷ × ª º µ ñÑ\xadx e\u0301", "".join(map(chr, range(32, 0x250))),
+         " ".join(map(chr, range(0xa0, 0x180))), "word " * 5000, "x" * 4000, "don't. (yes) \"no\" end"]
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,7 @@ def expected(tokenizer, rows):
 
 @pytest.mark.parametrize("task_bytes, file_tokens", [(1 << 20, 1 << 20), (3000, 50)])
 def test_documents_come_back(spark, tokenizer, tmp_path, task_bytes, file_tokens):
-    rows = [(7 * i % 12, text, "x") for i, text in enumerate(TEXTS)]
+    rows = [(7 * i % len(TEXTS), text, "x") for i, text in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, path string").repartition(4)
     files = write_token_files(docs, str(tmp_path / "out"), TOKENIZER, 2, task_bytes, file_tokens)
     read = sorted(map(tuple, read_token_files(files).collect()), key=lambda r: r[1])
