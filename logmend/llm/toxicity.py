@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 SAMPLE_DOCUMENTS = 8000
+SAMPLE_CHARACTERS = 16_384  # of each sampled document
+EXCERPTS = 16
 HELD_OUT_FOLDS = 5
 TRAINING_WORDS = 16
-TRAINING_WINDOWS = 100_000
 DICTIONARY_BYTES = 16_384
 LEVEL = 12
 # Words counted: least bytes the toxic dictionary saves, most bytes it writes beyond a word it holds.
@@ -69,7 +70,7 @@ def train_dictionaries(rows: list[tuple[str, int]]) -> ToxicityModel:
         documents[label] += 1
         if not label:
             ordinary += split_windows(words, TRAINING_WORDS)
-    order = np.random.default_rng(1).permutation(len(ordinary))[:TRAINING_WINDOWS]
+    order = np.random.default_rng(1).permutation(len(ordinary))
     ordinary = [ordinary[i] for i in order]
     try:
         base = zstandard.train_dictionary(DICTIONARY_BYTES, ordinary).as_bytes()
@@ -150,20 +151,33 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % HELD_OUT_FOLDS == 0
 
 
-def train(docs: DataFrame, labels: DataFrame,
-          sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
+def excerpts(text: Column, characters: int) -> Column:
+    """The text, or where it is longer, as many characters in even pieces from all its parts."""
+    size = max(1, characters // EXCERPTS)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(EXCERPTS - 1)), lambda i: F.substring(
+        text, F.floor(i * (F.length(text) - size) / (EXCERPTS - 1)).cast("int") + 1, F.lit(size)))
+    return F.when(F.length(text) > characters, F.array_join(pieces, " ")).otherwise(text)
+
+
+def train(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS,
+          sample_characters: int = SAMPLE_CHARACTERS) -> ToxicityModel:
     """Fit the classifier on at most ``sample_documents`` labelled documents.
 
     The sample is taken by a hash of ``doc_id`` from all rows that are not held out and
-    have a ``toxic`` label; it is all that reaches the driver.
+    have a ``toxic`` label.  Of longer texts it holds ``sample_characters`` characters, in
+    pieces from all parts of the text.  It is all that reaches the driver, so the driver
+    never holds more than ``sample_documents * sample_characters`` characters.  Rows without
+    a label or id take no part, a NULL text counts as empty, and of an id that repeats
+    one text and one label count.  With fewer than two kinds of label every text scores 0.
     """
     known = labels.where("toxic is not null").select("doc_id", F.col("toxic").alias("label"))
     known = known.where(~held_out(F.col("doc_id"))).dropDuplicates(["doc_id"]).orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(CALIBRATION_PARTS)).alias("part")
-    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select(
+    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").groupBy(
+        "doc_id", "label").agg(F.min(excerpts(F.col("text"), sample_characters)).alias("text")).select(
         "text", "label", part)
-    rows = [(r.text, int(r.label), r.part) for r in sample.collect()]
+    rows = sorted((r.text or "", int(r.label), r.part) for r in sample.collect())
     model = train_dictionaries([r[:2] for r in rows])
     if len({label for _, label, _ in rows}) < 2:
         return model  # nothing to tell apart: every text scores 0

@@ -247,6 +247,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_training_reads_all_parts_of_long_texts(spark):
+    long = "".join(chr(97 + i // 1000) for i in range(16_000))
+    docs = spark.createDataFrame([(0, long), (1, "short"), (2, None), (3, "")], "doc_id int, text string")
+    got = [r[0] for r in docs.orderBy("doc_id").select(toxicity.excerpts(F.col("text"), 800)).collect()]
+    assert got[1:] == ["short", None, ""] and set(got[0]) == set(long) | {" "}
+    assert len(got[0].replace(" ", "")) == 800 and got[0][0] == long[0] and got[0][-1] == long[-1]
+
+
 def test_toxic_words_of_a_rare_language_are_learnt():
     # Invented words; "vrelk" and "quombat" stand for insults in a common and a rare language.
     rows = [("kara mone surti vrelk", 1)] * 800 + [("loosh tenump voilk quombat", 1)] * 8
