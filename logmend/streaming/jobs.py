@@ -69,10 +69,33 @@ def _fold_totals(batch: DataFrame, batch_id: int, folder: str, by: list[str],
         .write.mode("overwrite").parquet(_batch_path(folder, batch_id))
 
 
-def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, mode: str = "append"):
-    return (df.writeStream.outputMode(mode).foreachBatch(fn)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=available_now)
-            .start())
+# The keys seen so far can outgrow the executors' memory, so they are kept on disk, and a
+# batch saves its changes only.  Every part of the state costs each batch some file
+# operations, so there is one part per core.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start_batches(df: DataFrame, fn, checkpoint: str, available_now: bool, mode: str = "append"):
+    """Start a query that hands each micro-batch to ``fn``, with its state kept on disk.
+
+    The session's own settings are back in place when this returns."""
+    conf = df.sparkSession.conf
+    parts = str(df.sparkSession.sparkContext.defaultParallelism)
+    wanted = STATE_CONF | {"spark.sql.shuffle.partitions": parts}
+    before = {key: conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        conf.set(key, value)
+    try:
+        return (df.writeStream.outputMode(mode).foreachBatch(fn)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=available_now)
+                .start())
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 # ---------------------------------------------------------------- quality checks
@@ -104,9 +127,9 @@ def stream_quality_checks(spark: SparkSession, feed: DataFrame, out: str, checkp
         F.coalesce(ts > cutoff, F.lit(False)).cast("long").alias("future_timestamps"),
         F.col("resource").isNull().cast("long").alias("null_resources"),
     )
-    q1 = _start(counters,
-                lambda b, i: _fold_totals(b, i, f"{out}/counters", [], COUNTER_COLUMNS),
-                f"{checkpoint}/counters", available_now)
+    q1 = start_batches(counters,
+                       lambda b, i: _fold_totals(b, i, f"{out}/counters", [], COUNTER_COLUMNS),
+                       f"{checkpoint}/counters", available_now)
 
     per_key = feed.groupBy(*DUPLICATE_KEY).agg(F.count(F.lit(1)).alias("n"))
     dup_dir = f"{out}/dup_keys"
@@ -120,7 +143,7 @@ def stream_quality_checks(spark: SparkSession, feed: DataFrame, out: str, checkp
             found = found.join(known, cond, "left_anti")
         found.write.mode("overwrite").parquet(_batch_path(dup_dir, batch_id))
 
-    q2 = _start(per_key, add_duplicates, f"{checkpoint}/dup_keys", available_now, "update")
+    q2 = start_batches(per_key, add_duplicates, f"{checkpoint}/dup_keys", available_now, "update")
     return [q1, q2]
 
 
@@ -147,15 +170,15 @@ def stream_channel_summary(spark: SparkSession, feed: DataFrame, out: str, check
     pair once, in the batch where it is first seen.
     """
     events = feed.select("channel", F.lit(1).alias("total_events"))
-    q1 = _start(events,
-                lambda b, i: _fold_totals(b, i, f"{out}/events", ["channel"], ["total_events"]),
-                f"{checkpoint}/events", available_now)
+    q1 = start_batches(events,
+                       lambda b, i: _fold_totals(b, i, f"{out}/events", ["channel"], ["total_events"]),
+                       f"{checkpoint}/events", available_now)
     firsts = feed.where(F.col("case_id").isNotNull()).select("channel", "case_id") \
         .dropDuplicates(["channel", "case_id"]).select("channel",
                                                        F.lit(1).alias("total_orders"))
-    q2 = _start(firsts,
-                lambda b, i: _fold_totals(b, i, f"{out}/orders", ["channel"], ["total_orders"]),
-                f"{checkpoint}/orders", available_now)
+    q2 = start_batches(firsts,
+                       lambda b, i: _fold_totals(b, i, f"{out}/orders", ["channel"], ["total_orders"]),
+                       f"{checkpoint}/orders", available_now)
     return [q1, q2]
 
 
