@@ -156,3 +156,22 @@ def test_hourly_windows_are_written_once_and_survive_a_restart(spark):
     closed = spark.read.parquet(f"{root}/out/closed")
     assert closed.count() == closed.select("window_start", "channel").distinct().count() > 3
     assert [r.rows for r in spark.read.parquet(f"{root}/out/late").collect()] == [1]
+
+
+def test_one_state_entry_serves_many_cases_and_each_keeps_its_own_time(spark):
+    log = spark.range(1200).selectExpr(
+        "id event_id", "concat('C', id % 600) case_id", "if(id < 600, 'Picking', 'Dispatch') activity",
+        "if(id < 600, timestamp_ntz'2025-01-01 00:00:00' + make_dt_interval(0, 0, id), null) timestamp",
+        "'R' resource", "'Online' channel", "'North' region", "cast(null as string) issue_type",
+        "timestamp_ntz'2025-01-01 12:00:00' loaded_at", "cast(null as string) note")
+    root = fresh_dir(spark, "test-stream")
+    for i, part in enumerate([log.where("event_id < 600"), log.where("event_id >= 600")]):
+        part.coalesce(1).write.parquet(f"{root}/feed/part={i}")
+    query = clean.stream_clean_events(jobs.read_event_feed(spark, f"{root}/feed/*"), f"{root}/out",
+                                      f"{root}/ckpt", AS_OF)
+    jobs.run_to_end(query)
+    assert min(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]) <= clean.CASE_GROUPS
+    out = spark.read.parquet(f"{root}/out")
+    assert out.count() == 1200 and out.where("time_filled").count() == 600
+    assert out.groupBy("case_id").agg(F.count_distinct("timestamp").alias("n")).where("n > 1").count() == 0
+    assert out.select("timestamp").distinct().count() == 600
