@@ -17,16 +17,15 @@ The repair rules, applied in this order by :func:`clean_event_log`:
 Scale notes.  The per-case latest time is a partial (map-side) aggregate, so
 a case holding a large share of all rows costs no more than any other.  Only
 the rows that need a new time - a small fraction - are joined to it; valid
-rows pass straight through.  Deduplication is a per-key minimum of
-``(order, row)``, combined on the map side, so even a key repeated across a
-third of the log leaves each map task as one row.
+rows pass straight through.  Deduplication shuffles the rows by their whole
+key and sorts them there; a case with many events is spread by their times.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmend.functions.timefmt import format_ts_seconds, ntz_literal
@@ -144,20 +143,18 @@ def dedupe_events(log: DataFrame, key=None, order_by: list[Column] | None = None
     """Keep one row per key; NULLs in the key equal each other.
 
     ``order_by`` lists plain columns whose smallest combination picks the row
-    that stays (default: smallest ``event_id``).  Every column of ``log``
-    travels through the shuffle, so project it to what is needed first.  It is one aggregate, the
-    minimum of ``(order, row)`` per key, which Spark combines on the map side:
-    a key repeated across many rows leaves each map task as one row.
+    that stays (default: smallest ``event_id``); the other columns decide between equal ones.
+    Every column of ``log`` travels through the shuffle, so project it to what is needed
+    first.  Rows are sorted once, after the shuffle, and by a hash of the key first, because
+    ids that begin alike are slow to compare.
     """
     key = list(key or DEDUPE_KEY)
     order = order_by or [F.col("event_id")]
-    rest = [c for c in log.columns if c not in key]
-    best = F.min(F.struct(
-        F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)]).alias("o"),
-        F.struct(*[F.col(c) for c in rest]).alias("v"),
-    )).alias("_best")
-    kept = log.groupBy(*key).agg(best)
-    return kept.select(*key, *[F.col("_best.v")[c].alias(c) for c in rest]).select(*log.columns)
+    rest = [F.col(c) for c in log.columns if c not in key]
+    same_key = Window.partitionBy("_key_hash", *key).orderBy(*order, *rest)
+    return (log.withColumn("_key_hash", F.xxhash64(*key))
+            .withColumn("_is_first", F.lag(F.lit(True)).over(same_key).isNull())
+            .where("_is_first").select(*log.columns))
 
 
 def activity_resource_mode(log: DataFrame, default: str = UNKNOWN_RESOURCE) -> DataFrame:

@@ -70,3 +70,12 @@ def test_clean_matches_rules(spark, rows):
     got = {(r["event_id"], r["case_id"], r["activity"], r["timestamp"], r["resource"])
            for r in repair.clean_event_log(df, AS_OF).collect()}
     assert got == brute_force(numbered)
+
+
+def test_deduplication_sorts_rows_only_after_the_shuffle(spark):
+    log = spark.range(10).selectExpr("id event_id", "'A' case_id", "string(id % 2) activity", "'R' resource")
+    kept = repair.dedupe_events(log, key=["case_id", "activity"])
+    assert sorted(r.event_id for r in kept.collect()) == [0, 1]
+    plan = kept._jdf.queryExecution().sparkPlan().toString() + kept._jdf.queryExecution().executedPlan().toString()
+    after_shuffle = plan[plan.rindex("Exchange"):]
+    assert "Sort" not in after_shuffle and "WindowGroupLimit" not in plan
