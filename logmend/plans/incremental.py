@@ -62,18 +62,11 @@ def current_list(spark: SparkSession, root: str) -> dict:
     return found
 
 
-def _order() -> F.Column:
-    """Which of two rows with one key stays: earliest original time, NULLs last,
-    then the smallest id."""
-    ts = F.col("timestamp")
-    return F.struct(ts.isNull().alias("o0"), ts.alias("o1"), F.col("event_id").alias("o2"))
-
-
 def _winners(rows: DataFrame) -> DataFrame:
-    """One row per key: the minimum of (order, row)."""
-    best = F.min(F.struct(_order().alias("o"), F.struct(*ROW_COLUMNS).alias("v"))).alias("_b")
-    return rows.groupBy(*KEY).agg(best).select(
-        "new_ts", *[F.col("_b.v")[c].alias(c) for c in ROW_COLUMNS])
+    """One row per key: the earliest original time, NULLs last, then the smallest id."""
+    ts = F.col("timestamp")
+    return repair.dedupe_events(rows.select("new_ts", *ROW_COLUMNS), KEY,
+                                [ts.isNull(), ts, F.col("event_id")])
 
 
 def day_parts(batch: DataFrame, as_of=REPORT_AS_OF) -> DataFrame:
