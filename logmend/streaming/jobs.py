@@ -259,14 +259,15 @@ def stream_ingest_landing(spark: SparkSession, feed: DataFrame, out: str, checkp
     """Parse landing files as they arrive: typed rows to ``out/log``, broken lines
     to ``out/quarantine``, both in folders named by batch id."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = landing.parse_lines(batch)
+    def write(parsed: DataFrame, batch_id: int) -> None:
+        parsed.persist()  # both tables are made of it
         landing.typed_rows(parsed).write.mode("overwrite").parquet(
             _batch_path(f"{out}/log", batch_id))
         landing.broken_lines(parsed).write.mode("overwrite").parquet(
             _batch_path(f"{out}/quarantine", batch_id))
+        parsed.unpersist()
 
-    return (feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (landing.parse_lines(feed).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(availableNow=available_now).start())
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logmend.operators import checks, repair
 from logmend.plans import incremental
-from logmend.schema import ORDER_EVENTS_SCHEMA
+from logmend.schema import LANDING_LINES_SCHEMA, ORDER_EVENTS_SCHEMA
 from logmend.session import fresh_dir
 from logmend.streaming import clean, jobs
 
@@ -175,3 +175,23 @@ def test_one_state_entry_serves_many_cases_and_each_keeps_its_own_time(spark):
     assert out.count() == 1200 and out.where("time_filled").count() == 600
     assert out.groupBy("case_id").agg(F.count_distinct("timestamp").alias("n")).where("n > 1").count() == 0
     assert out.select("timestamp").distinct().count() == 600
+
+
+def test_landing_stream_parses_a_batch_once_for_both_tables(spark, monkeypatch):
+    root = fresh_dir(spark, "test-landing")
+    # Made-up exports: one good line and one with too few fields in each.
+    header = "case_id,activity,timestamp,resource,channel,region,issue_type"
+    for name in ("a.csv", "b.csv"):
+        lines = [(name, 1, header), (name, 2, "A,Pick,2025-01-01 10:00:00,Crew,Online,North,"), (name, 3, "A,Pick")]
+        spark.createDataFrame(lines, LANDING_LINES_SCHEMA).coalesce(1).write.parquet(f"{root}/feed/{name}")
+    parsed, parse = [], jobs.landing.parse_lines
+    monkeypatch.setattr(jobs.landing, "parse_lines", lambda lines: parsed.append(lines) or parse(lines))
+    written, typed = [], jobs.landing.typed_rows
+    monkeypatch.setattr(jobs.landing, "typed_rows",
+                        lambda rows: written.append(rows.storageLevel.useMemory) or typed(rows))
+    feed = jobs.read_landing_feed(spark, f"{root}/feed/*")
+    jobs.run_to_end(jobs.stream_ingest_landing(spark, feed, f"{root}/out", f"{root}/ckpt"))
+    assert (len(parsed), written) == (1, [True, True])
+    for table, line in (("log", 2), ("quarantine", 3)):
+        rows = jobs.read_ingested(spark, f"{root}/out", table).select("file_name", "line_no").collect()
+        assert sorted(map(tuple, rows)) == [("a.csv", line), ("b.csv", line)]
