@@ -171,6 +171,10 @@ def sample_cases(log: DataFrame, frac: float, seed: int, case_col: str = "case_i
 
 
 def filter_cases(log: DataFrame, cases: DataFrame, case_col: str = "case_id") -> DataFrame:
-    """Events whose case appears in ``cases`` (semi join; each event at most once)."""
-    keys = cases.select(case_col).where(F.col(case_col).isNotNull())
-    return log.join(keys, case_col, "left_semi").select(*log.columns)
+    """Events whose case appears in ``cases`` (semi join; each event at most once).
+
+    A task holds the distinct cases of its part and streams the events past them, so the
+    events are never sorted.
+    """
+    keys = cases.select(case_col).where(F.col(case_col).isNotNull()).distinct()
+    return log.join(keys.hint("shuffle_hash"), case_col, "left_semi").select(*log.columns)

@@ -108,3 +108,16 @@ def test_exact_injectors_pick_exact_counts(spark):
     assert sorted(r[0] for r in where.select("event_id").collect()) == sorted(
         r[0] for r in wrong.where(F.col("issue_type") == "WRONG_SEQUENCE")
         .select("event_id").collect())
+
+
+def test_case_filter_does_not_sort_the_events(spark):
+    log = spark.createDataFrame([(1, "A"), (1, "A"), (2, "B"), (3, None)], "event_id long, case_id string")
+    cases = spark.createDataFrame([("A",), ("A",), (None,), ("C",)], "case_id string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many cases
+    try:
+        kept = sampling.filter_cases(log, cases)
+        assert "Sort" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, kept.collect())) == [(1, "A"), (1, "A")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
