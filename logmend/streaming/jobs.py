@@ -38,11 +38,12 @@ def _latest_batch(spark: SparkSession, out: str, before: int) -> DataFrame | Non
     """The newest batch folder of ``out`` with an id below ``before``."""
     if not path_exists(spark, out):
         return None
-    df = spark.read.parquet(out)
-    ids = [r[0] for r in df.where(F.col("batch_id") < before).agg(F.max("batch_id")).collect()]
-    if not ids or ids[0] is None:
-        return None
-    return df.where(F.col("batch_id") == ids[0]).drop("batch_id")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in system.listStatus(path)]
+    ids = [int(name.split("=")[1]) for name in names if name.startswith("batch_id=")]
+    newest = max((i for i in ids if i < before), default=None)
+    return None if newest is None else spark.read.parquet(_batch_path(out, newest))
 
 
 def _run(query) -> None:
@@ -76,6 +77,8 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would look each one up again before it is saved.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
