@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmend.functions.timefmt import epoch_micros, hours_between, micros_between
-from logmend.operators.ordered import DEFAULT_MAX_CASE_ROWS, with_next
+from logmend.operators.ordered import CASE_HASH, DEFAULT_MAX_CASE_ROWS, gather_cases, with_next
 
 
 
@@ -141,13 +141,15 @@ def approx_cases_per_channel(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def case_summary(log: DataFrame) -> DataFrame:
     """One row per case: channel, events, distinct activities, first/last time, cycle hours."""
-    agg = log.where(F.col("case_id").isNotNull()).groupBy("case_id").agg(
+    rows, _ = gather_cases(log.where(F.col("case_id").isNotNull()).select(
+        "case_id", "channel", "activity", "timestamp"), ["case_id"])
+    agg = rows.groupBy(CASE_HASH, "case_id").agg(
         F.min("channel").alias("channel"),
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("activity").alias("activities"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
-    )
+    ).drop(CASE_HASH)
     return agg.withColumn("cycle_hours", hours_between("first_ts", "last_ts"))
 
 
@@ -203,24 +205,18 @@ def transitions(log: DataFrame, by: list[str] | None = None,
     """Consecutive event pairs of each case (and ``by`` group) in (time, event_id) order.
 
     Rows without a case or a time are left out.  Returns the group columns,
-    ``case_id, source, target, gap_seconds``.
+    ``case_id, source, target, gap_seconds`` and ``_case_hash``, a hash of case and group.
     """
     by = list(by or [])
-    timed = log.where(F.col("case_id").isNotNull() & F.col("timestamp").isNotNull())
-    group_col = "case_id"
-    if by:
-        # Pairs form within (case, group): a composite case key keeps groups apart.
-        timed = timed.withColumn(
-            "_group", F.to_json(F.struct(F.col("case_id"), *[F.col(b) for b in by]))
-        )
-        group_col = "_group"
+    timed = log.where(F.col("case_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        *by, "case_id", "event_id", "activity", "timestamp")
     nxt = with_next(
-        timed, group_col, [F.col("timestamp"), F.col("event_id")],
+        timed, ["case_id", *by], [F.col("timestamp"), F.col("event_id")],
         [epoch_micros(F.col("timestamp")), F.col("event_id")], ["activity", "timestamp"],
         max_rows=max_rows,
     )
     pairs = nxt.where(F.col("next_timestamp").isNotNull()).select(
-        *by, "case_id",
+        *by, "case_id", CASE_HASH,
         F.col("activity").alias("source"), F.col("next_activity").alias("target"),
         (micros_between("timestamp", "next_timestamp") / F.lit(1_000_000.0)).alias("gap_seconds"),
     )
@@ -231,12 +227,12 @@ def process_map(log: DataFrame, by: list[str] | None = None,
                 max_rows: int = DEFAULT_MAX_CASE_ROWS) -> DataFrame:
     """Directly-follows graph: transitions, distinct cases and mean gap per edge."""
     by = list(by or [])
-    pairs = transitions(log, by, max_rows)
-    return pairs.groupBy(*by, "source", "target").agg(
-        F.count(F.lit(1)).alias("transitions"),
-        F.count_distinct("case_id").alias("cases"),
-        F.avg("gap_seconds").alias("avg_seconds"),
-    )
+    # A case's pairs are still together here, so they are folded before the shuffle.
+    per_case = transitions(log, by, max_rows).groupBy(CASE_HASH, "case_id", *by, "source", "target").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("gap_seconds").alias("seconds"))
+    return per_case.groupBy(*by, "source", "target").agg(
+        F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("cases"),
+        (F.sum("seconds") / F.sum("n")).alias("avg_seconds"))
 
 
 # Load-delay buckets in hours, lower bounds; a row falls in the last bucket

@@ -12,7 +12,9 @@ chunk's first row, the last non-NULL value of earlier chunks.  The summary has
 one row per ordinary case and at most ``MAX_CHUNKS + 1`` rows per large one.
 
 Ordinary cases take chunk 0.  When no case is large, the per-case
-windows run as they are and the only extra cost is the size aggregate.  Split
+windows run as they are.  To learn that, rows are first counted in a fixed number of
+buckets of cases, which costs next to nothing; only if a bucket is large are the cases
+themselves counted.  Split
 points only need to respect the order, not to be exact, so approximate
 percentiles are enough; their table is broadcast up to a checked size.  Many rows of
 a case may share one time, or have none (NULLs sort last): those are split again by the
@@ -34,17 +36,39 @@ DEFAULT_MAX_CASE_ROWS = 2_000_000
 # Upper bound on chunks per case; it sizes the percentile sketch.
 MAX_CHUNKS = 4096
 
+# Buckets that cases are dealt into to rule out a large one cheaply.
+SIZE_BUCKETS = 1 << 16
+
+CASE_HASH = "_case_hash"
 CASE_NULL = "_case_null"
 CASE_KEY = "_case_key"
 CHUNK = "_chunk"
 TIED = "_tied"
 
 
-def _with_case_keys(df: DataFrame, case_col: str) -> DataFrame:
+def may_have_large_case(df: DataFrame, case_cols: list[str], max_rows: int = DEFAULT_MAX_CASE_ROWS) -> bool:
+    """False if no case of ``df`` has more than ``max_rows`` rows."""
+    bucket = F.pmod(F.xxhash64(*case_cols), F.lit(SIZE_BUCKETS)).alias("bucket")
+    return (df.groupBy(bucket).count().agg(F.max("count")).first()[0] or 0) > max_rows
+
+
+def gather_cases(df: DataFrame, case_cols: list[str],
+                 max_rows: int = DEFAULT_MAX_CASE_ROWS) -> tuple[DataFrame, bool]:
+    """Add ``_case_hash`` and bring the rows of each case together, unless one may be large.
+
+    Returns the rows and whether they were brought together.  Then all that is grouped by
+    ``_case_hash`` and ``case_cols``, with or without further columns, needs no other
+    shuffle.  The hash comes first because ids that begin alike are slow to compare.
+    """
+    large = may_have_large_case(df, case_cols, max_rows)
+    rows = df if large else df.repartition(*case_cols)
+    return rows.withColumn(CASE_HASH, F.xxhash64(*case_cols)), not large
+
+
+def _with_case_keys(df: DataFrame, case_cols: list[str]) -> DataFrame:
     """Null-safe case key as two non-NULL columns, so joins stay plain equi-joins."""
-    return df.withColumn(CASE_NULL, F.col(case_col).isNull()).withColumn(
-        CASE_KEY, F.coalesce(F.col(case_col), F.lit(""))
-    )
+    case = F.col(case_cols[0]) if len(case_cols) == 1 else F.to_json(F.struct(*case_cols))
+    return df.withColumn(CASE_NULL, case.isNull()).withColumn(CASE_KEY, F.coalesce(case, F.lit("")))
 
 
 def assign_chunks(df: DataFrame, case_col: str, split_key: Column | list[Column],
@@ -55,14 +79,14 @@ def assign_chunks(df: DataFrame, case_col: str, split_key: Column | list[Column]
     time in microseconds), or a list of them, the later ones for rows equal in the
     earlier ones.  Rows equal in all of them land in one chunk.
     """
-    return _chunked(df, case_col, split_key, max_rows)[0]
+    return _chunked(df, [case_col], split_key, max_rows)[0]
 
 
-def _chunked(df: DataFrame, case_col: str, split_key: Column | list[Column],
+def _chunked(df: DataFrame, case_cols: list[str], split_key: Column | list[Column],
              max_rows: int) -> tuple[DataFrame, bool]:
     """:func:`assign_chunks` and whether any case was split."""
     keys = split_key if isinstance(split_key, list) else [split_key]
-    rows = _with_case_keys(df, case_col).withColumns(
+    rows = _with_case_keys(df, case_cols).withColumns(
         {CHUNK: F.lit(0).cast("bigint"), TIED: F.lit(True)})
     for i, key in enumerate(keys):
         rows, found = _split_ties(rows.withColumn("_split_key", key), max_rows)
@@ -104,6 +128,10 @@ def _split_ties(rows: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     }).drop("_splits", "_split_key"), True
 
 
+def _case_window(case_cols: list[str], order_cols: list[Column]) -> Window:
+    return Window.partitionBy(CASE_HASH, *case_cols).orderBy(*order_cols)
+
+
 def _chunk_window(order_cols: list[Column]) -> Window:
     return Window.partitionBy(CASE_NULL, CASE_KEY, CHUNK).orderBy(*order_cols)
 
@@ -123,7 +151,11 @@ def _drop_keys(df: DataFrame) -> DataFrame:
 def sequence_number(df: DataFrame, case_col: str, order_cols: list[Column], split_key: Column | list[Column],
                     out: str = "event_seq", max_rows: int = DEFAULT_MAX_CASE_ROWS) -> DataFrame:
     """1-based rank of each row within its case (NULL case a group of its own)."""
-    chunked, split = _chunked(df, case_col, split_key, max_rows)
+    rows, gathered = gather_cases(df, [case_col], max_rows)
+    if gathered:
+        return rows.withColumn(out, F.row_number().over(_case_window([case_col], order_cols)).cast(
+            "bigint")).drop(CASE_HASH)
+    chunked, split = _chunked(df, [case_col], split_key, max_rows)
     local = chunked.withColumn("_rn", F.row_number().over(_chunk_window(order_cols)))
     if not split:
         return _drop_keys(local.withColumn(out, F.col("_rn").cast("bigint")).drop("_rn"))
@@ -139,16 +171,22 @@ def sequence_number(df: DataFrame, case_col: str, order_cols: list[Column], spli
     return _drop_keys(out_df.drop("_rn", "_offset"))
 
 
-def with_next(df: DataFrame, case_col: str, order_cols: list[Column], split_key: Column | list[Column],
+def with_next(df: DataFrame, case_col: str | list[str], order_cols: list[Column], split_key: Column | list[Column],
               cols: list[str], prefix: str = "next_",
               max_rows: int = DEFAULT_MAX_CASE_ROWS) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the value on the next row of the case
     in ``order_cols`` order, NULL on the last row.
 
     ``order_cols`` are plain ascending, NULL-free columns forming a total
-    order (end them with a unique id).
+    order (end them with a unique id).  ``case_col`` may list several columns.  The rows come
+    back with ``_case_hash``, for grouping by case as :func:`gather_cases` says.
     """
-    chunked, split = _chunked(df, case_col, split_key, max_rows)
+    case_cols = [case_col] if isinstance(case_col, str) else case_col
+    rows, gathered = gather_cases(df, case_cols, max_rows)
+    if gathered:
+        in_case = _case_window(case_cols, order_cols)
+        return rows.withColumns({prefix + c: F.lead(F.col(c)).over(in_case) for c in cols})
+    chunked, split = _chunked(rows, case_cols, split_key, max_rows)
     w = _chunk_window(order_cols)
     local = chunked
     for c in cols:
@@ -186,7 +224,7 @@ def fill_forward_backward(df: DataFrame, case_col: str, order_cols: list[Column]
     frame, which stays linear.
     """
     out = out or value
-    chunked, split = _chunked(df, case_col, split_key, max_rows)
+    chunked, split = _chunked(df, [case_col], split_key, max_rows)
     fwd = _chunk_window(order_cols).rowsBetween(Window.unboundedPreceding, 0)
     rev = Window.partitionBy(CASE_NULL, CASE_KEY, CHUNK).orderBy(
         *[_reverse(o) for o in order_cols]
