@@ -84,6 +84,12 @@ def add_micros(ts, micros) -> Column:
     return F.timestamp_add("MICROSECOND", _col(micros), _col(ts))
 
 
+def truncate_to_second(ts) -> Column:
+    """A zone-less timestamp without its fraction, as :func:`format_ts_seconds` renders it."""
+    micros = (F.extract(F.lit("SECOND"), _col(ts)) * F.lit(1_000_000)).cast("bigint")
+    return add_micros(ts, -F.pmod(micros, F.lit(1_000_000)))
+
+
 def epoch_micros(ts) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp."""
     return micros_between(ntz_literal(_EPOCH), ts)

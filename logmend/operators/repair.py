@@ -17,8 +17,9 @@ The repair rules, applied in this order by :func:`clean_event_log`:
 Scale notes.  The per-case latest time is a partial (map-side) aggregate, so
 a case holding a large share of all rows costs no more than any other.  Only
 the rows that need a new time - a small fraction - are joined to it; valid
-rows pass straight through.  Deduplication shuffles the rows by their whole
-key and sorts them there; a case with many events is spread by their times.
+rows pass straight through.  Deduplication shuffles the rows by case and sorts
+them there; if a case may be large, it shuffles by the whole key, which spreads
+the case by its times.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmend.functions.timefmt import format_ts_seconds, ntz_literal
+from logmend.functions.timefmt import format_ts_seconds, ntz_literal, truncate_to_second
 from logmend.operators.lookup import lookup_join
+from logmend.operators.ordered import may_have_large_case
 from logmend.schema import UNKNOWN_RESOURCE
 from logmend.session import materialize
 
@@ -139,20 +141,22 @@ def repair_timestamps(log: DataFrame, as_of=None, target: str = "timestamp") ->
     return _fill_from_case_max(log, valid, valid, target, is_valid_time(ts, cutoff))
 
 
-def dedupe_events(log: DataFrame, key=None, order_by: list[Column] | None = None) -> DataFrame:
+def dedupe_events(log: DataFrame, key=None, order_by: list[Column] | None = None,
+                  together: list[str] | None = None) -> DataFrame:
     """Keep one row per key; NULLs in the key equal each other.
 
     ``order_by`` lists plain columns whose smallest combination picks the row
     that stays (default: smallest ``event_id``); the other columns decide between equal ones.
     Every column of ``log`` travels through the shuffle, so project it to what is needed
     first.  Rows are sorted once, after the shuffle, and by a hash of the key first, because
-    ids that begin alike are slow to compare.
+    ids that begin alike are slow to compare.  ``together`` lists the columns of the key that
+    decide where a row is sent, by default all of them.
     """
     key = list(key or DEDUPE_KEY)
     order = order_by or [F.col("event_id")]
     rest = [F.col(c) for c in log.columns if c not in key]
     same_key = Window.partitionBy("_key_hash", *key).orderBy(*order, *rest)
-    return (log.withColumn("_key_hash", F.xxhash64(*key))
+    return (log.repartition(*(together or key)).withColumn("_key_hash", F.xxhash64(*key))
             .withColumn("_is_first", F.lag(F.lit(True)).over(same_key).isNull())
             .where("_is_first").select(*log.columns))
 
@@ -219,7 +223,9 @@ def repaired_and_deduplicated(log: DataFrame, as_of=None) -> DataFrame:
     repaired = repair_timestamps(log, as_of, target="_new_ts")
     # Earliest original time first, NULLs last, then the smallest id.
     order = [F.col("timestamp").isNull(), F.col("timestamp"), F.col("event_id")]
-    kept = dedupe_events(repaired, key=["case_id", "activity", "_new_ts"], order_by=order)
+    # Rows of one case have much in common, so together they take less room.
+    together = None if may_have_large_case(log, ["case_id"]) else ["case_id"]
+    kept = dedupe_events(repaired, key=["case_id", "activity", "_new_ts"], order_by=order, together=together)
     return kept.drop("timestamp").withColumnRenamed("_new_ts", "timestamp")
 
 
@@ -229,21 +235,16 @@ def clean_event_log(log: DataFrame, as_of=None, default: str = UNKNOWN_RESOURCE)
     Returns ``event_id, case_id, activity, timestamp (text), resource,
     channel, region``.  Works on logs with or without ``issue_type``.
     """
-    # Project first: the kept row travels through the shuffle as one struct,
-    # whose unused fields Catalyst would not prune.
-    # The kept rows are written once, because both the modes and the result need them.
-    kept = materialize(repaired_and_deduplicated(log.select(*_CLEAN_INPUT), as_of), "kept-events")
-    imputed = impute_resources(kept, default=default)
-    return finalize_event_log(imputed).select(
-        "event_id", "case_id", "activity", "timestamp", "resource", "channel", "region"
-    )
+    return finalize_event_log(cleaned_with_times(log, as_of, default))
 
 
 def cleaned_with_times(log: DataFrame, as_of=None, default: str = UNKNOWN_RESOURCE) -> DataFrame:
-    """The cleaned log with its time text read back as a ``timestamp_ntz``."""
-    return clean_event_log(log, as_of, default).withColumn(
-        "timestamp", F.col("timestamp").cast("timestamp_ntz")
-    )
+    """The cleaned log with its times, to the second, as ``timestamp_ntz``."""
+    # Projected first, so that only these columns travel through the shuffle.
+    # The kept rows are written once, because both the modes and the result need them.
+    kept = repaired_and_deduplicated(log.select(*_CLEAN_INPUT), as_of).withColumn(
+        "timestamp", truncate_to_second("timestamp"))
+    return impute_resources(materialize(kept, "kept-events"), default=default).select(*_CLEAN_INPUT)
 
 
 def clean_until_stable(log: DataFrame, as_of=None, default: str = UNKNOWN_RESOURCE) -> DataFrame:
@@ -252,22 +253,19 @@ def clean_until_stable(log: DataFrame, as_of=None, default: str = UNKNOWN_RESOUR
     One pass is not idempotent: truncating times to the second can make two
     kept rows equal in ``(case_id, activity, time)``, and the next pass drops
     one.  A later round only ever removes rows (times, cases and resources are
-    already repaired), so "no change" is "no row removed".  Each round's
-    output is written to the shared work folder to cut the lineage.  Adds ``rounds``, the number
+    already repaired), so "no change" is "no row removed".  Each round writes the rows it
+    keeps to the shared work folder, which cuts the lineage.  Adds ``rounds``, the number
     of rounds run.
     """
-    current = materialize(clean_event_log(log, as_of, default), "stable")
+    current = cleaned_with_times(log, as_of, default)
     size = current.count()
     rounds = 1
     while True:  # every round but the last removes rows
-        again = materialize(clean_event_log(
-            current.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz")),
-            as_of, default,
-        ), "stable")
+        again = cleaned_with_times(current, as_of, default)
         rounds += 1
         new_size = again.count()
         current = again
         if new_size == size:
             break
         size = new_size
-    return current.withColumn("rounds", F.lit(rounds).cast("int"))
+    return finalize_event_log(current).withColumn("rounds", F.lit(rounds).cast("int"))
