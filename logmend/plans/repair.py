@@ -61,8 +61,8 @@ cleaned_ts AS (
 CLEAN_EVENT_LOG_SQL = CLEANED_LOG_SQL + "SELECT * FROM cleaned"
 
 
-# Cleaned logs already written in this session, by input version and cutoff.
-_WRITTEN_CLEANED: dict[tuple, str] = {}
+# Cleaned logs already made in this session, by input version and cutoff.
+_WRITTEN_CLEANED: dict[tuple, DataFrame] = {}
 
 
 def _input_version(spark: SparkSession, table: str) -> tuple:
@@ -80,20 +80,19 @@ def _input_version(spark: SparkSession, table: str) -> tuple:
 def cleaned_log(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """The cleaned ``order_events`` with its time text read back as a timestamp.
 
-    Reports read the cleaned log many times, so it is written once per
+    Reports read the cleaned log many times, so it is made once per
     session, input version (size, number of files and modification time) and
-    cutoff to the shared work folder; later calls read the written table.  A
-    changed input table gives a new version and a new write.
+    cutoff.  The repair writes the rows it keeps to the shared work folder; later calls
+    read those, with the resources found then.  A changed input table gives a new
+    version and a new repair.
     """
     version = _input_version(spark, table_path(tables_dir, "order_events"))
     key = (spark.sparkContext.applicationId, version, str(as_of))
-    path = _WRITTEN_CLEANED.get(key)
-    if path is None or not path_exists(spark, path):
-        path = fresh_dir(spark, "cleaned")
-        repair.clean_event_log(order_events(spark, tables_dir), as_of).write.parquet(path)
-        _WRITTEN_CLEANED[key] = path
-    return spark.read.parquet(path).withColumn(
-        "timestamp", F.col("timestamp").cast("timestamp_ntz"))
+    cleaned = _WRITTEN_CLEANED.get(key)
+    if cleaned is None or not all(path_exists(spark, file) for file in cleaned.inputFiles()[:1]):
+        cleaned = repair.cleaned_with_times(order_events(spark, tables_dir), as_of)
+        _WRITTEN_CLEANED[key] = cleaned
+    return cleaned
 
 
 def repair_counters(dirty: DataFrame, cleaned: DataFrame) -> DataFrame:
