@@ -177,19 +177,24 @@ def sequence_conformance(log: DataFrame, template: DataFrame,
                          max_template_rows: int = MAX_TEMPLATE_ROWS) -> DataFrame:
     """Cases whose activity sequence differs from their channel's template.
 
-    Rows with one ``event_id`` count once.  The observed sequence is the
+    Copies of an event count once.  The observed sequence is the
     case's activities by time (NULLs last), then ``event_id``.  Instead of
     gathering each case's sequence, every event is numbered within its case
     (balanced for huge cases) and compared with the template steps of that
     number; a case conforms when it has as many events as the template and
     every one matches.
     """
-    events = log.select("event_id", "case_id", "activity", "timestamp", "channel") \
-        .where(F.col("case_id").isNotNull()).dropDuplicates(["event_id"])
-    numbered = ordered.sequence_number(
-        events, "case_id", [F.col("timestamp").asc_nulls_last(), F.col("event_id").asc()],
-        [epoch_micros(F.col("timestamp")), F.col("event_id")], out="_seq",
-    )
+    rows, gathered = ordered.gather_cases(
+        log.select("event_id", "case_id", "activity", "timestamp", "channel")
+        .where(F.col("case_id").isNotNull()), ["case_id"])
+    events = rows.dropDuplicates()
+    case = [ordered.CASE_HASH, "case_id"]
+    order = [F.col("timestamp").asc_nulls_last(), F.col("event_id").asc()]
+    if gathered:
+        numbered = events.withColumn("_seq", F.row_number().over(Window.partitionBy(*case).orderBy(*order)))
+    else:
+        numbered = ordered.sequence_number(
+            events, "case_id", order, [epoch_micros(F.col("timestamp")), F.col("event_id")], out="_seq")
     # Steps are numbered by their order, so gaps in ``step_no`` do not matter.
     steps = template.select(
         F.col("channel").alias("_t_channel"), F.col("activity").alias("_expected"),
@@ -203,9 +208,9 @@ def sequence_conformance(log: DataFrame, template: DataFrame,
     matches = numbered.join(
         steps_b if steps_b is not None else steps,
         (F.col("_seq") == F.col("_t_step")) & (F.col("activity") == F.col("_expected")),
-    ).groupBy(F.col("case_id").alias("_m_case"), "_t_channel").agg(
-        F.count(F.lit(1)).alias("_matches"))
-    cases = events.groupBy("case_id").agg(
+    ).groupBy(*case, "_t_channel").agg(F.count(F.lit(1)).alias("_matches")).select(
+        F.col("case_id").alias("_m_case"), "_t_channel", "_matches")
+    cases = events.groupBy(*case).agg(
         F.min("channel").alias("channel"), F.count(F.lit(1)).alias("n_events"))
     per_case = cases.join(
         matches, (F.col("case_id") == F.col("_m_case")) & (F.col("channel") == F.col("_t_channel")),
