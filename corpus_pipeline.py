@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +18,19 @@ from logmend.llm import bpe, exact_dedup, mixing, simhash, toxicity
 from logmend.session import materialize
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` as structs ``document``, with a number of the row for its ``doc_id``.
+def _placed(docs: DataFrame) -> DataFrame:
+    """``docs`` as structs ``document``, with the row's place in its file for its ``doc_id``.
 
-    Deduplication then tells apart rows that repeat an id or have none.
+    Deduplication then tells apart rows that repeat an id or have none, and the texts need
+    not be written again for it.  Rows that were not read from files are written first.
     """
-    return materialize(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text",
-                                   F.struct("*").alias("document")), "numbered")
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        docs = materialize(docs, "documents")
+        file = docs.metadataColumn("_metadata")
+    return docs.select(F.struct(file["file_path"], file["row_index"]).alias("doc_id"), "text",
+                       F.struct("*").alias("document"))
 
 
 def _kept(rows: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -41,20 +48,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of identical texts; NULL and empty texts are one group."""
-    rows = _numbered(docs)
+    rows = _placed(docs)
     return _kept(rows, exact_dedup.find_duplicates(rows))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first row of each group of near duplicates."""
-    rows = _numbered(docs)
+    rows = _placed(docs)
     first = (F.col("doc_id") == F.col("component_id")).alias("kept")
     return _kept(rows, simhash.find_near_duplicates(rows).select("doc_id", first))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take words of each source up to its target; documents come back once per pass."""
-    return mixing.mixed_texts(docs)
+    return mixing.mixed_rows(_placed(docs).select(F.col("doc_id").alias("row"), "document"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

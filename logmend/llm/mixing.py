@@ -160,8 +160,16 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     out.  Every row counts by itself, also one that repeats another or has no ``doc_id``;
     documents without a source form a source of their own.
     """
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"),
-                                   F.struct("*").alias("document")), "mixed-documents")
+    return mixed_rows(materialize(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")),
+        "mixed-documents"), **options)
+
+
+def mixed_rows(rows: DataFrame, **options) -> DataFrame:
+    """:func:`mixed_texts` of the structs ``document``, which a key ``row`` tells apart.
+
+    The rows are read twice, so ``row`` must come out the same each time.
+    """
     _, pieces = mix_sources(rows.select("row", "document.doc_id", "document.source",
                                         "document.text"), row="row", **options)
     taken = pieces.groupBy("row", "pass").agg(
@@ -179,11 +187,12 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
+    columns = rows.schema["document"].dataType
     mixed = rows.join(taken, "row").select("document", cut("document.text", "ranges").alias("cut"))
     changed = {"text": F.col("cut")}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.char_length("cut").cast(docs.schema["n_chars"].dataType)
-    return mixed.select(*(changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
+    if "n_chars" in columns.names:
+        changed["n_chars"] = F.char_length("cut").cast(columns["n_chars"].dataType)
+    return mixed.select(*(changed.get(c, F.col("document")[c]).alias(c) for c in columns.names))
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
