@@ -39,6 +39,9 @@ MAX_CHUNKS = 4096
 # Buckets that cases are dealt into to rule out a large one cheaply.
 SIZE_BUCKETS = 1 << 16
 
+# Rows that a task sorts at once; they take some 100 MB.
+SORTED_ROWS = 500_000
+
 CASE_HASH = "_case_hash"
 CASE_NULL = "_case_null"
 CASE_KEY = "_case_key"
@@ -46,10 +49,29 @@ CHUNK = "_chunk"
 TIED = "_tied"
 
 
+def case_sizes(df: DataFrame, case_cols: list[str]) -> tuple[int, int]:
+    """Number of rows of ``df``, and a bound on those of its largest case."""
+    bucket = F.pmod(F.xxhash64(*case_cols), F.lit(SIZE_BUCKETS)).alias("bucket")
+    rows, most = df.groupBy(bucket).count().agg(F.sum("count"), F.max("count")).first()
+    return rows or 0, most or 0
+
+
+def deal_rows(df: DataFrame, cols: list[str], rows: int, task_rows: int = SORTED_ROWS) -> DataFrame:
+    """Bring rows equal in ``cols`` together, about ``task_rows`` of all ``rows`` in a task.
+
+    Spark sizes tasks by their compressed bytes.  The rows of a case compress so well that a
+    task of a long log could not sort its rows in memory.  A log too short for that is
+    left to Spark.
+    """
+    parts = math.ceil(rows / task_rows)
+    if parts <= df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(*cols)
+    return df.repartition(parts, *cols)
+
+
 def may_have_large_case(df: DataFrame, case_cols: list[str], max_rows: int = DEFAULT_MAX_CASE_ROWS) -> bool:
     """False if no case of ``df`` has more than ``max_rows`` rows."""
-    bucket = F.pmod(F.xxhash64(*case_cols), F.lit(SIZE_BUCKETS)).alias("bucket")
-    return (df.groupBy(bucket).count().agg(F.max("count")).first()[0] or 0) > max_rows
+    return case_sizes(df, case_cols)[1] > max_rows
 
 
 def gather_cases(df: DataFrame, case_cols: list[str],
@@ -60,8 +82,9 @@ def gather_cases(df: DataFrame, case_cols: list[str],
     ``_case_hash`` and ``case_cols``, with or without further columns, needs no other
     shuffle.  The hash comes first because ids that begin alike are slow to compare.
     """
-    large = may_have_large_case(df, case_cols, max_rows)
-    rows = df if large else df.repartition(*case_cols)
+    count, largest = case_sizes(df, case_cols)
+    large = largest > max_rows
+    rows = df if large else deal_rows(df, case_cols, count)
     return rows.withColumn(CASE_HASH, F.xxhash64(*case_cols)), not large
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from logmend.functions.timefmt import format_ts_seconds, ntz_literal, truncate_to_second
 from logmend.operators.lookup import lookup_join
-from logmend.operators.ordered import may_have_large_case
+from logmend.operators.ordered import DEFAULT_MAX_CASE_ROWS, case_sizes, deal_rows
 from logmend.schema import UNKNOWN_RESOURCE
 from logmend.session import materialize
 
@@ -142,7 +142,7 @@ def repair_timestamps(log: DataFrame, as_of=None, target: str = "timestamp") ->
 
 
 def dedupe_events(log: DataFrame, key=None, order_by: list[Column] | None = None,
-                  together: list[str] | None = None) -> DataFrame:
+                  together: list[str] | None = None, rows: int = 0) -> DataFrame:
     """Keep one row per key; NULLs in the key equal each other.
 
     ``order_by`` lists plain columns whose smallest combination picks the row
@@ -150,13 +150,14 @@ def dedupe_events(log: DataFrame, key=None, order_by: list[Column] | None = None
     Every column of ``log`` travels through the shuffle, so project it to what is needed
     first.  Rows are sorted once, after the shuffle, and by a hash of the key first, because
     ids that begin alike are slow to compare.  ``together`` lists the columns of the key that
-    decide where a row is sent, by default all of them.
+    decide where a row is sent, by default all of them.  ``rows``, the length of the log if it
+    is known, keeps the rows of a task few enough to be sorted in memory.
     """
     key = list(key or DEDUPE_KEY)
     order = order_by or [F.col("event_id")]
     rest = [F.col(c) for c in log.columns if c not in key]
     same_key = Window.partitionBy("_key_hash", *key).orderBy(*order, *rest)
-    return (log.repartition(*(together or key)).withColumn("_key_hash", F.xxhash64(*key))
+    return (deal_rows(log, together or key, rows).withColumn("_key_hash", F.xxhash64(*key))
             .withColumn("_is_first", F.lag(F.lit(True)).over(same_key).isNull())
             .where("_is_first").select(*log.columns))
 
@@ -224,8 +225,10 @@ def repaired_and_deduplicated(log: DataFrame, as_of=None) -> DataFrame:
     # Earliest original time first, NULLs last, then the smallest id.
     order = [F.col("timestamp").isNull(), F.col("timestamp"), F.col("event_id")]
     # Rows of one case have much in common, so together they take less room.
-    together = None if may_have_large_case(log, ["case_id"]) else ["case_id"]
-    kept = dedupe_events(repaired, key=["case_id", "activity", "_new_ts"], order_by=order, together=together)
+    rows, largest = case_sizes(log, ["case_id"])
+    together = None if largest > DEFAULT_MAX_CASE_ROWS else ["case_id"]
+    kept = dedupe_events(repaired, key=["case_id", "activity", "_new_ts"], order_by=order, together=together,
+                         rows=rows)
     return kept.drop("timestamp").withColumnRenamed("_new_ts", "timestamp")
 
 

@@ -49,3 +49,14 @@ def test_large_case_is_noticed(spark):
     log = spark.range(30).select(F.when(F.col("id") > 9, 9).otherwise(F.col("id") - 1).alias("case_id"))
     assert ordered.may_have_large_case(log, ["case_id"], 19)
     assert not ordered.may_have_large_case(log, ["case_id"], 20)
+
+
+def test_rows_of_a_task_do_not_grow_with_the_log(spark, monkeypatch):
+    monkeypatch.setattr(ordered.deal_rows, "__defaults__", (1_000,))
+    log = spark.range(20_000).select(
+        F.col("id").alias("event_id"), (F.col("id") % 5_000).cast("string").alias("case_id"),
+        F.lit("Picking").alias("activity"), F.timestamp_seconds("id").cast("timestamp_ntz").alias("timestamp"),
+        *[F.lit("x").alias(c) for c in ("resource", "channel", "region")])
+    for rows in (repair.repaired_and_deduplicated(log, AS_OF), ordered.gather_cases(log, ["case_id"])[0]):
+        tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in tasks) == 20_000 and max(r["count"] for r in tasks) < 2_000
